@@ -16,6 +16,7 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import StringType
 
 
 def _fold_one(text):
@@ -24,7 +25,7 @@ def _fold_one(text):
     return " ".join(unicodedata.normalize("NFKC", text).lower().split())
 
 
-@pandas_udf("string")
+@pandas_udf(StringType())
 def _fold_batch(texts: pd.Series) -> pd.Series:
     return texts.map(_fold_one, na_action="ignore")
 

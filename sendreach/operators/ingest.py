@@ -131,11 +131,12 @@ def searches_from_requests(
 # --- CDN Parquet export -------------------------------------------------------
 
 
-def classify_fetches(raw: DataFrame) -> DataFrame:
+def classify_fetches(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Every CDN row as a fetch ``ip, sec, url`` with a rejection ``reason``.
 
     Only a null or malformed time rejects a row.  There is no method or
     status filter, and URLs are kept verbatim (a null URL stays null).
+    Columns ``keep`` of the input follow ``reason``.
     """
     time = _pos(raw, "time", CDN_POSITIONS)
     sec = log_time_seconds(time)
@@ -145,6 +146,7 @@ def classify_fetches(raw: DataFrame) -> DataFrame:
         sec.alias("sec"),
         _pos(raw, "url", CDN_POSITIONS).alias("url"),
         reason.alias("reason"),
+        *[F.col(c) for c in keep],
     )
 
 

@@ -73,11 +73,20 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return hpath.getFileSystem(conf).exists(hpath)
 
 
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a scratch folder this run created itself (never an input path)."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(conf).delete(hpath, True)
+
+
 __all__ = [
     "checkpoint_table",
     "fresh_folder",
     "job_folder",
     "path_exists",
+    "remove_own_folder",
     "shared_root",
     "write_report",
 ]
