@@ -7,7 +7,10 @@ and time of day gives null instead of rolling over.
 
 The expressions work on epoch seconds, which keeps all later arithmetic
 (send windows, days, delays) in plain integer math, independent of the
-session time zone.
+session time zone.  Parsing uses one validating regular expression and then
+fixed-offset substrings, so it stays cheap inside whole-stage code
+generation; every cast is a ``try_cast`` and every date built is valid, so
+no input can raise an error under ANSI mode.
 """
 
 from __future__ import annotations
@@ -19,6 +22,9 @@ from pyspark.sql import functions as F
 # then two-digit hour, minute and second.
 LOG_TIME_PATTERN = r"^[0-9]{1,2}/[A-Za-z]{3}/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2}$"
 
+# English month abbreviations, January to December, lower case.
+MONTHS = "janfebmaraprmayjunjulaugsepoctnovdec"
+
 SECONDS_PER_DAY = 86400
 
 
@@ -28,22 +34,32 @@ def log_time_seconds(text: Column) -> Column:
     The text is cut at its first space, so a trailing zone is ignored.
     """
     head = F.substring_index(text, " ", 1)
-    parts = F.split(head, "[/:]")
-    day = F.try_to_date(
-        F.concat_ws("/", parts[0], parts[1], parts[2]), "d/MMM/yyyy"
+    slash = F.instr(head, "/")
+
+    def field(offset: int, length: int) -> Column:
+        return F.substr(head, slash + offset, F.lit(length)).try_cast("int")
+
+    day = F.substr(head, F.lit(1), slash - 1).try_cast("int")
+    month_at = F.instr(F.lit(MONTHS), F.lower(F.substr(head, slash + 1, F.lit(3))))
+    month = ((month_at + 2) / 3).cast("int")
+    year = field(5, 4)
+    hour = field(10, 2)
+    minute = field(13, 2)
+    second = field(16, 2)
+    first_of_month = F.make_date(
+        F.coalesce(year, F.lit(1970)), F.greatest(F.least(month, F.lit(12)), F.lit(1)), F.lit(1)
     )
-    hour = parts[3].cast("int")
-    minute = parts[4].cast("int")
-    second = parts[5].cast("int")
     valid = (
         head.rlike(LOG_TIME_PATTERN)
-        & day.isNotNull()
+        & (month_at % 3 == 1)
+        & (day >= 1)
+        & (day <= F.dayofmonth(F.last_day(first_of_month)))
         & (hour < 24)
         & (minute < 60)
         & (second < 60)
     )
     seconds = (
-        F.unix_date(day).cast("long") * SECONDS_PER_DAY
+        (F.unix_date(first_of_month).cast("long") + day - 1) * SECONDS_PER_DAY
         + hour * 3600
         + minute * 60
         + second
