@@ -32,6 +32,7 @@ DATE_TO_LONG_SQL = f"""
 CREATE OR REPLACE TEMPORARY FUNCTION dateToLong(t STRING) RETURNS BIGINT
 RETURN CASE
   WHEN {_HEAD} RLIKE '{LOG_TIME_PATTERN}'
+   AND length({_HEAD}) = {_SLASH} + 17
    AND {_MONTH_AT} % 3 = 1
    AND {_DAY} >= 1
    AND {_DAY} <= dayofmonth(last_day({_FIRST}))

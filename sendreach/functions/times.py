@@ -51,6 +51,9 @@ def log_time_seconds(text: Column) -> Column:
     )
     valid = (
         head.rlike(LOG_TIME_PATTERN)
+        # The pattern's end anchor also matches before a final line break;
+        # the exact length rules that out.
+        & (F.length(head) == slash + 17)
         & (month_at % 3 == 1)
         & (day >= 1)
         & (day <= F.dayofmonth(F.last_day(first_of_month)))
