@@ -250,6 +250,44 @@ def parse_fetch_lines(lines: DataFrame) -> DataFrame:
     return classify_fetch_lines(lines).filter(F.col("reason").isNull()).drop("reason")
 
 
+# Placeholder rows for rejected lines: an address no client has and times far
+# from any real event (9,999,999 ms for searches, 1,999,999,909 ms for
+# fetches, in whole seconds), so a placeholder can never match anything.
+PLACEHOLDER_IP = "0.0.0.0"
+PLACEHOLDER_SEC = {"search": 9999, "fetch": 1999999}
+
+
+def handle_malformed(classified: DataFrame, kind: str, mode: str = "placeholder") -> DataFrame:
+    """Deal with the rejected rows of a classified log (a frame with ``reason``).
+
+    ``kind`` is ``'search'`` or ``'fetch'``.  Modes:
+
+    * ``placeholder``: a rejected row keeps its place as a row with the
+      placeholder address and time and a null keyword or url;
+    * ``drop``: rejected rows are left out;
+    * ``fail``: the first rejected row stops the job with its reason.
+
+    The ``reason`` column is dropped from the result.
+    """
+    if kind not in PLACEHOLDER_SEC:
+        raise ValueError(f"unknown log kind {kind!r}")
+    bad = F.col("reason").isNotNull()
+    if mode == "drop":
+        return classified.filter(~bad).drop("reason")
+    if mode == "fail":
+        # A predicate, not a dropped column, so column pruning cannot skip it.
+        checked = F.when(bad, F.raise_error(F.concat(F.lit("malformed line: "), F.col("reason"))))
+        return classified.filter(checked.isNull()).drop("reason")
+    if mode != "placeholder":
+        raise ValueError(f"unknown mode {mode!r}")
+    blank = ["keyword", "app_name"] if kind == "search" else ["url"]
+    out = classified.withColumn("ip", F.when(bad, F.lit(PLACEHOLDER_IP)).otherwise(F.col("ip")))
+    out = out.withColumn("sec", F.when(bad, F.lit(PLACEHOLDER_SEC[kind]).cast("long")).otherwise(F.col("sec")))
+    for c in blank:
+        out = out.withColumn(c, F.when(bad, F.lit(None).cast("string")).otherwise(F.col(c)))
+    return out.drop("reason")
+
+
 def quarantine_lines(search_lines: DataFrame, fetch_lines: DataFrame, apps: DataFrame) -> DataFrame:
     """Rejected lines of both text logs: ``log, value, reason``, repeats kept."""
     api = (

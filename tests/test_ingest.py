@@ -174,3 +174,18 @@ def test_request_filters(spark):
     strict = [r.api for r in ingest.filter_search_requests(raw, strict=True).collect()]
     assert sorted(loose) == sorted(["/v1/gifs/search", "/v1/stickers/search", "/v1/emojis/net/search"])
     assert strict == ["/v1/gifs/search"]
+
+
+def test_malformed_modes(spark, fetch_lines):
+    classified = ingest.classify_fetch_lines(fetch_lines)
+    total = fetch_lines.count()
+    accepted = ingest.parse_fetch_lines(fetch_lines).count()
+    placeholders = ingest.handle_malformed(classified, "fetch")
+    assert placeholders.count() == total
+    assert placeholders.filter(F.col("ip") == ingest.PLACEHOLDER_IP).count() >= total - accepted
+    assert placeholders.filter(F.col("sec") == ingest.PLACEHOLDER_SEC["fetch"]).select("url").distinct().collect() == [(None,)]
+    assert ingest.handle_malformed(classified, "fetch", "drop").count() == accepted
+    with pytest.raises(Exception, match="malformed line"):
+        ingest.handle_malformed(classified, "fetch", "fail").collect()
+    ok = ingest.handle_malformed(classified.filter(F.col("reason").isNull()), "fetch", "fail")
+    assert ok.count() == accepted
