@@ -13,36 +13,15 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 from .decode import BAD_ESCAPE_PATTERN
-from .times import LOG_TIME_PATTERN, MONTHS
+from .times import LOG_TIME_FORMAT, LOG_TIME_MAX_LENGTH, LOG_TIME_PATTERN
 
 _HEAD = "substring_index(t, ' ', 1)"
-_SLASH = f"instr({_HEAD}, '/')"
-
-
-def _field(offset: int, length: int) -> str:
-    return f"try_cast(substr({_HEAD}, {_SLASH} + {offset}, {length}) AS INT)"
-
-
-_DAY = f"try_cast(substr({_HEAD}, 1, {_SLASH} - 1) AS INT)"
-_MONTH_AT = f"instr('{MONTHS}', lower(substr({_HEAD}, {_SLASH} + 1, 3)))"
-_MONTH = f"CAST(({_MONTH_AT} + 2) / 3 AS INT)"
-_FIRST = f"make_date(coalesce({_field(5, 4)}, 1970), greatest(least({_MONTH}, 12), 1), 1)"
 
 DATE_TO_LONG_SQL = f"""
 CREATE OR REPLACE TEMPORARY FUNCTION dateToLong(t STRING) RETURNS BIGINT
 RETURN CASE
-  WHEN {_HEAD} RLIKE '{LOG_TIME_PATTERN}'
-   AND length({_HEAD}) = {_SLASH} + 17
-   AND {_MONTH_AT} % 3 = 1
-   AND {_DAY} >= 1
-   AND {_DAY} <= dayofmonth(last_day({_FIRST}))
-   AND {_field(10, 2)} < 24
-   AND {_field(13, 2)} < 60
-   AND {_field(16, 2)} < 60
-  THEN ((CAST(unix_date({_FIRST}) AS BIGINT) + {_DAY} - 1) * 86400
-        + {_field(10, 2)} * 3600
-        + {_field(13, 2)} * 60
-        + {_field(16, 2)}) * 1000
+  WHEN {_HEAD} RLIKE '{LOG_TIME_PATTERN}' AND length({_HEAD}) <= {LOG_TIME_MAX_LENGTH}
+  THEN unix_seconds(try_to_timestamp(concat({_HEAD}, ' +0000'), '{LOG_TIME_FORMAT}')) * 1000
 END
 """
 

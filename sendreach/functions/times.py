@@ -6,11 +6,11 @@ is read as UTC.  Parsing is strict: anything that is not a real calendar date
 and time of day gives null instead of rolling over.
 
 The expressions work on epoch seconds, which keeps all later arithmetic
-(send windows, days, delays) in plain integer math, independent of the
-session time zone.  Parsing uses one validating regular expression and then
-fixed-offset substrings, so it stays cheap inside whole-stage code
-generation; every cast is a ``try_cast`` and every date built is valid, so
-no input can raise an error under ANSI mode.
+(send windows, days, delays) in plain integer math.  The text is first
+checked against one regular expression for its exact layout, then parsed by
+Spark's own strict, case-insensitive datetime parser with an explicit
+``+0000`` zone appended, so the result does not depend on the session time
+zone and nothing can raise an error under ANSI mode.
 """
 
 from __future__ import annotations
@@ -22,8 +22,12 @@ from pyspark.sql import functions as F
 # then two-digit hour, minute and second.
 LOG_TIME_PATTERN = r"^[0-9]{1,2}/[A-Za-z]{3}/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2}$"
 
-# English month abbreviations, January to December, lower case.
-MONTHS = "janfebmaraprmayjunjulaugsepoctnovdec"
+# Datetime pattern of the same layout, with a zone offset appended by us.
+LOG_TIME_FORMAT = "d/MMM/yyyy:HH:mm:ss Z"
+
+# The longest text the layout allows; the pattern's end anchor also matches
+# before a final line break, which this bound rules out.
+LOG_TIME_MAX_LENGTH = 20
 
 SECONDS_PER_DAY = 86400
 
@@ -34,40 +38,9 @@ def log_time_seconds(text: Column) -> Column:
     The text is cut at its first space, so a trailing zone is ignored.
     """
     head = F.substring_index(text, " ", 1)
-    slash = F.instr(head, "/")
-
-    def field(offset: int, length: int) -> Column:
-        return F.substr(head, slash + offset, F.lit(length)).try_cast("int")
-
-    day = F.substr(head, F.lit(1), slash - 1).try_cast("int")
-    month_at = F.instr(F.lit(MONTHS), F.lower(F.substr(head, slash + 1, F.lit(3))))
-    month = ((month_at + 2) / 3).cast("int")
-    year = field(5, 4)
-    hour = field(10, 2)
-    minute = field(13, 2)
-    second = field(16, 2)
-    first_of_month = F.make_date(
-        F.coalesce(year, F.lit(1970)), F.greatest(F.least(month, F.lit(12)), F.lit(1)), F.lit(1)
-    )
-    valid = (
-        head.rlike(LOG_TIME_PATTERN)
-        # The pattern's end anchor also matches before a final line break;
-        # the exact length rules that out.
-        & (F.length(head) == slash + 17)
-        & (month_at % 3 == 1)
-        & (day >= 1)
-        & (day <= F.dayofmonth(F.last_day(first_of_month)))
-        & (hour < 24)
-        & (minute < 60)
-        & (second < 60)
-    )
-    seconds = (
-        (F.unix_date(first_of_month).cast("long") + day - 1) * SECONDS_PER_DAY
-        + hour * 3600
-        + minute * 60
-        + second
-    )
-    return F.when(valid, seconds)
+    parsed = F.try_to_timestamp(F.concat(head, F.lit(" +0000")), F.lit(LOG_TIME_FORMAT))
+    valid = head.rlike(LOG_TIME_PATTERN) & (F.length(head) <= LOG_TIME_MAX_LENGTH)
+    return F.when(valid, F.unix_seconds(parsed))
 
 
 def seconds_to_ts(seconds: Column) -> Column:

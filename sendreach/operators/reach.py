@@ -7,79 +7,72 @@ pairs with that key, of ``m(f) * later(f)`` (the original job's fan-out) or
 of ``later(f)`` (``weighting='pair'``).  It equals the number of links the
 explicit link join would produce, without producing them.
 
-``later`` is a suffix count, computed by :func:`later_counts` as a window over
-``(url, day)`` partitions plus a per-url suffix over day totals.  A popular
-URL is therefore spread over one partition per day, and no partition ever
-holds more than a day of one URL's rows.
+``later`` is a suffix count, computed by :func:`suffix_counts` as a window
+over ``(url, day)`` partitions plus a per-url suffix over day totals.  A
+popular URL is therefore spread over one partition per day, and no partition
+ever holds more than a day of one URL's rows.
+
+Sends and receipts are both rows of one match frame (a pair row or an
+unmatched fetch group), so reach reads the frame once: one projection tags
+each row as a query (a send) or an event (a receipt), one shuffle on
+``(url, day)`` feeds both the window and the day totals, and the scans, the
+parsing and the interval join behind the frame run a single time.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.times import SECONDS_PER_DAY, seconds_to_day
-from .matching import pairs_of, unmatched_fetches
 
 
-def later_counts(
-    queries: DataFrame,
-    events: DataFrame,
+def suffix_counts(
+    rows: DataFrame,
     key_sets: Sequence[Sequence[str]],
     horizon: int | None = None,
     chunk: int = SECONDS_PER_DAY,
 ) -> DataFrame:
-    """Add ``later_<i>`` to every query row for each key set ``i``.
+    """Query rows of ``rows`` with ``later_<i>`` added for each key set ``i``.
 
-    ``later_<i>`` is the sum of event weights ``ew`` over events with the
-    same values of ``key_sets[i]`` and ``sec`` strictly greater than the
-    query's ``sec`` (and, with ``horizon``, at most ``horizon`` seconds
-    greater).  ``queries`` and ``events`` both have ``sec`` and every key
-    column; ``events`` also has ``ew``.  Query rows keep all their columns.
+    ``rows`` mixes query rows (``_q`` true) and event rows (``_q`` false,
+    weight ``_ew``; queries carry ``_ew`` 0).  ``later_<i>`` is the sum of
+    ``_ew`` over events with the same values of ``key_sets[i]`` and ``sec``
+    strictly greater than the query's (and, with ``horizon``, at most
+    ``horizon`` seconds greater).  The first key set must be contained in
+    every other one, so that one partitioning on it serves all of them.
     """
     if horizon is not None and horizon > chunk:
         raise ValueError("horizon must not exceed the chunk length")
-    keys = sorted({k for ks in key_sets for k in ks})
-    q = queries.withColumn("_ew", F.lit(0).cast("long")).withColumn("_q", F.lit(True))
-    q = q.withColumn("_c", F.floor(F.col("sec") / chunk))
-    e = events.select(*keys, "sec", F.col("ew").cast("long").alias("_ew")).withColumn(
-        "_q", F.lit(False)
-    )
+    first = list(key_sets[0])
+    if any(not set(first) <= set(ks) for ks in key_sets):
+        raise ValueError("the first key set must be contained in every other one")
     c = F.floor(F.col("sec") / chunk)
     if horizon is None:
-        e = e.withColumn("_c", c)
+        tagged = rows.withColumn("_c", c)
     else:
         # An event can be within the horizon of queries in its own chunk and,
         # near the start of its chunk, of queries in the chunk before.
-        e = e.withColumn(
-            "_c",
-            F.explode(
-                F.when(F.col("sec") - horizon < c * chunk, F.array(c, c - 1)).otherwise(
-                    F.array(c)
-                )
-            ),
+        near_start = ~F.col("_q") & (F.col("sec") - horizon < c * chunk)
+        tagged = rows.withColumn(
+            "_c", F.explode(F.when(near_start, F.array(c, c - 1)).otherwise(F.array(c)))
         )
-    u = q.unionByName(e, allowMissingColumns=True)
-    out = u
+    # One explicit shuffle; the window and the chunk totals both reuse it.
+    parted = tagged.repartition(*first, "_c")
+    out = parted
     for i, ks in enumerate(key_sets):
-        ks = list(ks)
-        if horizon is None:
-            frame = Window.partitionBy(*ks, "_c").orderBy("sec").rangeBetween(
-                1, Window.unboundedFollowing
-            )
-        else:
-            frame = Window.partitionBy(*ks, "_c").orderBy("sec").rangeBetween(1, horizon)
+        upper = Window.unboundedFollowing if horizon is None else horizon
+        frame = Window.partitionBy(*ks, "_c").orderBy("sec").rangeBetween(1, upper)
         out = out.withColumn(f"_within_{i}", F.coalesce(F.sum("_ew").over(frame), F.lit(0)))
     out = out.filter(F.col("_q"))
     for i, ks in enumerate(key_sets):
         ks = list(ks)
+        later = F.col(f"_within_{i}")
         if horizon is None:
-            totals = u.groupBy(*ks, "_c").agg(F.sum("_ew").alias("_tot"))
-            after_w = Window.partitionBy(*ks).orderBy("_c").rowsBetween(
-                1, Window.unboundedFollowing
-            )
+            totals = parted.groupBy(*ks, "_c").agg(F.sum("_ew").alias("_tot"))
+            after_w = Window.partitionBy(*ks).orderBy("_c").rowsBetween(1, Window.unboundedFollowing)
             after = totals.select(
                 *[F.col(k).alias(f"_a{i}_{k}") for k in ks],
                 F.col("_c").alias(f"_a{i}_c"),
@@ -88,17 +81,32 @@ def later_counts(
             cond = F.col("_c") == F.col(f"_a{i}_c")
             for k in ks:
                 cond = cond & (F.col(k) == F.col(f"_a{i}_{k}"))
-            out = out.join(after, cond, "left")
-            out = out.withColumn(
-                f"later_{i}",
-                F.col(f"_within_{i}") + F.coalesce(F.col(f"_after_{i}"), F.lit(0)),
-            ).drop(*[f"_a{i}_{k}" for k in ks], f"_a{i}_c", f"_after_{i}")
-        else:
-            out = out.withColumn(f"later_{i}", F.col(f"_within_{i}"))
-        out = out.drop(f"_within_{i}")
+            out = out.join(after, cond, "left").drop(*[f"_a{i}_{k}" for k in ks], f"_a{i}_c")
+            later = later + F.coalesce(F.col(f"_after_{i}"), F.lit(0))
+        out = out.withColumn(f"later_{i}", later).drop(f"_within_{i}", f"_after_{i}")
     return out.drop("_ew", "_q", "_c")
 
 
+def later_counts(
+    queries: DataFrame,
+    events: DataFrame,
+    key_sets: Sequence[Sequence[str]],
+    horizon: int | None = None,
+    chunk: int = SECONDS_PER_DAY,
+) -> DataFrame:
+    """Add ``later_<i>`` to every row of ``queries`` for each key set ``i``.
+
+    As :func:`suffix_counts`, with queries and events given apart;
+    ``events`` has ``sec``, every key column and the weight ``ew``.
+    """
+    keys = sorted({k for ks in key_sets for k in ks})
+    q = queries.withColumn("_ew", F.lit(0).cast("long")).withColumn("_q", F.lit(True))
+    e = events.select(*keys, "sec", F.col("ew").cast("long").alias("_ew")).withColumn(
+        "_q", F.lit(False)
+    )
+    return suffix_counts(q.unionByName(e, allowMissingColumns=True), key_sets, horizon, chunk)
+
+
 def reach(
     frame: DataFrame,
     weighting: str = "fanout",
@@ -106,6 +114,7 @@ def reach(
     exclude_sender: bool = False,
     horizon: int | None = None,
     by_day: bool = False,
+    stage: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """Reach per ``(url, keyword, app_name)`` from a left match frame.
 
@@ -118,6 +127,11 @@ def reach(
     * ``horizon`` counts only receipts at most that many seconds after the send;
     * ``by_day`` adds ``day``, the UTC date of the send, to the key.
 
+    ``stage``, when given, is applied to the tagged send and receipt rows
+    before counting; whole jobs pass one that stores them as a table, which
+    cuts the lineage and lets the two counting branches read that table
+    instead of recomputing the interval join.
+
     Keys whose reach is 0 are left out.  Null URLs never link.
     """
     weight = F.col("n_s") * F.col("n_f")
@@ -125,15 +139,24 @@ def reach(
         weight = weight * F.col("m")
     elif weighting != "pair":
         raise ValueError(f"unknown weighting {weighting!r}")
-    sends = pairs_of(frame).filter(F.col("url").isNotNull()).select(
-        "url", "sec", "ip", "keyword", "app_name", weight.alias("w")
-    )
-    receipts = unmatched_fetches(frame).filter(F.col("url").isNotNull())
-    receipts = receipts.select(
-        "url", "sec", "ip", (F.lit(1) if distinct_receipts else F.col("n_f")).alias("ew")
+    # A left match frame row is either a matching pair (a send, the query)
+    # or an unmatched fetch group (a receipt, the event).
+    is_send = F.col("n_s").isNotNull()
+    receipt_weight = F.lit(1).cast("long") if distinct_receipts else F.col("n_f")
+    rows = frame.filter(F.col("url").isNotNull()).select(
+        "url",
+        "sec",
+        "ip",
+        "keyword",
+        "app_name",
+        F.when(is_send, weight).alias("w"),
+        is_send.alias("_q"),
+        F.when(is_send, F.lit(0).cast("long")).otherwise(receipt_weight).alias("_ew"),
     )
+    if stage is not None:
+        rows = stage(rows)
     key_sets = [["url"], ["url", "ip"]] if exclude_sender else [["url"]]
-    counted = later_counts(sends, receipts, key_sets, horizon=horizon)
+    counted = suffix_counts(rows, key_sets, horizon=horizon)
     later = F.col("later_0")
     if exclude_sender:
         later = later - F.col("later_1")

@@ -30,6 +30,15 @@ def text_job_stages(api_lines: DataFrame, cdn_lines: DataFrame, apps: DataFrame)
     return searches, fetches, matching.match_frame(searches, fetches)
 
 
+def stored_stage(work: str):
+    """A reach stage that stores the tagged send and receipt rows under ``work``."""
+
+    def store(rows: DataFrame) -> DataFrame:
+        return storage.checkpoint_table(rows, f"{work}/sends-and-receipts")
+
+    return store
+
+
 def _refuse_existing(spark: SparkSession, output_path: str) -> None:
     if storage.path_exists(spark, output_path):
         raise FileExistsError(f"output path already exists: {output_path}")
@@ -53,7 +62,7 @@ def reach_from_parquet(
     raw_cdn = logs.read_log_table(spark, cdn_path)
     _, _, frame = parquet_job_stages(raw_api, raw_cdn, apps)
     work = work_path or storage.fresh_folder(spark, "parquet-job")
-    stored = storage.checkpoint_table(reach_ops.reach(frame, **options), f"{work}/reach")
+    stored = storage.checkpoint_table(reach_ops.reach(frame, stage=stored_stage(work), **options), f"{work}/reach")
     storage.write_report(report.format_report(stored, "markdown"), output_path)
     return stored
 
@@ -81,7 +90,7 @@ def reach_from_text(
         f"{work}/quarantine"
     )
     _, _, frame = text_job_stages(api_lines, cdn_lines, apps)
-    stored = storage.checkpoint_table(reach_ops.reach(frame, **options), f"{work}/reach")
+    stored = storage.checkpoint_table(reach_ops.reach(frame, stage=stored_stage(work), **options), f"{work}/reach")
     storage.write_report(report.format_report(stored, "markdown"), output_path)
     return stored
 
@@ -120,6 +129,7 @@ def stage_row_counts(spark: SparkSession, searches: DataFrame, fetches: DataFram
 
 __all__ = [
     "parquet_job_stages",
+    "stored_stage",
     "reach_from_parquet",
     "reach_from_text",
     "register_stage_views",

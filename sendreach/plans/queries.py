@@ -77,7 +77,8 @@ def _frame(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _reach(spark: SparkSession, folder: str, **options) -> DataFrame:
-    return reach_ops.reach(_frame(spark, folder), **options)
+    stage = jobs.stored_stage(storage.fresh_folder(spark, "reach"))
+    return reach_ops.reach(_frame(spark, folder), stage=stage, **options)
 
 
 # --- ingestion ----------------------------------------------------------------------

@@ -4,6 +4,12 @@ Text logs are read one row per line.  Parquet exports are read as they are;
 text columns that were written as binary without a text annotation are cast
 to UTF-8 strings.  Parquet exports are addressed by column position, as the
 export's column names are not part of its contract.
+
+A delivery of a few large unsplittable files (one Parquet row group, one
+compressed text file) scans as fewer partitions than the cluster has task
+slots, and everything up to the first shuffle would run on those few cores.
+Such scans are spread round-robin over the default parallelism first.  A
+large delivery already scans as many partitions, so nothing is added there.
 """
 
 from __future__ import annotations
@@ -29,9 +35,8 @@ def read_log_lines(
 
     ``fmt`` is ``"text"`` for plain files, ``"parquet"`` for a table of lines
     with a ``value`` column, or ``"auto"`` to choose by the ``.parquet``
-    suffix.  ``min_partitions`` is an optional parallelism hint: when given,
-    the lines are spread over that many partitions before parsing, which
-    helps when a few large unsplittable files arrive.
+    suffix.  ``min_partitions`` is the least number of partitions to parse
+    in (the default parallelism when not given); see :func:`spread`.
     """
     if fmt == "auto":
         fmt = "parquet" if path.rstrip("/").endswith(".parquet") else "text"
@@ -39,9 +44,18 @@ def read_log_lines(
         lines = spark.read.parquet(path).select(F.col("value").cast("string"))
     else:
         lines = spark.read.text(path)
-    if min_partitions:
-        lines = lines.repartition(min_partitions)
-    return lines
+    return spread(lines, min_partitions)
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """``df`` spread round-robin when its scan has fewer than ``min_partitions``.
+
+    ``min_partitions`` defaults to the default parallelism of the session.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
 
 
 def decode_binary_columns(df: DataFrame) -> DataFrame:
@@ -56,9 +70,12 @@ def decode_binary_columns(df: DataFrame) -> DataFrame:
     )
 
 
-def read_log_table(spark: SparkSession, path: str) -> DataFrame:
-    """A Parquet log export with binary text columns read as UTF-8 strings."""
-    return decode_binary_columns(spark.read.parquet(path))
+def read_log_table(spark: SparkSession, path: str, min_partitions: int | None = None) -> DataFrame:
+    """A Parquet log export with binary text columns read as UTF-8 strings.
+
+    A scan with fewer than ``min_partitions`` partitions is spread first.
+    """
+    return decode_binary_columns(spread(spark.read.parquet(path), min_partitions))
 
 
 def by_position(df: DataFrame, positions: Mapping[str, int]) -> DataFrame:
