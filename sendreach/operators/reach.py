@@ -107,6 +107,35 @@ def later_counts(
     return suffix_counts(q.unionByName(e, allowMissingColumns=True), key_sets, horizon, chunk)
 
 
+def tag_sends_and_receipts(
+    frame: DataFrame, weighting: str = "fanout", distinct_receipts: bool = False
+) -> DataFrame:
+    """Sends and receipts of a left match frame as one tagged table.
+
+    A left match frame row is either a matching pair (a send: ``_q`` true,
+    weight ``w``) or an unmatched fetch group (a receipt: ``_q`` false,
+    event weight ``_ew``).  Rows with a null url are left out, as they never
+    link.  Columns: ``url, sec, ip, keyword, app_name, w, _q, _ew``.
+    """
+    weight = F.col("n_s") * F.col("n_f")
+    if weighting == "fanout":
+        weight = weight * F.col("m")
+    elif weighting != "pair":
+        raise ValueError(f"unknown weighting {weighting!r}")
+    is_send = F.col("n_s").isNotNull()
+    receipt_weight = F.lit(1).cast("long") if distinct_receipts else F.col("n_f")
+    return frame.filter(F.col("url").isNotNull()).select(
+        "url",
+        "sec",
+        "ip",
+        "keyword",
+        "app_name",
+        F.when(is_send, weight).alias("w"),
+        is_send.alias("_q"),
+        F.when(is_send, F.lit(0).cast("long")).otherwise(receipt_weight).alias("_ew"),
+    )
+
+
 def reach(
     frame: DataFrame,
     weighting: str = "fanout",
@@ -134,25 +163,7 @@ def reach(
 
     Keys whose reach is 0 are left out.  Null URLs never link.
     """
-    weight = F.col("n_s") * F.col("n_f")
-    if weighting == "fanout":
-        weight = weight * F.col("m")
-    elif weighting != "pair":
-        raise ValueError(f"unknown weighting {weighting!r}")
-    # A left match frame row is either a matching pair (a send, the query)
-    # or an unmatched fetch group (a receipt, the event).
-    is_send = F.col("n_s").isNotNull()
-    receipt_weight = F.lit(1).cast("long") if distinct_receipts else F.col("n_f")
-    rows = frame.filter(F.col("url").isNotNull()).select(
-        "url",
-        "sec",
-        "ip",
-        "keyword",
-        "app_name",
-        F.when(is_send, weight).alias("w"),
-        is_send.alias("_q"),
-        F.when(is_send, F.lit(0).cast("long")).otherwise(receipt_weight).alias("_ew"),
-    )
+    rows = tag_sends_and_receipts(frame, weighting, distinct_receipts)
     if stage is not None:
         rows = stage(rows)
     key_sets = [["url"], ["url", "ip"]] if exclude_sender else [["url"]]

@@ -1,15 +1,25 @@
 """Keeping a stored reach table current as new logs land.
 
-The reach of an image depends only on that image's fetches and the searches
-that match them, so new data changes reach only for the images it touches.
-The stored reach table is partitioned by a hash bucket of the url; a refresh
-recomputes reach for the touched urls from all stored logs, and rewrites
-only the buckets that hold them (dynamic partition overwrite), leaving every
-other bucket as it is.  A bucket whose rows all vanish keeps one marker row
-(null url, reach 0) so that its old files are still replaced; readers skip it.
-
-Refreshing is idempotent: it recomputes from the stored logs, so applying
-the same input twice leaves the table unchanged.
+Two stores are provided.
+
+:class:`DailyReachState` is applied one complete UTC day at a time, in
+order.  A fetch can only be matched by searches at most ten seconds before
+it, so once day ``d`` is in, no fetch of an earlier day changes between send
+and receipt again.  Applying day ``d`` therefore needs only that day's rows
+(and the last seconds of the day before): reach within the day comes from
+the suffix count over the day's sends and receipts, and the credit that the
+day's receipts give to every earlier send of their url is the key's stored
+send weight times the day's receipt count of the url.  The work per day is
+proportional to the day's data plus the keys of the urls it touches, never
+to the history.
+
+:class:`ReachTable` recomputes the reach of touched urls from all stored
+logs; it serves streams, whose micro-batches arrive in any event-time order.
+
+Both are partitioned by a hash bucket of the url, and only the buckets of
+touched urls are rewritten (dynamic partition overwrite); every other bucket
+is left as it is.  A rewritten bucket keeps one marker row (null url) so
+that its old files are replaced even when all its rows vanish.
 """
 
 from __future__ import annotations
@@ -20,6 +30,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.times import ts_to_seconds
+from ..functions.times import SECONDS_PER_DAY
 from ..operators import matching, reach as reach_ops
 from ..sources import storage
 
@@ -101,22 +112,135 @@ def applied_days(spark: SparkSession, ledger_path: str) -> set[int]:
     return {r.day for r in spark.read.parquet(ledger_path).select("day").collect()}
 
 
+DAILY_SCHEMA = (
+    "url string, keyword string, app_name string, reach bigint, sent bigint, through long, bucket int"
+)
+KEY = ("url", "keyword", "app_name")
+
+
+def _overwrite_buckets(spark: SparkSession, rows: DataFrame, path: str) -> None:
+    """Replace the bucket partitions present in ``rows``, leaving the others."""
+    # Stage first: the overwrite must not read the files it replaces.
+    staging = f"{path}-staging-{uuid.uuid4().hex}"
+    rows.write.mode("overwrite").partitionBy("bucket").parquet(staging)
+    staged = spark.read.schema(DAILY_SCHEMA if "sent" in rows.columns else REACH_SCHEMA).parquet(staging)
+    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    try:
+        staged.write.mode("overwrite").partitionBy("bucket").parquet(path)
+    finally:
+        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    storage.remove_own_folder(spark, staging)
+
+
+class DailyReachState:
+    """Reach and send weight per key, kept current one whole day at a time.
+
+    Rows: ``url, keyword, app_name, reach, sent, through, bucket``.  ``sent``
+    is the key's total send weight so far (the fan-out weight of the
+    original job), ``through`` the last day applied to the row's bucket.
+    A bucket whose ``through`` is already ``d`` or later is skipped when day
+    ``d`` is applied, so applying a day twice, or again after a stop part
+    way through, changes nothing.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, buckets: int = REACH_BUCKETS):
+        self.spark = spark
+        self.path = path
+        self.buckets = buckets
+
+    def _rows(self) -> DataFrame:
+        if not storage.path_exists(self.spark, self.path):
+            return self.spark.createDataFrame([], DAILY_SCHEMA)
+        return self.spark.read.schema(DAILY_SCHEMA).parquet(self.path)
+
+    def read(self) -> DataFrame:
+        """Current reach rows: ``url, keyword, app_name, reach`` with reach above 0."""
+        rows = self._rows()
+        return rows.filter(F.col("url").isNotNull() & (F.col("reach") > 0)).select(*KEY, "reach")
+
+    def apply_day(self, day: int, searches: DataFrame, fetches: DataFrame, work: str) -> None:
+        """Apply day ``day`` (epoch day number).
+
+        ``fetches`` (``ip, sec, url``) are the day's fetches; ``searches``
+        (``ip, sec, keyword, app_name``) must hold every search that can
+        match them: the day's and those of the last window before it.
+        ``work`` is a folder for the day's stage table.
+        """
+        frame = matching.match_frame(searches, fetches)
+        tagged = storage.checkpoint_table(reach_ops.tag_sends_and_receipts(frame), work)
+        counted = reach_ops.suffix_counts(tagged, [["url"]])
+        within = counted.groupBy(*KEY).agg(
+            F.sum(F.col("w") * F.col("later_0")).cast("long").alias("d_reach"),
+            F.sum("w").cast("long").alias("d_sent"),
+        )
+        received = (
+            tagged.filter(~F.col("_q"))
+            .groupBy(F.col("url").alias("r_url"))
+            .agg(F.sum("_ew").cast("long").alias("r_new"))
+        )
+        touched = within.select("url").unionByName(received.select(F.col("r_url").alias("url")))
+        touched_buckets = touched.select(url_bucket(F.col("url"), self.buckets).alias("bucket")).distinct()
+        old = self._rows()
+        done = old.groupBy("bucket").agg(F.max("through").alias("_through")).filter(F.col("_through") >= day)
+        targets = touched_buckets.join(done, "bucket", "left_anti")
+
+        current = (
+            old.filter(F.col("url").isNotNull())
+            .join(targets, "bucket", "left_semi")
+            .select(*[F.col(k).alias(f"c_{k}") for k in KEY], "reach", "sent")
+        )
+        fresh = (
+            within.withColumn("bucket", url_bucket(F.col("url"), self.buckets))
+            .join(targets, "bucket", "left_semi")
+            .select(*[F.col(k).alias(f"f_{k}") for k in KEY], "d_reach", "d_sent")
+        )
+        same_key = F.col("c_url").eqNullSafe(F.col("f_url"))
+        for k in KEY[1:]:
+            same_key = same_key & F.col(f"c_{k}").eqNullSafe(F.col(f"f_{k}"))
+        merged = current.join(fresh, same_key, "full_outer").select(
+            *[F.coalesce(F.col(f"c_{k}"), F.col(f"f_{k}")).alias(k) for k in KEY],
+            F.coalesce(F.col("reach"), F.lit(0)).alias("reach"),
+            F.coalesce(F.col("sent"), F.lit(0)).alias("sent"),
+            F.coalesce(F.col("d_reach"), F.lit(0)).alias("d_reach"),
+            F.coalesce(F.col("d_sent"), F.lit(0)).alias("d_sent"),
+        )
+        merged = merged.join(received, merged["url"] == received["r_url"], "left")
+        credit = F.col("sent") * F.coalesce(F.col("r_new"), F.lit(0))
+        updated = merged.select(
+            *KEY,
+            (F.col("reach") + F.col("d_reach") + credit).cast("long").alias("reach"),
+            (F.col("sent") + F.col("d_sent")).cast("long").alias("sent"),
+            F.lit(day).cast("long").alias("through"),
+            url_bucket(F.col("url"), self.buckets).alias("bucket"),
+        )
+        markers = targets.select(
+            *[F.lit(None).cast("string").alias(k) for k in KEY],
+            F.lit(0).cast("long").alias("reach"),
+            F.lit(0).cast("long").alias("sent"),
+            F.lit(day).cast("long").alias("through"),
+            "bucket",
+        )
+        _overwrite_buckets(self.spark, updated.unionByName(markers), self.path)
+
+
 def upsert_daily(
     spark: SparkSession,
     searches_by_day: DataFrame,
     fetches_by_day: DataFrame,
     state_path: str,
+    window: int = matching.SEND_WINDOW[1],
 ) -> DataFrame:
-    """Apply each landed day in order to a stored reach table; return the table.
+    """Apply each landed day in order to a stored reach state; return the reach rows.
 
     ``searches_by_day`` (``ip, ts, keyword, app_name, day``) and
     ``fetches_by_day`` (``ip, ts, url, day``) are the day-partitioned landing
-    tables.  Day ``d`` is applied by recomputing reach for the urls fetched on
-    ``d`` over all rows up to and including ``d``, then merging by key; a
-    ledger records applied days, so a stopped run resumes at the first day
-    not yet applied and an applied day is never applied twice.
+    tables.  Each day is applied with :meth:`DailyReachState.apply_day`
+    from that day's partitions alone (plus the last ``window`` seconds of
+    searches of the day before); a ledger records applied days, so a stopped
+    run resumes at the first day not yet applied.
     """
-    table = ReachTable(spark, f"{state_path}/reach")
+    state = DailyReachState(spark, f"{state_path}/reach")
     ledger = f"{state_path}/applied"
     # Day numbers come from the partition column, so each filter below prunes
     # the landing tables to the days it needs.
@@ -126,16 +250,18 @@ def upsert_daily(
         fetches.select(F.min("_d").alias("lo"), F.max("_d").alias("hi"))
     ).agg(F.min("lo").alias("lo"), F.max("hi").alias("hi")).first()
     if span is None or span.lo is None:
-        return table.read()
+        return state.read()
     done = applied_days(spark, ledger)
     for day in range(span.lo, span.hi + 1):
         if day in done:
             continue
-        s_upto = searches.filter(F.col("_d") <= day).select("ip", "sec", "keyword", "app_name")
-        f_upto = fetches.filter(F.col("_d") <= day).select("ip", "sec", "url")
-        touched = fetches.filter(F.col("_d") == day).select("url")
-        table.refresh(s_upto, f_upto, touched)
+        start = day * SECONDS_PER_DAY
+        day_searches = searches.filter(
+            F.col("_d").between(day - 1, day) & (F.col("sec") > start - window)
+        ).select("ip", "sec", "keyword", "app_name")
+        day_fetches = fetches.filter(F.col("_d") == day).select("ip", "sec", "url")
+        state.apply_day(day, day_searches, day_fetches, f"{state_path}/work/day={day}")
         spark.createDataFrame([(day,)], "day long").write.mode("overwrite").parquet(
             f"{ledger}/entry={day}"
         )
-    return table.read()
+    return state.read()
