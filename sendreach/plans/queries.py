@@ -30,6 +30,12 @@ from ..streaming import sends as stream_sends
 from . import incremental, jobs, stored
 
 
+# Layout of resumable state (daily reach state, stream checkpoints).  It is
+# part of the state folder's key, so a run never resumes state written in
+# another layout; change it whenever that layout changes.
+STATE_LAYOUT = "layout-2"
+
+
 def table_path(folder: str, name: str) -> str:
     """Path of table ``name`` in a log folder."""
     return f"{folder.rstrip('/')}/{name}.parquet"
@@ -411,7 +417,7 @@ def receipt_delay_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 def reach_upsert_daily(spark: SparkSession, folder: str) -> DataFrame:
     """Land the logs by day, then apply each day to a stored reach table in order."""
-    base = storage.job_folder(spark, "reach-upsert-daily", folder)
+    base = storage.job_folder(spark, "reach-upsert-daily", folder, STATE_LAYOUT)
     searches = stored.store_searches(spark, _api(spark, folder), _apps(spark, folder), f"{base}/landing/searches", f"{base}/landing/searches-quarantine")
     fetches = stored.store_fetches(spark, _cdn(spark, folder), f"{base}/landing/fetches", f"{base}/landing/fetches-quarantine")
     return incremental.upsert_daily(spark, searches, fetches, f"{base}/state")
@@ -512,7 +518,7 @@ def send_counts_by_window(spark: SparkSession, folder: str) -> DataFrame:
 
 def streaming_search_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the search log into a searches table and quarantine; return the table."""
-    base = storage.job_folder(spark, "streaming-search-ingest", folder)
+    base = storage.job_folder(spark, "streaming-search-ingest", folder, STATE_LAYOUT)
     lines = stream_ingest.read_line_stream(spark, stream_source(folder, "api_log_lines"))
     stream_ingest.ingest_search_stream(
         lines, _apps(spark, folder), f"{base}/searches", f"{base}/quarantine", f"{base}/checkpoint"
@@ -522,7 +528,7 @@ def streaming_search_ingest(spark: SparkSession, folder: str) -> DataFrame:
 
 def streaming_fetch_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the CDN log into a fetch table and quarantine; return the table."""
-    base = storage.job_folder(spark, "streaming-fetch-ingest", folder)
+    base = storage.job_folder(spark, "streaming-fetch-ingest", folder, STATE_LAYOUT)
     lines = stream_ingest.read_line_stream(spark, stream_source(folder, "cdn_log_lines"))
     stream_ingest.ingest_fetch_stream(lines, f"{base}/fetches", f"{base}/quarantine", f"{base}/checkpoint")
     return stream_ingest.read_batches(spark, f"{base}/fetches", stream_ingest.FETCH_ROWS_SCHEMA)
@@ -530,7 +536,7 @@ def streaming_fetch_ingest(spark: SparkSession, folder: str) -> DataFrame:
 
 def streaming_send_detection(spark: SparkSession, folder: str) -> DataFrame:
     """Stream both exports, join them continuously and return the sends table."""
-    base = storage.job_folder(spark, "streaming-send-detection", folder)
+    base = storage.job_folder(spark, "streaming-send-detection", folder, STATE_LAYOUT)
     apps = _apps(spark, folder)
     searches = stream_sends.search_stream(spark, stream_source(folder, "api_requests"), _api_schema(spark, folder), apps)
     fetches = stream_sends.fetch_stream(spark, stream_source(folder, "cdn_requests"), _cdn_schema(spark, folder))
@@ -541,7 +547,7 @@ def streaming_send_detection(spark: SparkSession, folder: str) -> DataFrame:
 
 def streaming_reach(spark: SparkSession, folder: str) -> DataFrame:
     """Stream both exports into a continuously refreshed reach table; return it."""
-    base = storage.job_folder(spark, "streaming-reach", folder)
+    base = storage.job_folder(spark, "streaming-reach", folder, STATE_LAYOUT)
     apps = _apps(spark, folder)
     searches = stream_sends.search_stream(spark, stream_source(folder, "api_requests"), _api_schema(spark, folder), apps)
     fetches = stream_sends.fetch_stream(spark, stream_source(folder, "cdn_requests"), _cdn_schema(spark, folder))

@@ -137,7 +137,7 @@ def test_reapplying_a_day_changes_nothing(spark, smallest, tmp_path):
     from sendreach.sources import storage
 
     before = as_set(q.reach_upsert_daily(spark, smallest), REACH_COLS)
-    base = storage.job_folder(spark, "reach-upsert-daily", smallest)
+    base = storage.job_folder(spark, "reach-upsert-daily", smallest, q.STATE_LAYOUT)
     searches = incremental._as_seconds(spark.read.parquet(f"{base}/landing/searches"))
     fetches = incremental._as_seconds(spark.read.parquet(f"{base}/landing/fetches"))
     day_of = F.unix_date("day")
