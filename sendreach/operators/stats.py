@@ -9,15 +9,17 @@ estimate is asked for; no step gathers a whole group into one task.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.text import fold_keyword
 from ..functions.times import seconds_to_day, seconds_to_ts
-from .matching import fetch_level, match_frame, pairs_of, unmatched_fetches
-from .reach import later_counts
+from .lookup import bounded_broadcast
+from .matching import attribution_groups, fetch_level, match_frame, pairs_of, unmatched_fetches
+from .reach import later_counts, suffix_counts
 
 # Log2 of the number of HyperLogLog buckets: about 0.8% relative error, and
 # exact-in-practice counts for small sets (the sketch keeps a list then).
@@ -385,37 +387,112 @@ def attribute_first_search(searches: DataFrame, fetches: DataFrame, lo: int = -3
 # --- delays between send and receipt --------------------------------------------------
 
 
-def receipt_delay_quantiles(frame: DataFrame, quantiles: Sequence[float] = (0.5, 0.9, 0.99)) -> DataFrame:
-    """Per app: number of links and delay quantiles (seconds) over all links.
+def _tag(df: DataFrame, query: bool, weight: str) -> DataFrame:
+    return df.withColumn("_q", F.lit(query)).withColumn(
+        "_ew", (F.lit(0) if query else F.col(weight)).cast("long")
+    )
+
 
-    Links are weighted (receipt count times attribution count) at the level
-    of (url, second) groups, so the quadratic set of links is never
-    enumerated.  The weighted histogram of delays per app then gives exact
-    quantiles: the smallest delay whose cumulative weight reaches ``q``.
+def receipt_delay_quantiles(
+    frame: DataFrame,
+    quantiles: Sequence[float] = (0.5, 0.9, 0.99),
+    fanout: int = 16,
+    store: Callable[[DataFrame, str], DataFrame] | None = None,
+) -> DataFrame:
+    """Per app: number of links and exact delay quantiles (seconds) over all links.
+
+    A link is a (receipt row, attribution row) pair of the same url with the
+    receipt strictly later; its delay is the difference of their times.
+    No link is ever produced.  The number of links of an app with delay at
+    most ``t`` is ``links - sum(a_n * later(a.sec + t))`` over its
+    attribution groups, where ``later`` is the receipt suffix count of
+    :func:`sendreach.operators.reach.suffix_counts`; one pass evaluates that
+    for ``fanout`` thresholds per app and quantile at once.  Each quantile
+    is the smallest delay whose count reaches ``q * links``, found by a
+    ``fanout``-ary search that narrows its interval ``fanout``-fold per pass,
+    so the number of passes grows with the logarithm of the time span only.
+
+    ``store(df, name)``, when given, stores the inputs every pass reads and
+    each pass's intervals as tables, which keeps the lineage short.
     """
-    from .matching import attribution_groups, later_pairs
+    def keep(df: DataFrame, name: str) -> DataFrame:
+        return store(df, name) if store is not None else df
 
-    rec = unmatched_fetches(frame).groupBy("url", "sec").agg(F.sum("n_f").alias("r_n"))
-    att = (
-        attribution_groups(frame)
-        .groupBy("url", "sec", F.col("app_name").alias("a_app"))
-        .agg(F.sum("n_a").alias("a_n"))
-    )
-    links = later_pairs(rec, att)
-    hist = links.groupBy("a_app", (F.col("r_sec") - F.col("a_sec")).alias("delay")).agg(
-        F.sum(F.col("r_n") * F.col("a_n")).alias("w")
-    )
-    cum_w = Window.partitionBy("a_app").orderBy("delay").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    hist = hist.withColumn("cum", F.sum("w").over(cum_w)).withColumn(
-        "tot", F.sum("w").over(Window.partitionBy("a_app"))
+    receipts = keep(
+        unmatched_fetches(frame)
+        .filter(F.col("url").isNotNull())
+        .groupBy("url", "sec")
+        .agg(F.sum("n_f").alias("r_n")),
+        "delay-receipts",
     )
+    sends = keep(
+        attribution_groups(frame)
+        .filter(F.col("url").isNotNull())
+        .groupBy("url", "sec", "app_name")
+        .agg(F.sum("n_a").alias("a_n")),
+        "delay-sends",
+    )
+    events = _tag(receipts, False, "r_n").select("url", "sec", "_q", "_ew")
+
+    def above(shifted: DataFrame, by: Sequence[str]) -> DataFrame:
+        """Sum of ``a_n * later`` per ``by`` for query rows at ``sec``."""
+        rows = _tag(shifted, True, "a_n").unionByName(events, allowMissingColumns=True)
+        counted = suffix_counts(rows, [["url"]])
+        return counted.groupBy(*by).agg(F.sum(F.col("a_n") * F.col("later_0")).alias("_above"))
+
+    links = above(sends, ["app_name"]).select("app_name", F.col("_above").alias("links"))
+    links = keep(links.filter(F.col("links") > 0), "delay-links")
+    first_send = sends.agg(F.min("sec")).first()[0]
+    last_receipt = receipts.agg(F.max("sec")).first()[0]
+    longest = max(int((last_receipt or 0) - (first_send or 0)), 1)
+    passes = max(1, math.ceil(math.log(longest) / math.log(fanout)) + 1)
+    q_values = F.array(*[F.lit(float(q)) for q in quantiles])
+    # Invariant: the quantile lies in (lo, hi]; fewer than q * links links
+    # have a delay of at most lo, at least that many of at most hi.
+    intervals = links.select(
+        "app_name",
+        "links",
+        F.explode(q_values).alias("q"),
+        F.lit(0).cast("long").alias("lo"),
+        F.lit(longest).cast("long").alias("hi"),
+    )
+    for step in range(passes):
+        open_ = intervals.filter(F.col("hi") - F.col("lo") > 1)
+        if open_.isEmpty():
+            break
+        steps = open_.select(
+            "app_name", "q", "lo", "hi", F.explode(F.sequence(F.lit(1), F.lit(fanout))).alias("_k")
+        )
+        grid = steps.select(
+            "app_name",
+            "q",
+            (F.col("lo") + F.ceil((F.col("hi") - F.col("lo")) * F.col("_k") / fanout)).cast("long").alias("t"),
+        ).distinct()
+        grid = bounded_broadcast(grid)
+        shifted = sends.join(grid, "app_name").select(
+            "url", (F.col("sec") + F.col("t")).alias("sec"), "app_name", "q", "t", "a_n"
+        )
+        counts = above(shifted, ["app_name", "q", "t"]).join(
+            links.select("app_name", "links"), "app_name"
+        ).select("app_name", "q", "t", (F.col("links") - F.col("_above")).alias("_c"), "links")
+        reached = F.col("_c") >= F.col("q") * F.col("links")
+        bounds = counts.groupBy("app_name", "q").agg(
+            F.max(F.when(~reached, F.col("t"))).alias("_lo"),
+            F.min(F.when(reached, F.col("t"))).alias("_hi"),
+        )
+        intervals = intervals.join(bounds, ["app_name", "q"], "left").select(
+            "app_name",
+            "links",
+            "q",
+            F.greatest(F.col("lo"), F.coalesce(F.col("_lo"), F.col("lo"))).alias("lo"),
+            F.least(F.col("hi"), F.coalesce(F.col("_hi"), F.col("hi"))).alias("hi"),
+        )
+        intervals = keep(intervals, f"delay-intervals-{step}")
     names = [f"p{int(round(q * 100))}_s" for q in quantiles]
-    return hist.groupBy(F.col("a_app").alias("app_name")).agg(
-        F.first("tot").cast("long").alias("links"),
+    return intervals.groupBy("app_name").agg(
+        F.first("links").cast("long").alias("links"),
         *[
-            F.min(F.when(F.col("cum") >= F.col("tot") * q, F.col("delay"))).cast("double").alias(n)
+            F.max(F.when(F.col("q") == float(q), F.col("hi"))).cast("double").alias(n)
             for q, n in zip(quantiles, names)
         ],
     )

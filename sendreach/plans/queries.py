@@ -412,7 +412,10 @@ def format_report_text_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def receipt_delay_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Per app, link count and p50/p90/p99 of send-to-receipt delays."""
-    return stats.receipt_delay_quantiles(_frame(spark, folder))
+    work = storage.fresh_folder(spark, "receipt-delay-quantiles")
+    return stats.receipt_delay_quantiles(
+        _frame(spark, folder), store=lambda df, name: storage.checkpoint_table(df, f"{work}/{name}")
+    )
 
 
 def reach_upsert_daily(spark: SparkSession, folder: str) -> DataFrame:

@@ -150,3 +150,23 @@ def test_reapplying_a_day_changes_nothing(spark, smallest, tmp_path):
         str(tmp_path / "work"),
     )
     assert as_set(state.read(), REACH_COLS) == before
+
+
+def test_delay_quantiles_against_links(spark, smallest):
+    from sendreach.operators import matching
+
+    got = {r.app_name: r for r in q.receipt_delay_quantiles(spark, smallest).collect()}
+    links = matching.link_groups(q._frame(spark, smallest))
+    hist = {}
+    for r in links.select("app_name", (F.col("r_sec") - F.col("a_sec")).alias("d"), "n").collect():
+        per_app = hist.setdefault(r.app_name, Counter())
+        per_app[r.d] += r.n
+    assert set(got) == set(hist)
+    for app, delays in hist.items():
+        total = sum(delays.values())
+        assert got[app].links == total
+        for quantile, col in [(0.5, "p50_s"), (0.9, "p90_s"), (0.99, "p99_s")]:
+            d = got[app][col]
+            below = sum(n for k, n in delays.items() if k < d)
+            at_most = sum(n for k, n in delays.items() if k <= d)
+            assert d in delays and below <= (quantile + 0.01) * total and at_most >= (quantile - 0.01) * total
