@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 
 from ..functions.text import fold_keyword
 from ..functions.times import seconds_to_day, seconds_to_ts
-from .lookup import bounded_broadcast
+from .lookup import BROADCAST_MAX_ROWS
 from .matching import attribution_groups, fetch_level, match_frame, pairs_of, unmatched_fetches
-from .reach import later_counts, suffix_counts
+from .reach import later_counts, suffix_counts, tag_sends_and_receipts
 
 # Log2 of the number of HyperLogLog buckets: about 0.8% relative error, and
 # exact-in-practice counts for small sets (the sketch keeps a list then).
@@ -396,7 +396,7 @@ def _tag(df: DataFrame, query: bool, weight: str) -> DataFrame:
 def receipt_delay_quantiles(
     frame: DataFrame,
     quantiles: Sequence[float] = (0.5, 0.9, 0.99),
-    fanout: int = 16,
+    fanout: int = 32,
     store: Callable[[DataFrame, str], DataFrame] | None = None,
 ) -> DataFrame:
     """Per app: number of links and exact delay quantiles (seconds) over all links.
@@ -418,18 +418,12 @@ def receipt_delay_quantiles(
     def keep(df: DataFrame, name: str) -> DataFrame:
         return store(df, name) if store is not None else df
 
-    receipts = keep(
-        unmatched_fetches(frame)
-        .filter(F.col("url").isNotNull())
-        .groupBy("url", "sec")
-        .agg(F.sum("n_f").alias("r_n")),
-        "delay-receipts",
-    )
+    # One stored table of the frame's sends and receipts feeds both inputs,
+    # so the interval join behind the frame runs once.
+    tagged = keep(tag_sends_and_receipts(frame), "delay-sends-and-receipts")
+    receipts = tagged.filter(~F.col("_q")).groupBy("url", "sec").agg(F.sum("_ew").alias("r_n"))
     sends = keep(
-        attribution_groups(frame)
-        .filter(F.col("url").isNotNull())
-        .groupBy("url", "sec", "app_name")
-        .agg(F.sum("n_a").alias("a_n")),
+        tagged.filter(F.col("_q")).groupBy("url", "sec", "app_name").agg(F.sum("w").alias("a_n")),
         "delay-sends",
     )
     events = _tag(receipts, False, "r_n").select("url", "sec", "_q", "_ew")
@@ -458,7 +452,8 @@ def receipt_delay_quantiles(
     )
     for step in range(passes):
         open_ = intervals.filter(F.col("hi") - F.col("lo") > 1)
-        if open_.isEmpty():
+        still_open = open_.count()
+        if still_open == 0:
             break
         steps = open_.select(
             "app_name", "q", "lo", "hi", F.explode(F.sequence(F.lit(1), F.lit(fanout))).alias("_k")
@@ -468,7 +463,9 @@ def receipt_delay_quantiles(
             "q",
             (F.col("lo") + F.ceil((F.col("hi") - F.col("lo")) * F.col("_k") / fanout)).cast("long").alias("t"),
         ).distinct()
-        grid = bounded_broadcast(grid)
+        # The grid has at most fanout rows per open interval: a proven bound.
+        if still_open * fanout <= BROADCAST_MAX_ROWS:
+            grid = F.broadcast(grid)
         shifted = sends.join(grid, "app_name").select(
             "url", (F.col("sec") + F.col("t")).alias("sec"), "app_name", "q", "t", "a_n"
         )
