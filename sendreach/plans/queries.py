@@ -82,6 +82,11 @@ def _frame(spark: SparkSession, folder: str) -> DataFrame:
     return _parquet_stages(spark, folder)[2]
 
 
+def _stored_frame(spark: SparkSession, folder: str) -> DataFrame:
+    """The match frame written once to the shared folder, for queries that read it twice or more."""
+    return storage.checkpoint_table(_frame(spark, folder), storage.fresh_folder(spark, "match-frame"))
+
+
 def _reach(spark: SparkSession, folder: str, **options) -> DataFrame:
     stage = jobs.stored_stage(storage.fresh_folder(spark, "reach"))
     return reach_ops.reach(_frame(spark, folder), stage=stage, **options)
@@ -263,8 +268,8 @@ def preview_stage(spark: SparkSession, folder: str) -> DataFrame:
 
 def stage_row_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Row count of every stage of the Parquet job, by SQL over stage views."""
-    searches, fetches, frame = _parquet_stages(spark, folder)
-    return jobs.stage_row_counts(spark, searches, fetches, frame)
+    searches, fetches, _ = _parquet_stages(spark, folder)
+    return jobs.stage_row_counts(spark, searches, fetches, _stored_frame(spark, folder))
 
 
 # --- matching stages ------------------------------------------------------------------
@@ -297,7 +302,7 @@ def attribute_sends_pairwise(spark: SparkSession, folder: str) -> DataFrame:
 
 def link_receipts(spark: SparkSession, folder: str) -> DataFrame:
     """Every (receipt, earlier attribution of the same url) link."""
-    return ingest.with_ts(matching.link_receipts(_frame(spark, folder)))
+    return ingest.with_ts(matching.link_receipts(_stored_frame(spark, folder)))
 
 
 def attribute_first_search(spark: SparkSession, folder: str) -> DataFrame:
@@ -431,13 +436,13 @@ def reach_upsert_daily(spark: SparkSession, folder: str) -> DataFrame:
 
 def image_fetch_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per url: fetches, sends, receipts, linked receipts, first and last time."""
-    return stats.image_fetch_summary(_frame(spark, folder))
+    return stats.image_fetch_summary(_stored_frame(spark, folder))
 
 
 def ip_activity_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per address: searches, fetches, sends and share of all fetches."""
-    searches, fetches, frame = _parquet_stages(spark, folder)
-    return stats.ip_activity_summary(searches, fetches, frame)
+    searches, fetches, _ = _parquet_stages(spark, folder)
+    return stats.ip_activity_summary(searches, fetches, _stored_frame(spark, folder))
 
 
 def daily_keyword_searches(spark: SparkSession, folder: str) -> DataFrame:
@@ -453,17 +458,17 @@ def daily_app_activity(spark: SparkSession, folder: str) -> DataFrame:
 
 def image_first_sends(spark: SparkSession, folder: str) -> DataFrame:
     """Per sent url: first send time, senders then, sends and keywords."""
-    return stats.image_first_sends(_frame(spark, folder))
+    return stats.image_first_sends(_stored_frame(spark, folder))
 
 
 def unique_receivers_per_image(spark: SparkSession, folder: str) -> DataFrame:
     """Per sent url: distinct receiving addresses and linked receipt rows."""
-    return stats.unique_receivers_per_image(_frame(spark, folder))
+    return stats.unique_receivers_per_image(_stored_frame(spark, folder))
 
 
 def approx_unique_receivers_per_image(spark: SparkSession, folder: str) -> DataFrame:
     """As unique_receivers_per_image with a HyperLogLog estimate of receivers."""
-    return stats.unique_receivers_per_image(_frame(spark, folder), approx=True)
+    return stats.unique_receivers_per_image(_stored_frame(spark, folder), approx=True)
 
 
 def approx_distinct_searchers_per_keyword(spark: SparkSession, folder: str) -> DataFrame:
