@@ -2,7 +2,7 @@
 
 Two rules are provided:
 
-* the substring rule of the original jobs: the value of ``name`` is the text
+* the legacy substring rule: the value of ``name`` is the text
   after the first occurrence of ``name=`` anywhere in the string, up to the
   next ``&``.  It is null when ``name=`` does not occur or no ``&`` follows,
   so a last parameter is never found and ``seq=7&q=cat&`` gives ``q`` = ``7``;

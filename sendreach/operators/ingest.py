@@ -48,7 +48,7 @@ def search_request_predicate(raw: DataFrame, strict: bool = False) -> Column:
     """Which API rows are search requests.
 
     By default the status test guards only the GIF endpoint, as in the
-    original job: ``(code = 200 and api has /gifs/search) or api has
+    legacy rule: ``(code = 200 and api has /gifs/search) or api has
     emojis/net/search or api has /stickers/search``.  ``strict`` requires
     status 200 for all three.  A null code or endpoint fails its own test.
     """

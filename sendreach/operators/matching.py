@@ -138,8 +138,8 @@ def match_sends(frame: DataFrame) -> DataFrame:
 def find_receipts(frame: DataFrame, distinct: bool = False) -> DataFrame:
     """Fetch rows no search matches: ``ip, sec, url``.
 
-    Repeated rows stay repeated, as the set difference of the original job
-    did on its pinned engine version; ``distinct`` gives each row once.
+    Repeated rows stay repeated, as a bag difference keeps them (the legacy
+    answer); ``distinct`` gives each row once, as a set difference does.
     """
     rec = unmatched_fetches(frame)
     if distinct:
@@ -151,7 +151,7 @@ def attribution_groups(frame: DataFrame, weighting: str = "fanout") -> DataFrame
     """Attributions grouped per pair row: ``ip, sec, url, keyword, app_name, n_a``.
 
     ``n_a`` is how many attribution rows the pair row stands for: with the
-    original fan-out (``'fanout'``) each (search, fetch) pair appears ``m``
+    legacy fan-out (``'fanout'``) each (search, fetch) pair appears ``m``
     times, because sends were not deduplicated before the second match; with
     ``'pair'`` it appears once.
     """

@@ -3,7 +3,7 @@
 For a send ``f`` (a fetch matched by ``m(f) > 0`` searches), ``later(f)`` is
 the number of receipts of the same URL at a strictly later time.  The reach
 of ``(url, keyword, app_name)`` is the sum, over matching (search, fetch)
-pairs with that key, of ``m(f) * later(f)`` (the original job's fan-out) or
+pairs with that key, of ``m(f) * later(f)`` (the legacy fan-out) or
 of ``later(f)`` (``weighting='pair'``).  It equals the number of links the
 explicit link join would produce, without producing them.
 
@@ -147,7 +147,7 @@ def reach(
 ) -> DataFrame:
     """Reach per ``(url, keyword, app_name)`` from a left match frame.
 
-    Options, all off by default (the original job's answer):
+    Options, all off by default (the legacy answer):
 
     * ``weighting='pair'`` credits each (search, fetch) pair once instead of
       ``m`` times;

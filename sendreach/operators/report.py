@@ -1,7 +1,7 @@
 """Rendering reach as report lines.
 
 A report line is ``(LABEL,COUNT)``.  The label is the rendered key, so keys
-that render alike are merged and their counts summed, as in the original
+that render alike are merged and their counts summed, as in the legacy
 report.  Styles:
 
 * ``markdown``: ``![](URL)  KEYWORD  APP`` with exactly two spaces;

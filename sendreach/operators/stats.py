@@ -369,7 +369,7 @@ def count_ip_join_pairs(searches: DataFrame, fetches: DataFrame) -> DataFrame:
 def attribute_first_search(searches: DataFrame, fetches: DataFrame, lo: int = -3, hi: int = 0) -> DataFrame:
     """One search per distinct fetch, among searches 1 to 2 seconds after it.
 
-    The window is the reversed one of the original dormant variant
+    The window is the reversed one of the legacy variant
     (``lo < f.sec - s.sec < hi``).  The chosen search is the earliest, ties
     broken by keyword and app, so keyword and app come from the same search.
     """

@@ -137,8 +137,8 @@ class DailyReachState:
     """Reach and send weight per key, kept current one whole day at a time.
 
     Rows: ``url, keyword, app_name, reach, sent, through, bucket``.  ``sent``
-    is the key's total send weight so far (the fan-out weight of the
-    original job), ``through`` the last day applied to the row's bucket.
+    is the key's total send weight so far (the legacy fan-out weight),
+    ``through`` the last day applied to the row's bucket.
     A bucket whose ``through`` is already ``d`` or later is skipped when day
     ``d`` is applied, so applying a day twice, or again after a stop part
     way through, changes nothing.

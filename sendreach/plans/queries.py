@@ -101,7 +101,7 @@ def decode_binary_cdn_table(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def filter_search_requests(spark: SparkSession, folder: str) -> DataFrame:
-    """Search requests of the API export by the original filter."""
+    """Search requests of the API export by the legacy filter."""
     return ingest.filter_search_requests(_api(spark, folder))
 
 
@@ -291,7 +291,7 @@ def find_receipts_distinct(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def attribute_sends(spark: SparkSession, folder: str) -> DataFrame:
-    """Attributions with the original m-fold fan-out."""
+    """Attributions with the legacy m-fold fan-out."""
     return ingest.with_ts(matching.attribute_sends(_frame(spark, folder)))
 
 
