@@ -113,12 +113,23 @@ def classify_search_requests(
     return named.select("ip", "sec", "keyword", "app_name", "reason", *keep)
 
 
+def accepted(classified: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Rows of a classified frame whose ``reason`` is null, with ``cols``.
+
+    Written as one generator rather than a filter: a filter over parsed
+    columns is pushed below their projection and would evaluate the whole
+    parse a second time.
+    """
+    kept = F.when(F.col("reason").isNull(), F.array(F.struct(*cols))).otherwise(F.array())
+    return classified.select(F.inline(kept))
+
+
 def normalize_searches(
     requests: DataFrame, apps: DataFrame, keep: Sequence[str] = ()
 ) -> DataFrame:
     """Accepted searches of filtered API requests: ``ip, sec, keyword, app_name``."""
     rows = classify_search_requests(requests, apps, keep)
-    return rows.filter(F.col("reason").isNull()).drop("reason")
+    return accepted(rows, ["ip", "sec", "keyword", "app_name", *keep])
 
 
 def searches_from_requests(
@@ -152,7 +163,7 @@ def classify_fetches(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 
 def normalize_fetches(raw: DataFrame) -> DataFrame:
     """Accepted fetches of the CDN export: ``ip, sec, url``, repeats kept."""
-    return classify_fetches(raw).filter(F.col("reason").isNull()).drop("reason")
+    return accepted(classify_fetches(raw), ["ip", "sec", "url"])
 
 
 # --- plain-text access logs ---------------------------------------------------
@@ -211,8 +222,7 @@ def classify_search_lines(lines: DataFrame, apps: DataFrame) -> DataFrame:
 
 def parse_search_lines(lines: DataFrame, apps: DataFrame) -> DataFrame:
     """Accepted search lines: ``value, ip, sec, keyword, app_name``."""
-    rows = classify_search_lines(lines, apps)
-    return rows.filter(F.col("reason").isNull()).drop("reason")
+    return accepted(classify_search_lines(lines, apps), ["value", "ip", "sec", "keyword", "app_name"])
 
 
 def classify_fetch_lines(lines: DataFrame) -> DataFrame:
@@ -247,7 +257,7 @@ def classify_fetch_lines(lines: DataFrame) -> DataFrame:
 
 def parse_fetch_lines(lines: DataFrame) -> DataFrame:
     """Accepted CDN lines: ``value, ip, sec, url``."""
-    return classify_fetch_lines(lines).filter(F.col("reason").isNull()).drop("reason")
+    return accepted(classify_fetch_lines(lines), ["value", "ip", "sec", "url"])
 
 
 # Placeholder rows for rejected lines: an address no client has and times far
