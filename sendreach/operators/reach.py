@@ -23,12 +23,17 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.times import SECONDS_PER_DAY, seconds_to_day
 
 
+def image_of(url: Column) -> Column:
+    """The image a URL names: the URL up to its first ``?``."""
+    return F.substring_index(url, "?", 1)
+
+
 def suffix_counts(
     rows: DataFrame,
     key_sets: Sequence[Sequence[str]],
@@ -143,6 +148,7 @@ def reach(
     exclude_sender: bool = False,
     horizon: int | None = None,
     by_day: bool = False,
+    canonical_images: bool = False,
     stage: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """Reach per ``(url, keyword, app_name)`` from a left match frame.
@@ -154,7 +160,10 @@ def reach(
     * ``distinct_receipts`` counts each distinct receipt row once;
     * ``exclude_sender`` ignores receipts from the sending fetch's address;
     * ``horizon`` counts only receipts at most that many seconds after the send;
-    * ``by_day`` adds ``day``, the UTC date of the send, to the key.
+    * ``by_day`` adds ``day``, the UTC date of the send, to the key;
+    * ``canonical_images`` takes URLs that differ only in their query string
+      (plain, thumbnail and signed variants of one image) as one image, so a
+      receipt of any variant counts for a send of any other.
 
     ``stage``, when given, is applied to the tagged send and receipt rows
     before counting; whole jobs pass one that stores them as a table, which
@@ -164,6 +173,8 @@ def reach(
     Keys whose reach is 0 are left out.  Null URLs never link.
     """
     rows = tag_sends_and_receipts(frame, weighting, distinct_receipts)
+    if canonical_images:
+        rows = rows.withColumn("url", image_of(F.col("url")))
     if stage is not None:
         rows = stage(rows)
     key_sets = [["url"], ["url", "ip"]] if exclude_sender else [["url"]]

@@ -369,6 +369,11 @@ def reach_excluding_sender_ip(spark: SparkSession, folder: str) -> DataFrame:
     return _reach(spark, folder, exclude_sender=True)
 
 
+def reach_by_canonical_image(spark: SparkSession, folder: str) -> DataFrame:
+    """Reach per image with its URL variants (query strings dropped) taken as one."""
+    return _reach(spark, folder, canonical_images=True).withColumnRenamed("url", "image")
+
+
 def reach_by_send_day(spark: SparkSession, folder: str) -> DataFrame:
     """Reach split by the UTC day of the send."""
     return _reach(spark, folder, by_day=True).select("day", "url", "keyword", "app_name", "reach")

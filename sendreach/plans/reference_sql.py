@@ -182,3 +182,15 @@ FROM pairs p JOIN m USING (fid) JOIN receipts r ON r.url = p.url AND r.sec > p.s
 GROUP BY 1, 2, 3, 4
 """
 )
+
+# Sends and receipts linked on the URL up to its first '?', so the plain,
+# thumbnail and signed variants of one image count as that image.
+REACH_BY_CANONICAL_IMAGE_SQL = (
+    _STAGES
+    + """
+SELECT split_part(p.url, '?', 1) AS image, p.keyword, p.app_name, CAST(sum(m.m) AS BIGINT) AS reach
+FROM pairs p JOIN m USING (fid)
+JOIN receipts r ON split_part(r.url, '?', 1) = split_part(p.url, '?', 1) AND r.sec > p.sec
+GROUP BY 1, 2, 3
+"""
+)

@@ -33,6 +33,7 @@ CASES = {
     "reach_excluding_sender_ip": (q.reach_excluding_sender_ip, ref.REACH_EXCLUDING_SENDER_IP_SQL),
     "reach_distinct_receipts": (q.reach_distinct_receipts, ref.REACH_DISTINCT_RECEIPTS_SQL),
     "reach_by_send_day": (q.reach_by_send_day, ref.REACH_BY_SEND_DAY_SQL),
+    "reach_by_canonical_image": (q.reach_by_canonical_image, ref.REACH_BY_CANONICAL_IMAGE_SQL),
 }
 
 
