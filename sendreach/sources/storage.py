@@ -18,10 +18,9 @@ from pyspark.sql import DataFrame, SparkSession
 def shared_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    A local-mode session without the setting gets a new temporary folder,
-    which is then set as its checkpoint folder.  Any other session without
-    it is a configuration error, since a machine-local folder is not visible
-    to the executors.
+    A local-mode session without the setting gets a new temporary folder as
+    its checkpoint folder.  Any other session without it is a configuration
+    error, since a machine-local folder is not visible to the executors.
     """
     sc = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
@@ -31,7 +30,6 @@ def shared_root(spark: SparkSession) -> str:
         raise ValueError("set spark.checkpoint.dir to a folder shared by the cluster")
     root = tempfile.mkdtemp(prefix="sendreach-")
     sc.setCheckpointDir(root)
-    spark.conf.set("spark.checkpoint.dir", root)
     return root
 
 

@@ -21,21 +21,20 @@ os.environ["PYTHONPATH"] = os.pathsep.join(p for p in [ROOT, os.environ.get("PYT
 
 @pytest.fixture(scope="session")
 def spark():
-    builder = (
+    # Stored tables and stream checkpoints go under spark.checkpoint.dir.  Each
+    # run gets a folder of its own, so no test meets the state of an earlier run.
+    folder = tempfile.mkdtemp(prefix="sendreach-tests-")
+    session = (
         SparkSession.builder.master("local[4]")
         .appName("sendreach-tests")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "UTC")
+        .config("spark.sql.warehouse.dir", f"{folder}/warehouse")
+        .config("spark.checkpoint.dir", folder)
+        .getOrCreate()
     )
-    session = builder.getOrCreate()
-    # Stored tables and stream checkpoints go under spark.checkpoint.dir; set
-    # one only when the session has none, as on a laptop.
-    if not session.conf.get("spark.checkpoint.dir", None):
-        folder = tempfile.mkdtemp(prefix="sendreach-tests-", dir="/tmp")
-        session.conf.set("spark.checkpoint.dir", folder)
-        session.sparkContext.setCheckpointDir(folder)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
