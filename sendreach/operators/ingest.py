@@ -53,7 +53,7 @@ def search_request_predicate(raw: DataFrame, strict: bool = False) -> Column:
     status 200 for all three.  A null code or endpoint fails its own test.
     """
     api = _pos(raw, "api")
-    code_ok = F.coalesce(_pos(raw, "code") == 200, F.lit(False))
+    code_ok = F.coalesce(_pos(raw, "code").try_cast("int") == 200, F.lit(False))
 
     def has(marker: str) -> Column:
         return F.coalesce(api.contains(marker), F.lit(False))

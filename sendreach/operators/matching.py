@@ -35,11 +35,24 @@ SEND_WINDOW = (0, 10)
 SEARCH_KEY = ("keyword", "app_name")
 
 
+#: Copies of a row made from one array.
+REPEAT_BLOCK = 1 << 16
+
+
 def repeat_rows(df: DataFrame, times: Column) -> DataFrame:
-    """Each row of ``df`` repeated ``times`` times (rows with 0 vanish)."""
-    return df.withColumn(
-        "_rep", F.explode(F.array_repeat(F.lit(0), times.cast("int")))
-    ).drop("_rep")
+    """Each row of ``df`` repeated ``times`` times (rows with 0 vanish).
+
+    Copies are made in blocks, so that no row carries an array as long as its count.
+    """
+    left = F.col("_times") - F.col("_block") * REPEAT_BLOCK
+    blocks = F.floor((F.col("_times") - 1) / REPEAT_BLOCK).cast("long")
+    return (
+        df.withColumn("_times", times.cast("long"))
+        .filter(F.col("_times") > 0)
+        .withColumn("_block", F.explode(F.sequence(F.lit(0).cast("long"), blocks)))
+        .withColumn("_copy", F.explode(F.array_repeat(F.lit(0), F.least(left, F.lit(REPEAT_BLOCK)).cast("int"))))
+        .drop("_times", "_block", "_copy")
+    )
 
 
 def search_groups(
@@ -185,23 +198,18 @@ def later_pairs(
     ``anchors`` has ``url, sec`` and payload columns prefixed ``a_``.  The
     inequality join is split by time chunk so that a popular url is spread
     over one key per chunk: events are keyed by their own chunk, and each
-    anchor is copied to every chunk from its own up to the url's last event
-    chunk.  Only pairs in the anchor's own chunk need the time test.
+    anchor is copied to every chunk from its own on that has events of its
+    url.  Only pairs in the anchor's own chunk need the time test.
     Columns: ``url, r_sec, a_sec`` and both payloads.
     """
     ev = events.filter(F.col("url").isNotNull()).withColumn(
         "_c", F.floor(F.col("sec") / chunk)
     )
-    last = ev.groupBy(F.col("url").alias("_l_url")).agg(F.max("_c").alias("_last"))
+    chunks = ev.select(F.col("url").alias("_l_url"), "_c").distinct()
     an = anchors.filter(F.col("url").isNotNull()).withColumn(
         "_a_c", F.floor(F.col("sec") / chunk)
     )
-    an = an.join(last, an["url"] == last["_l_url"], "inner").filter(
-        F.col("_last") >= F.col("_a_c")
-    )
-    an = an.withColumn("_c", F.explode(F.sequence(F.col("_a_c"), F.col("_last")))).drop(
-        "_l_url", "_last"
-    )
+    an = an.join(chunks, (an["url"] == chunks["_l_url"]) & (F.col("_c") >= F.col("_a_c"))).drop("_l_url")
     an = an.select(
         F.col("url").alias("_a_url"),
         F.col("_c").alias("_a_ck"),
@@ -269,8 +277,3 @@ def link_receipts(frame: DataFrame, weighting: str = "fanout") -> DataFrame:
         "url",
         "app_name",
     )
-
-
-def count_reach(links: DataFrame) -> DataFrame:
-    """Links counted per ``(url, keyword, app_name)`` as ``reach``."""
-    return links.groupBy("url", "keyword", "app_name").agg(F.count(F.lit(1)).alias("reach"))

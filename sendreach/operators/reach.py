@@ -49,49 +49,68 @@ def suffix_counts(
     ``horizon`` seconds greater).  The first key set must be contained in
     every other one, so that one partitioning on it serves all of them.
     """
-    if horizon is not None and horizon > chunk:
-        raise ValueError("horizon must not exceed the chunk length")
     first = list(key_sets[0])
     if any(not set(first) <= set(ks) for ks in key_sets):
         raise ValueError("the first key set must be contained in every other one")
-    c = F.floor(F.col("sec") / chunk)
-    if horizon is None:
-        tagged = rows.withColumn("_c", c)
-    else:
-        # An event can be within the horizon of queries in its own chunk and,
-        # near the start of its chunk, of queries in the chunk before.
-        near_start = ~F.col("_q") & (F.col("sec") - horizon < c * chunk)
-        tagged = rows.withColumn(
-            "_c", F.explode(F.when(near_start, F.array(c, c - 1)).otherwise(F.array(c)))
-        )
+    if horizon is not None:
+        return _within_horizon(rows, key_sets, horizon, chunk)
+    tagged = rows.withColumn("_c", F.floor(F.col("sec") / chunk))
     # One explicit shuffle; the window and the chunk totals both reuse it.
     parted = tagged.repartition(*first, "_c")
     out = parted
     for i, ks in enumerate(key_sets):
-        upper = Window.unboundedFollowing if horizon is None else horizon
-        frame = Window.partitionBy(*ks, "_c").orderBy("sec").rangeBetween(1, upper)
+        # From the latest second back, the frame only grows: a running total.
+        frame = (
+            Window.partitionBy(*ks, "_c")
+            .orderBy(F.col("sec").desc())
+            .rangeBetween(Window.unboundedPreceding, -1)
+        )
         out = out.withColumn(f"_within_{i}", F.coalesce(F.sum("_ew").over(frame), F.lit(0)))
     out = out.filter(F.col("_q"))
     for i, ks in enumerate(key_sets):
         ks = list(ks)
-        later = F.col(f"_within_{i}")
-        if horizon is None:
-            totals = parted.groupBy(*ks, "_c").agg(F.sum("_ew").alias("_tot"))
-            after_w = Window.partitionBy(*ks).orderBy("_c").rowsBetween(1, Window.unboundedFollowing)
-            after = totals.select(
-                *[F.col(k).alias(f"_a{i}_{k}") for k in ks],
-                F.col("_c").alias(f"_a{i}_c"),
-                F.coalesce(F.sum("_tot").over(after_w), F.lit(0)).alias(f"_after_{i}"),
-            )
-            cond = F.col("_c") == F.col(f"_a{i}_c")
-            for k in ks:
-                cond = cond & (F.col(k) == F.col(f"_a{i}_{k}"))
-            out = out.join(after, cond, "left").drop(*[f"_a{i}_{k}" for k in ks], f"_a{i}_c")
-            later = later + F.coalesce(F.col(f"_after_{i}"), F.lit(0))
+        totals = parted.groupBy(*ks, "_c").agg(F.sum("_ew").alias("_tot"))
+        after_w = (
+            Window.partitionBy(*ks)
+            .orderBy(F.col("_c").desc())
+            .rowsBetween(Window.unboundedPreceding, -1)
+        )
+        after = totals.select(
+            *[F.col(k).alias(f"_a{i}_{k}") for k in ks],
+            F.col("_c").alias(f"_a{i}_c"),
+            F.coalesce(F.sum("_tot").over(after_w), F.lit(0)).alias(f"_after_{i}"),
+        )
+        cond = F.col("_c") == F.col(f"_a{i}_c")
+        for k in ks:
+            cond = cond & (F.col(k) == F.col(f"_a{i}_{k}"))
+        out = out.join(after, cond, "left").drop(*[f"_a{i}_{k}" for k in ks], f"_a{i}_c")
+        later = F.col(f"_within_{i}") + F.coalesce(F.col(f"_after_{i}"), F.lit(0))
         out = out.withColumn(f"later_{i}", later).drop(f"_within_{i}", f"_after_{i}")
     return out.drop("_ew", "_q", "_c")
 
 
+def _within_horizon(
+    rows: DataFrame, key_sets: Sequence[Sequence[str]], horizon: int, chunk: int
+) -> DataFrame:
+    """As :func:`suffix_counts` with a horizon: what comes later less what comes after it."""
+    keys = sorted({k for ks in key_sets for k in ks})
+    ends = rows.filter(F.col("_q")).select(*keys, (F.col("sec") + horizon).alias("sec")).distinct()
+    ends = ends.withColumn("_ew", F.lit(0).cast("long")).withColumn("_q", F.lit(True))
+    events = rows.filter(~F.col("_q")).select(*keys, "sec", "_ew", "_q")
+    beyond = suffix_counts(ends.unionByName(events), key_sets, chunk=chunk).select(
+        *[F.col(k).alias(f"_b_{k}") for k in keys],
+        F.col("sec").alias("_b_sec"),
+        *[F.col(f"later_{i}").alias(f"_beyond_{i}") for i in range(len(key_sets))],
+    )
+    cond = F.col("sec") + horizon == F.col("_b_sec")
+    for k in keys:
+        cond = cond & F.col(k).eqNullSafe(F.col(f"_b_{k}"))
+    out = suffix_counts(rows, key_sets, chunk=chunk).join(beyond, cond)
+    for i in range(len(key_sets)):
+        out = out.withColumn(f"later_{i}", F.col(f"later_{i}") - F.col(f"_beyond_{i}"))
+    return out.drop(*[c for c in beyond.columns])
+
+
 def later_counts(
     queries: DataFrame,
     events: DataFrame,
@@ -175,6 +194,11 @@ def reach(
     rows = tag_sends_and_receipts(frame, weighting, distinct_receipts)
     if canonical_images:
         rows = rows.withColumn("url", image_of(F.col("url")))
+    # Equal rows of one second add up before they are shuffled by url and day.
+    by_ip = ["ip"] if exclude_sender else []
+    rows = rows.groupBy("url", "sec", *by_ip, "keyword", "app_name", "_q").agg(
+        F.sum("w").alias("w"), F.sum("_ew").alias("_ew")
+    )
     if stage is not None:
         rows = stage(rows)
     key_sets = [["url"], ["url", "ip"]] if exclude_sender else [["url"]]

@@ -17,15 +17,13 @@ to the history.
 logs; it serves streams, whose micro-batches arrive in any event-time order.
 
 Both are partitioned by a hash bucket of the url, and only the buckets of
-touched urls are rewritten (dynamic partition overwrite); every other bucket
-is left as it is.  A rewritten bucket keeps one marker row (null url) so
-that its old files are replaced even when all its rows vanish.
+touched urls are rewritten; every other bucket is left as it is.  A rewritten
+bucket keeps one marker row (null url), so that it is replaced even when all
+its rows vanish.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -48,15 +46,12 @@ class ReachTable:
 
     def __init__(self, spark: SparkSession, path: str, buckets: int = REACH_BUCKETS):
         self.spark = spark
-        self.path = path
+        self.table = storage.BucketTable(spark, path, REACH_SCHEMA)
         self.buckets = buckets
 
     def read(self) -> DataFrame:
         """Current rows: ``url, keyword, app_name, reach``."""
-        if not storage.path_exists(self.spark, self.path):
-            return self.spark.createDataFrame([], REACH_SCHEMA).drop("bucket")
-        rows = self.spark.read.schema(REACH_SCHEMA).parquet(self.path)
-        return rows.filter(F.col("url").isNotNull()).drop("bucket")
+        return self.table.read().filter(F.col("url").isNotNull()).drop("bucket")
 
     def refresh(self, searches: DataFrame, fetches: DataFrame, touched_urls: DataFrame) -> None:
         """Recompute reach of ``touched_urls`` from all stored logs and merge it.
@@ -77,28 +72,13 @@ class ReachTable:
             F.lit(0).cast("long").alias("reach"),
             "bucket",
         )
-        merged = fresh.unionByName(markers)
-        if storage.path_exists(self.spark, self.path):
-            kept = (
-                self.spark.read.schema(REACH_SCHEMA)
-                .parquet(self.path)
-                .join(buckets, "bucket", "left_semi")
-                .filter(F.col("url").isNotNull())
-                .join(touched, "url", "left_anti")
-            )
-            merged = merged.unionByName(kept)
-        # Stage the merged buckets first: the overwrite below must not read
-        # the files it replaces.
-        staging = f"{self.path}-staging-{uuid.uuid4().hex}"
-        merged.write.mode("overwrite").partitionBy("bucket").parquet(staging)
-        staged = self.spark.read.schema(REACH_SCHEMA).parquet(staging)
-        previous = self.spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-        self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-        try:
-            staged.write.mode("overwrite").partitionBy("bucket").parquet(self.path)
-        finally:
-            self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
-        storage.remove_own_folder(self.spark, staging)
+        kept = (
+            self.table.read()
+            .join(buckets, "bucket", "left_semi")
+            .filter(F.col("url").isNotNull())
+            .join(touched, "url", "left_anti")
+        )
+        self.table.replace(fresh.unionByName(markers).unionByName(kept))
 
 
 def _as_seconds(df: DataFrame) -> DataFrame:
@@ -118,21 +98,6 @@ DAILY_SCHEMA = (
 KEY = ("url", "keyword", "app_name")
 
 
-def _overwrite_buckets(spark: SparkSession, rows: DataFrame, path: str) -> None:
-    """Replace the bucket partitions present in ``rows``, leaving the others."""
-    # Stage first: the overwrite must not read the files it replaces.
-    staging = f"{path}-staging-{uuid.uuid4().hex}"
-    rows.write.mode("overwrite").partitionBy("bucket").parquet(staging)
-    staged = spark.read.schema(DAILY_SCHEMA if "sent" in rows.columns else REACH_SCHEMA).parquet(staging)
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        staged.write.mode("overwrite").partitionBy("bucket").parquet(path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
-    storage.remove_own_folder(spark, staging)
-
-
 class DailyReachState:
     """Reach and send weight per key, kept current one whole day at a time.
 
@@ -146,17 +111,12 @@ class DailyReachState:
 
     def __init__(self, spark: SparkSession, path: str, buckets: int = REACH_BUCKETS):
         self.spark = spark
-        self.path = path
+        self.table = storage.BucketTable(spark, path, DAILY_SCHEMA)
         self.buckets = buckets
 
-    def _rows(self) -> DataFrame:
-        if not storage.path_exists(self.spark, self.path):
-            return self.spark.createDataFrame([], DAILY_SCHEMA)
-        return self.spark.read.schema(DAILY_SCHEMA).parquet(self.path)
-
     def read(self) -> DataFrame:
         """Current reach rows: ``url, keyword, app_name, reach`` with reach above 0."""
-        rows = self._rows()
+        rows = self.table.read()
         return rows.filter(F.col("url").isNotNull() & (F.col("reach") > 0)).select(*KEY, "reach")
 
     def apply_day(self, day: int, searches: DataFrame, fetches: DataFrame, work: str) -> None:
@@ -181,7 +141,7 @@ class DailyReachState:
         )
         touched = within.select("url").unionByName(received.select(F.col("r_url").alias("url")))
         touched_buckets = touched.select(url_bucket(F.col("url"), self.buckets).alias("bucket")).distinct()
-        old = self._rows()
+        old = self.table.read()
         done = old.groupBy("bucket").agg(F.max("through").alias("_through")).filter(F.col("_through") >= day)
         targets = touched_buckets.join(done, "bucket", "left_anti")
 
@@ -221,7 +181,7 @@ class DailyReachState:
             F.lit(day).cast("long").alias("through"),
             "bucket",
         )
-        _overwrite_buckets(self.spark, updated.unionByName(markers), self.path)
+        self.table.replace(updated.unionByName(markers))
 
 
 def upsert_daily(
@@ -246,13 +206,9 @@ def upsert_daily(
     # the landing tables to the days it needs.
     searches = _as_seconds(searches_by_day).withColumn("_d", F.unix_date(F.col("day")).cast("long"))
     fetches = _as_seconds(fetches_by_day).withColumn("_d", F.unix_date(F.col("day")).cast("long"))
-    span = searches.select(F.min("_d").alias("lo"), F.max("_d").alias("hi")).unionByName(
-        fetches.select(F.min("_d").alias("lo"), F.max("_d").alias("hi"))
-    ).agg(F.min("lo").alias("lo"), F.max("hi").alias("hi")).first()
-    if span is None or span.lo is None:
-        return state.read()
+    days = searches.select("_d").union(fetches.select("_d")).distinct().collect()
     done = applied_days(spark, ledger)
-    for day in range(span.lo, span.hi + 1):
+    for day in sorted(r["_d"] for r in days if r["_d"] is not None):
         if day in done:
             continue
         start = day * SECONDS_PER_DAY

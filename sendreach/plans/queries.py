@@ -33,7 +33,7 @@ from . import incremental, jobs, stored
 # Layout of resumable state (daily reach state, stream checkpoints).  It is
 # part of the state folder's key, so a run never resumes state written in
 # another layout; change it whenever that layout changes.
-STATE_LAYOUT = "layout-2"
+STATE_LAYOUT = "layout-3"
 
 
 def table_path(folder: str, name: str) -> str:

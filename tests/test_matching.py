@@ -8,12 +8,15 @@ that straddle bucket and day boundaries.
 from __future__ import annotations
 
 import random
+import time
 from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from sendreach.operators import matching, reach as reach_ops
+from sendreach.operators.matching import REPEAT_BLOCK, repeat_rows
+from sendreach.operators.reach import suffix_counts
 
 DAY = 86400
 
@@ -174,3 +177,22 @@ def test_other_windows(spark, case):
         sends, receipts, _ = brute(searches, fetches, lo, hi)
         assert rows(matching.match_sends(frame), ["ip", "sec", "url"]) == Counter(sends), (lo, hi)
         assert rows(matching.find_receipts(frame), ["ip", "sec", "url"]) == Counter(receipts), (lo, hi)
+
+
+def test_later_count_is_linear_in_the_seconds_of_one_image(spark):
+    seconds = 50_000
+    rows = spark.range(2 * seconds).selectExpr(
+        "'u' as url", "id div 2 as sec", "id % 2 = 0 as _q", "cast(id % 2 as long) as _ew"
+    )
+    began = time.monotonic()
+    got = suffix_counts(rows, [["url"]]).selectExpr("sum(later_0)").first()[0]
+    assert got == seconds * (seconds - 1) // 2
+    within = suffix_counts(rows, [["url"]], horizon=3 * DAY).selectExpr("sum(later_0)").first()[0]
+    assert within == got
+    assert time.monotonic() - began < 60
+
+
+def test_repeated_rows_beyond_one_block(spark):
+    rows = spark.createDataFrame([("a", 2 * REPEAT_BLOCK + 3), ("b", 0), ("c", 1)], "k string, n long")
+    got = {r["k"]: r["count"] for r in repeat_rows(rows, rows["n"]).groupBy("k").count().collect()}
+    assert got == {"a": 2 * REPEAT_BLOCK + 3, "c": 1}
