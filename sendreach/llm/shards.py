@@ -20,7 +20,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sendreach.llm.text import mixed, staged, utf8
+from sendreach.llm.text import mixed, portions, staged, utf8
 from sendreach.llm.tokens import WordTokens
 
 ROUNDS = 4
@@ -52,7 +52,7 @@ def _sequences(path: str, length: int) -> Callable[[Iterator[pa.RecordBatch]], I
         tokens, rest, members = WordTokens(path), np.empty(0, np.uint16), []
         names = ["doc_ids", "ids"]
         doc_type = pa.list_(pa.int64())
-        for batch in batches:
+        for batch in portions(batches):
             docs, ids = [], []
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), utf8(batch.column("text")), strict=True):
                 coded = np.append(np.frombuffer(tokens.of(text), np.uint32), END).astype(np.uint16)

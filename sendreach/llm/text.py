@@ -6,6 +6,7 @@ A word is a run of characters other than the six ASCII white-space characters.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -37,6 +38,13 @@ def spread(groups: int, *keys: Column | str, seed: int = 0) -> Column:
     return F.pmod(F.xxhash64(F.lit(seed), *keys), F.lit(groups)).cast("int")
 
 
+def portions(batches: Iterator[pa.RecordBatch], rows: int = 1000) -> Iterator[pa.RecordBatch]:
+    """Arrow batches in portions of at most ``rows``, which bounds what one holds in memory."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, rows):
+            yield batch.slice(start, rows)
+
+
 def utf8(column: pa.Array) -> list[bytes]:
     """An Arrow text column as UTF-8 byte strings, nulls as empty ones."""
     return [x or b"" for x in column.cast(pa.binary()).to_pylist()]

@@ -10,12 +10,10 @@ import re
 
 from tokenizers import Tokenizer
 
-from sendreach.llm.text import CACHED_WORDS
-
 #: A word that ends in one mark after an ASCII letter or digit; the mark is a token of its own.
 MARKED = re.compile(rb"(.*[A-Za-z0-9])([.,;:!?|)])", re.S)
-#: Words tokenized in one call.
-BATCH = 4096
+#: Words kept by one task before it starts anew.
+CACHED_WORDS = 500_000
 
 
 class WordTokens(dict):
@@ -24,22 +22,28 @@ class WordTokens(dict):
     def __init__(self, path: str):
         super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
+        # The steps of the tokenizer, called apart: whole calls cost several times as much for one word.
+        self.model, self.normalizer, self.splitter = (
+            self.tokenizer.model, self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+        )
+
+    def __missing__(self, word: bytes) -> bytes:
+        if b"<|" in word:  # may hold a special token
+            ids = self.tokenizer.encode(word.decode(), add_special_tokens=False).ids
+        elif word.isalpha() and word.islower():  # ASCII letters only, which no step changes
+            ids = [x.id for x in self.model.tokenize(word.decode())]
+        elif marked := MARKED.fullmatch(word):
+            self[word] = found = self[marked[1]] + self[marked[2]]
+            return found
+        else:
+            parts = self.splitter.pre_tokenize_str(self.normalizer.normalize_str(word.decode()))
+            ids = [x.id for part, _ in parts for x in self.model.tokenize(part)]
+        self[word] = found = b"".join([x.to_bytes(4, "little") for x in ids])
+        return found
 
     def of(self, text: bytes) -> bytes:
         """The packed ids of a whole text in UTF-8."""
-        # The tokenizer lower-cases all but its special tokens, which hold these marks.
-        words = (text if b"<|" in text else text.lower()).split()
         if len(self) > CACHED_WORDS:
             self.clear()
-        new = [w for w in set(words) if w not in self]
-        parts = {w: m.groups() if (m := MARKED.fullmatch(w)) and b"<|" not in w else (w,) for w in new}
-        stems = [w for w in {x for pair in parts.values() for x in pair} if w not in self]
-        for i in range(0, len(stems), BATCH):
-            some = stems[i : i + BATCH]
-            coded = self.tokenizer.encode_batch_fast([w.decode() for w in some], add_special_tokens=False)
-            for word, code in zip(some, coded, strict=True):
-                self[word] = b"".join([x.to_bytes(4, "little") for x in code.ids])
-        for word, pair in parts.items():
-            if len(pair) == 2:
-                self[word] = self[pair[0]] + self[pair[1]]
-        return b"".join(map(self.__getitem__, words))
+        # The tokenizer lower-cases all but its special tokens, which hold these marks.
+        return b"".join(map(self.__getitem__, (text if b"<|" in text else text.lower()).split()))
