@@ -62,8 +62,9 @@ def _tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def train(docs: DataFrame) -> Model:
     """A model of the languages of ``docs`` (text, lang), counted over all its rows.
 
-    Rows without a language are left out.  At most ``BINS`` counts for each
-    language reach the driver, however many documents there are.
+    Rows without a language are left out; at least one must have one.  At most
+    ``BINS`` counts for each language reach the driver, however many documents
+    there are.
     """
     tally = docs.where("lang is not null").select("lang", "text").mapInArrow(_tally, "lang string, bin int, count long")
     table = tally.groupBy("lang", "bin").agg(F.sum("count").alias("count")).toArrow().to_pydict()
@@ -102,17 +103,16 @@ def _best(values: Column) -> Column:
 def host_priors(pages: DataFrame, count: int) -> DataFrame:
     """(host, tally, wider, pages): languages among each host's pages, and the prior of what lies above it."""
     tally = F.array(*[F.sum((F.col("guess") == i).cast("double")) for i in range(count)])
-    levels = [["suffix"], ["suffix", "domain"], ["suffix", "domain", "host"]]
-    prior = pages.agg(F.transform(tally, lambda x: (F.coalesce(x, F.lit(0.0)) + 1) / (F.count(F.lit(1)) + count)).alias("wider"))
-    above: list[str] = []
-    for keys in levels:
-        own = pages.groupBy(*keys).agg(tally.alias("tally"), F.count(F.lit(1)).alias("pages"))
-        joined = own.join(prior, above) if above else own.crossJoin(F.broadcast(prior))  # one row
-        if keys is levels[-1]:
-            return joined.select("host", "tally", "wider", "pages")
-        smooth = F.zip_with("tally", "wider", lambda n, p: (n + SMOOTHING * p) / (F.col("pages") + SMOOTHING))
-        prior, above = joined.select(*keys, smooth.alias("wider")), keys
-    raise AssertionError
+    total = pages.agg(tally.alias("tally"), F.count(F.lit(1)).alias("pages")).first()
+    prior = F.array(*[F.lit(((x or 0.0) + 1) / (total["pages"] + count)) for x in total["tally"]])
+
+    def counted(*keys: str) -> DataFrame:
+        return pages.groupBy(*keys).agg(tally.alias("tally"), F.count(F.lit(1)).alias("pages"))
+
+    smooth = F.zip_with("tally", "wider", lambda n, p: (n + SMOOTHING * p) / (F.col("pages") + SMOOTHING)).alias("wider")
+    suffixes = counted("suffix").withColumn("wider", prior).select("suffix", smooth)
+    domains = counted("suffix", "domain").join(suffixes, "suffix").select("domain", smooth)
+    return counted("domain", "host").join(domains, "domain").select("host", "tally", "wider", "pages")
 
 
 def identify_languages(pages: DataFrame, model: Model) -> DataFrame:

@@ -149,9 +149,12 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, most_copies: int
 
 
 def take_copies(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, most_copies: int = MOST_COPIES) -> DataFrame:
-    """The rows of ``docs`` as the mix by their ``source`` takes them, repeats as repeated rows."""
+    """The rows of ``docs`` as the mix by their ``source`` takes them, repeats as repeated rows.
+
+    Rows that repeat a doc_id are taken alike.
+    """
     rows = docs.select("doc_id", "text", F.array("source").alias("sources"))
-    copies = mix(rows, weights, most_copies).where("copies > 0").select("doc_id", "size", "copies").distinct()
+    copies = mix(rows, weights, most_copies).where("copies > 0").select("doc_id", "copies")
     whole = docs.select("doc_id", F.struct(*docs.columns).alias("doc"))
     return (
         whole.join(copies.groupBy("doc_id").agg(F.max("copies").alias("copies")), "doc_id")

@@ -28,7 +28,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sendreach.llm.text import WordHashes, group_count, staged, utf8, window_hashes
+from sendreach.llm.text import WordHashes, group_count, portions, staged, utf8, window_hashes
 
 #: Text whose shingles one task counts at once, in bytes.
 CHUNK_BYTES = 16 << 20
@@ -79,7 +79,7 @@ def _send(size: int, buckets: int) -> Callable[[Iterator[pa.RecordBatch]], Itera
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes, seen = WordHashes(), set()
-        for batch in batches:
+        for batch in portions(batches, 2500):
             found: dict[int, np.ndarray] = {}
             for text in utf8(batch["text"]):
                 values = shingles(text, size, hashes)
@@ -235,7 +235,12 @@ def linked_sets(sets: DataFrame, percent: int) -> DataFrame:
     """(node, component) of the sets that similarities join, from the sets that may have partners."""
 
     def feasible(x: str, y: str, shared: str = "shared") -> Column:
-        """Whether two sizes leave room for enough common shingles."""
+        """Whether two sets can have enough common shingles.
+
+        Shingles have one order everywhere.  So if a shingle is the first that
+        two sets have in common, all others stand after it in both, and
+        ``room``, the number from there on, bounds what they share.
+        """
         least = F.least(f"{x}.{shared}", f"{y}.{shared}")
         return (100 + percent) * least >= percent * (F.col(f"{x}.size") + F.col(f"{y}.size"))
 
@@ -245,12 +250,14 @@ def linked_sets(sets: DataFrame, percent: int) -> DataFrame:
         F.first("prefix").alias("prefix"),
     )
     groups = staged(groups, "groups")
-    tokens = groups.select("group", "size", "shared", "typical", F.explode("prefix").alias("token"))
+    tokens = groups.select("group", "size", "shared", "typical", F.posexplode("prefix").alias("place", "token"))
+    tokens = tokens.withColumn("room", F.col("shared") - F.col("place")).drop("place")
 
     # Each group's members meet the most typical set of each of its shingles, and of the group.
     typical = F.struct((F.col("shared") / F.col("size")).alias("share"), F.col("size"), F.col("shared"), F.col("typical").alias("set_id"))
     hubs = tokens.groupBy("token").agg(F.max(typical).alias("hub"), F.count(F.lit(1)).alias("groups")).where("groups > 1")
-    hubs = tokens.join(hubs, "token").select("group", "hub").union(groups.select("group", typical.alias("hub"))).distinct()
+    enough = (100 + percent) * F.col("room") >= percent * (F.col("size") + F.col("hub.size"))
+    hubs = tokens.join(hubs, "token").where(enough).select("group", "hub").union(groups.select("group", typical.alias("hub"))).distinct()
     stars = members.alias("x").join(hubs.select("group", "hub.*").alias("y"), "group").where(feasible("x", "y") & (F.col("x.set_id") != F.col("y.set_id")))
     stars = stars.select(F.least("x.set_id", "y.set_id").alias("a"), F.greatest("x.set_id", "y.set_id").alias("b")).distinct()
     stars = staged(_similar(stars, sets, percent), "stars")
@@ -267,9 +274,9 @@ def linked_sets(sets: DataFrame, percent: int) -> DataFrame:
         (F.min("first") != F.max("last")).alias("open"),
     )
     odd = tokens.join(usual.where("open"), "token").where("low <> usual or high <> usual")
-    odd = odd.where((100 + percent) * F.col("shared") >= percent * (F.col("size") + F.col("least")))
+    odd = odd.where((100 + percent) * F.col("room") >= percent * (F.col("size") + F.col("least")))
     across = odd.alias("x").join(tokens.alias("y"), "token").where(
-        feasible("x", "y") & ((F.col("x.low") != F.col("y.high")) | (F.col("x.high") != F.col("y.low")))
+        feasible("x", "y", "room") & ((F.col("x.low") != F.col("y.high")) | (F.col("x.high") != F.col("y.low")))
     )
     across = across.select(F.least("x.group", "y.group").alias("g"), F.greatest("x.group", "y.group").alias("h")).distinct()
     open_pairs = (

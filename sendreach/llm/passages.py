@@ -28,7 +28,6 @@ from sendreach.llm.text import WordHashes, group_count, mixed, spread, utf8, win
 MINIMISER = 3
 #: Text dealt to one chunk and to one bucket, in bytes.
 CHUNK_BYTES = 8 << 20
-SEEDS = (0, 1)
 
 
 def super_windows(hashes: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -43,7 +42,7 @@ def _send(size: int, buckets: int) -> Callable[[Iterator[pa.RecordBatch]], Itera
     """For each chunk and bucket: the distinct packed strings, each with its smallest doc_id."""
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes, codec = WordHashes(SEEDS[0]), zstandard.ZstdCompressor()
+        hashes, codec = WordHashes(), zstandard.ZstdCompressor()
         for batch in batches:
             found: dict[tuple[int, int], dict[bytes, tuple[int, bool]]] = {}
             rows = zip(batch["doc_id"].to_pylist(), utf8(batch["text"]), batch["chunk"].to_pylist(), strict=True)
@@ -80,18 +79,19 @@ def _send(size: int, buckets: int) -> Callable[[Iterator[pa.RecordBatch]], Itera
 def _answer(size: int) -> Callable[[pa.Table], pa.Table]:
     """For each chunk that sent a window which several documents hold: the smallest of those."""
 
-    def windows(strings: bytes, hashers: tuple[WordHashes, ...]) -> tuple[np.ndarray, ...]:
-        """The hashes of all windows, and which string each lies in."""
+    def windows(strings: bytes, hasher: WordHashes) -> tuple[np.ndarray, ...]:
+        """Two hashes of each window, and which string it lies in."""
         words = strings.replace(b"\n", b" \xff ").split()  # no word of a text is that byte
-        hashes = hashers[0].of(words)
-        passed = np.append(0, np.cumsum(hashes == np.uint64(hashers[0][b"\xff"])))
+        hashes = hasher.of(words)
+        passed = np.append(0, np.cumsum(hashes == np.uint64(hasher[b"\xff"])))
         inside = passed[size:] == passed[:-size]
-        return window_hashes(hashes, size)[inside], window_hashes(hashers[1].of(words), size)[inside], passed[:-size][inside]
+        check = window_hashes(hashes ^ (hashes >> np.uint64(29)), size)
+        return window_hashes(hashes, size)[inside], check[inside], passed[:-size][inside]
 
     def answer(table: pa.Table) -> pa.Table:
-        hashers, codec, parts = (WordHashes(SEEDS[0]), WordHashes(SEEDS[1])), zstandard.ZstdDecompressor(), []
+        hasher, codec, parts = WordHashes(), zstandard.ZstdDecompressor(), []
         for row in range(table.num_rows):
-            name, check, string = windows(codec.decompress(table["strings"][row].as_py()), hashers)
+            name, check, string = windows(codec.decompress(table["strings"][row].as_py()), hasher)
             parts.append(
                 (
                     name,
@@ -102,7 +102,9 @@ def _answer(size: int) -> Callable[[pa.Table], pa.Table]:
                 )
             )
         name, check, doc_id, common, chunk = map(np.concatenate, zip(*parts, strict=True))
-        order = np.lexsort((check, name))
+        order = np.argsort(name)
+        if ((name[order][1:] == name[order][:-1]) & (check[order][1:] != check[order][:-1])).any():
+            order = np.lexsort((check, name))  # different windows with one hash
         name, check, doc_id, common, chunk = (x[order] for x in (name, check, doc_id, common, chunk))
         starts = np.flatnonzero(np.append(True, (name[1:] != name[:-1]) | (check[1:] != check[:-1])))
         count = np.diff(np.append(starts, len(name)))
@@ -128,7 +130,7 @@ def _cut(size: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
     """The documents of one chunk without the windows that belong to smaller documents."""
 
     def cut(docs: pa.Table, told: pa.Table) -> pa.Table:
-        hashes = WordHashes(SEEDS[0])
+        hashes = WordHashes()
         names = told["names"].combine_chunks().flatten().to_numpy().view(np.uint64)
         owners = told["owners"].combine_chunks().flatten().to_numpy()
         names, at = np.unique(names, return_index=True)
