@@ -24,6 +24,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -34,6 +35,8 @@ from sendreach.llm.text import WordHashes, group_count, portions, staged, utf8,
 CHUNK_BYTES = 16 << 20
 #: Bits of a shingle's hash that travel, besides those that the bucket tells.
 CODE_BITS, CODE_BYTES = 40, 5
+#: Bits of a shared shingle's number in its bucket; enough for buckets of 128 MB of text.
+NUMBER_BITS = 26
 
 
 def shingles(text: bytes, size: int, hashes: WordHashes) -> np.ndarray:
@@ -53,11 +56,14 @@ def set_key(values: np.ndarray) -> int:
 def _sets(size: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
-        for batch in batches:
-            found = [shingles(x, size, hashes) for x in utf8(batch["text"])]
+        for batch in portions(batches, 500):
+            counts, keys = [], []
+            for text in utf8(batch["text"]):
+                values = shingles(text, size, hashes)
+                counts.append(len(values))
+                keys.append(set_key(values))
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], pa.array([len(x) for x in found], pa.int64()), pa.array([set_key(x) for x in found], pa.int64())],
-                ["doc_id", "n_shingles", "set_id"],
+                [batch["doc_id"], pa.array(counts, pa.int64()), pa.array(keys, pa.int64())], ["doc_id", "n_shingles", "set_id"]
             )
 
     return sets
@@ -130,12 +136,13 @@ def _count(chunks: int) -> Callable[[tuple, pa.Table], pa.Table]:
         values, owner = values[np.repeat(once, counts)], np.repeat(np.arange(len(sets)), counts * once)
         order = np.argsort(values)
         _, held = _runs(values[order])
-        holders = np.empty(len(values), np.int64)
-        holders[order] = np.repeat(held, held)
-        shared = holders > 1
-        rarity = np.floor(np.log2(holders[shared])).astype(np.uint64)
-        place = np.uint64((key[0].as_py() & 0x3FFFF) << CODE_BITS)
-        values, owner = values[shared] | place | (rarity << np.uint64(58)), owner[shared]
+        # Shared shingles are numbered within the bucket, which takes half the bytes of their hashes.
+        rarity = np.floor(np.log2(held)).astype(np.uint32) << np.uint32(NUMBER_BITS)
+        numbers = rarity | np.maximum(np.cumsum(held > 1) - 1, 0).astype(np.uint32)
+        shared = np.repeat(held > 1, held)
+        values, owner = np.repeat(numbers, held)[shared], owner[order][shared]
+        order = np.argsort(owner, kind="stable")
+        values, owner = values[order], owner[order]
         order = np.argsort(sets[owner] % chunks, kind="stable")
         values, owner = values[order], owner[order]
         starts, counts = _runs(owner)
@@ -146,10 +153,11 @@ def _count(chunks: int) -> Callable[[tuple, pa.Table], pa.Table]:
         return pa.table(
             {
                 "chunk": pa.array(chunk[to].astype(np.int32)),
+                "bucket": pa.array(np.full(len(to), key[0].as_py(), np.int32)),
                 "sets": lists(sets[owner], sets_to),
                 "sizes": lists(sizes[owner], sets_to),
                 "counts": lists(counts.astype(np.int32), sets_to),
-                "shingles": lists(values.view(np.int64), shingles_to),
+                "shingles": lists(values.view(np.int32), shingles_to),
             }
         )
 
@@ -163,7 +171,11 @@ def _gather(percent: int) -> Callable[[pa.Table], pa.Table]:
         sets, at = np.unique(_flat(table, "sets"), return_index=True)
         sizes = _flat(table, "sizes")[at].astype(np.int64)
         owner = np.repeat(np.searchsorted(sets, _flat(table, "sets")), _flat(table, "counts"))
-        values = _flat(table, "shingles")
+        # Rarity, bucket and number in it name a shingle and give all shingles one order.
+        numbers = _flat(table, "shingles").view(np.uint32).astype(np.uint64)
+        bucket = np.repeat(table["bucket"].to_numpy().astype(np.uint64), pc.list_value_length(table["shingles"]).to_numpy())
+        rarity, number = numbers >> np.uint64(NUMBER_BITS), numbers & np.uint64((1 << NUMBER_BITS) - 1)
+        values = ((rarity << np.uint64(58)) | (bucket << np.uint64(NUMBER_BITS)) | number).view(np.int64)
         needed = -(-sizes * percent // 100)
         shared = np.bincount(owner, minlength=len(sets))
         fit = shared >= needed
@@ -308,7 +320,7 @@ def near_duplicates(docs: DataFrame, size: int = 3, percent: int = 90, chunk_byt
     sets = (
         texts.mapInArrow(_send(size, chunks), f"bucket int, {packed}, shingles binary")
         .groupBy("bucket")
-        .applyInArrow(_count(chunks), f"chunk int, {packed}, shingles array<long>")
+        .applyInArrow(_count(chunks), f"chunk int, bucket int, {packed}, shingles array<int>")
         .groupBy("chunk")
         .applyInArrow(_gather(percent), "set_id long, size long, shared long, group long, prefix array<long>, shingles array<long>")
     )
