@@ -13,7 +13,7 @@ generation and filters reach the Parquet scan.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -78,20 +78,23 @@ def endpoint_family(api: Column) -> Column:
 
 
 def classify_search_requests(
-    requests: DataFrame, apps: DataFrame, keep: Sequence[str] = ()
+    requests: DataFrame,
+    apps: DataFrame,
+    keep: Sequence[str] = (),
+    param: Callable[[Column, str], Column] = substring_param,
 ) -> DataFrame:
     """Every (already filtered) request as a search, with a rejection ``reason``.
 
-    The keyword is the substring-rule value of ``q`` ('' when missing), with a
-    trailing ``%`` repaired, form-decoded.  The app is the decoded value of
+    ``param`` reads a raw parameter, by the legacy substring rule unless told
+    otherwise.  The keyword is the value of ``q`` ('' when missing), with a trailing ``%`` repaired, form-decoded.  The app is the decoded value of
     ``app_id`` named through ``apps``, or ``'None'`` when missing.  Rows with
     null parameters, a null or malformed time, or a bad escape are rejected.
     Columns: ``ip, sec, keyword, app_name, reason`` and then ``keep``.
     """
     params = _pos(requests, "params")
-    q_raw = F.coalesce(substring_param(params, "q"), F.lit(""))
+    q_raw = F.coalesce(param(params, "q"), F.lit(""))
     keyword = form_decode(repair_trailing_percent(q_raw))
-    app_raw = substring_param(params, "app_id")
+    app_raw = param(params, "app_id")
     app_id = form_decode(app_raw)
     sec = log_time_seconds(_pos(requests, "time"))
     reason = (
@@ -125,18 +128,25 @@ def accepted(classified: DataFrame, cols: Sequence[str]) -> DataFrame:
 
 
 def normalize_searches(
-    requests: DataFrame, apps: DataFrame, keep: Sequence[str] = ()
+    requests: DataFrame,
+    apps: DataFrame,
+    keep: Sequence[str] = (),
+    param: Callable[[Column, str], Column] = substring_param,
 ) -> DataFrame:
     """Accepted searches of filtered API requests: ``ip, sec, keyword, app_name``."""
-    rows = classify_search_requests(requests, apps, keep)
+    rows = classify_search_requests(requests, apps, keep, param)
     return accepted(rows, ["ip", "sec", "keyword", "app_name", *keep])
 
 
 def searches_from_requests(
-    raw: DataFrame, apps: DataFrame, strict: bool = False, keep: Sequence[str] = ()
+    raw: DataFrame,
+    apps: DataFrame,
+    strict: bool = False,
+    keep: Sequence[str] = (),
+    param: Callable[[Column, str], Column] = substring_param,
 ) -> DataFrame:
     """Filter the API export and normalize it to searches."""
-    return normalize_searches(filter_search_requests(raw, strict), apps, keep)
+    return normalize_searches(filter_search_requests(raw, strict), apps, keep, param)
 
 
 # --- CDN Parquet export -------------------------------------------------------
@@ -166,6 +176,11 @@ def normalize_fetches(raw: DataFrame) -> DataFrame:
     return accepted(classify_fetches(raw), ["ip", "sec", "url"])
 
 
+def failed_fetches(raw: DataFrame) -> DataFrame:
+    """Accepted fetches that the CDN answered with a status of 400 or more: ``ip, sec, url``."""
+    return normalize_fetches(raw.filter(_pos(raw, "status", CDN_POSITIONS) >= 400))
+
+
 # --- plain-text access logs ---------------------------------------------------
 
 

@@ -204,6 +204,33 @@ def unique_receivers_per_image(frame: DataFrame, approx: bool = False) -> DataFr
     )
 
 
+def failed_deliveries(frame: DataFrame, failures: DataFrame) -> DataFrame:
+    """Sent images that failed to load for some receiver.
+
+    ``failures`` holds the failed fetches (``ip, sec, url``), repeats kept.
+    Per url with a failed linked receipt: linked receipts, how many of them
+    failed, distinct receivers, and the receivers for whom every one failed.
+    """
+    key = ["url", "ip", "sec"]
+    failed = failures.groupBy(*key).agg(_count().alias("n_failed"))
+    per_receiver = (
+        linked_receipts(frame)
+        .join(failed, key, "left")
+        .groupBy("url", "ip")
+        .agg(F.sum("n_f").alias("n"), F.coalesce(F.sum("n_failed"), F.lit(0)).alias("n_failed"))
+    )
+    return (
+        per_receiver.groupBy("url")
+        .agg(
+            F.sum("n").cast("long").alias("linked_receipts"),
+            F.sum("n_failed").cast("long").alias("failed"),
+            _count().alias("receivers"),
+            F.count_if(F.col("n") == F.col("n_failed")).alias("never_received"),
+        )
+        .filter(F.col("failed") > 0)
+    )
+
+
 def approx_distinct_searchers(searches: DataFrame) -> DataFrame:
     """Per keyword: exact searches and an estimate of distinct addresses."""
     return searches.groupBy("keyword").agg(
@@ -527,3 +554,30 @@ def top_keywords_per_app(searches: DataFrame, k: int = 10) -> DataFrame:
     per = searches.groupBy("app_name", "keyword").agg(_count().cast("long").alias("searches"))
     ranked = top_k(per, ["app_name"], [F.col("searches").desc(), F.col("keyword").asc()], k, "keyword")
     return ranked.select("app_name", F.col("rank").cast("int"), "keyword", "searches")
+
+
+def searches_per_day(searches: DataFrame) -> DataFrame:
+    """Searches per UTC day and folded keyword: ``day, keyword, searches``."""
+    spelt = searches.groupBy(seconds_to_day(F.col("sec")).alias("day"), "keyword").agg(_count().alias("n"))
+    folded = spelt.select("day", fold_keyword(F.col("keyword")).alias("keyword"), "n")
+    return folded.groupBy("day", "keyword").agg(F.sum("n").alias("searches"))
+
+
+def trending_keywords(daily: DataFrame, k: int = 20) -> DataFrame:
+    """The ``k`` keywords of each day whose searches rose most against the week before.
+
+    ``daily`` is the result of :func:`searches_per_day`.  The rise is the day's
+    searches over one more than the daily mean of the seven days before.  The
+    first seven days of the log have no full week before them and are left out.
+    """
+    week = Window.partitionBy("keyword").orderBy(F.unix_date("day")).rangeBetween(-7, -1)
+    before = F.coalesce(F.sum("searches").over(week), F.lit(0)).alias("week_before")
+    first = daily.select(F.min("day")).scalar()
+    rises = (
+        daily.filter(F.col("keyword") != "")
+        .select("day", "keyword", "searches", before)
+        .filter(F.col("day") >= F.date_add(first, 7))
+        .withColumn("rise", 7 * F.col("searches") / (F.col("week_before") + 7))
+    )
+    ranked = top_k(rises, ["day"], [F.col("rise").desc(), F.col("searches").desc(), F.col("keyword").asc()], k, "keyword")
+    return ranked.select("day", "rank", "keyword", "searches", "week_before", "rise")

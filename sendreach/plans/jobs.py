@@ -11,7 +11,9 @@ exist yet.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from ..functions.params import anchored_param
 from ..operators import ingest, matching, reach as reach_ops, report
 from ..sources import logs, storage
 
@@ -67,6 +69,35 @@ def reach_from_parquet(
     return stored
 
 
+def reach_by_corrected_rules(
+    spark: SparkSession,
+    api_path: str,
+    cdn_path: str,
+    apps: DataFrame,
+    output_path: str,
+    work_path: str | None = None,
+) -> DataFrame:
+    """Reach by the corrected rules beside the legacy answer, as a stored table.
+
+    Only successful search requests count, parameters are read by their whole
+    names, and each matching search and fetch is credited once.  The report
+    at ``output_path`` has the keys with a positive corrected reach.
+    """
+    _refuse_existing(spark, output_path)
+    raw_api = logs.read_log_table(spark, api_path)
+    work = work_path or storage.fresh_folder(spark, "corrected-job")
+    searches, fetches, legacy = parquet_job_stages(raw_api, logs.read_log_table(spark, cdn_path), apps)
+    searches = ingest.searches_from_requests(raw_api, apps, strict=True, param=anchored_param)
+    corrected = reach_ops.reach(
+        matching.match_frame(searches, fetches), weighting="pair", stage=stored_stage(f"{work}/corrected")
+    )
+    original = reach_ops.reach(legacy, stage=stored_stage(f"{work}/legacy")).withColumnRenamed("reach", "original_reach")
+    both = corrected.join(original, ["url", "keyword", "app_name"], "full").fillna(0, ["reach", "original_reach"])
+    stored = storage.checkpoint_table(both, f"{work}/reach")
+    storage.write_report(report.format_report(stored.filter(F.col("reach") > 0), "markdown"), output_path)
+    return stored
+
+
 def reach_from_text(
     spark: SparkSession,
     api_path: str,

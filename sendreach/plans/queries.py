@@ -349,6 +349,19 @@ def reach_from_text_logs(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def reach_corrected_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Reach by whole-name parameters, successful requests and single credit, beside the legacy reach."""
+    out = storage.fresh_folder(spark, "reach-corrected-rules")
+    return jobs.reach_by_corrected_rules(
+        spark,
+        table_path(folder, "api_requests"),
+        table_path(folder, "cdn_requests"),
+        _apps(spark, folder),
+        f"{out}/report",
+        work_path=out,
+    )
+
+
 def reach_distinct_receipts(spark: SparkSession, folder: str) -> DataFrame:
     """Reach with each distinct receipt row counted once."""
     return _reach(spark, folder, distinct_receipts=True)
@@ -476,6 +489,17 @@ def approx_unique_receivers_per_image(spark: SparkSession, folder: str) -> DataF
     return stats.unique_receivers_per_image(_stored_frame(spark, folder), approx=True)
 
 
+def failed_image_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    """Sent images that fail to load for their receivers, to find broken or expired links."""
+    return stats.failed_deliveries(_stored_frame(spark, folder), ingest.failed_fetches(_cdn(spark, folder)))
+
+
+def trending_keywords(spark: SparkSession, folder: str) -> DataFrame:
+    """Per day, the twenty keywords whose searches rose most against the week before."""
+    daily = stats.searches_per_day(_searches(spark, folder))
+    return stats.trending_keywords(storage.checkpoint_table(daily, storage.fresh_folder(spark, "searches-per-day")))
+
+
 def approx_distinct_searchers_per_keyword(spark: SparkSession, folder: str) -> DataFrame:
     """Per keyword: searches and an estimate of distinct searching addresses."""
     return stats.approx_distinct_searchers(_searches(spark, folder))
