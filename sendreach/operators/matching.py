@@ -91,6 +91,7 @@ def match_frame(
     hi: int = SEND_WINDOW[1],
     by: Sequence[str] = SEARCH_KEY,
     how: str = "left",
+    fetch_by: Sequence[str] = ("url",),
 ) -> DataFrame:
     """The interval join at group level, with each fetch group's match count.
 
@@ -99,8 +100,12 @@ def match_frame(
     search matches.  Columns: ``ip, jb, sec, url, n_f, s_sec, *by, n_s, m``
     where ``m`` is the number of search rows matching the fetch group (0 when
     none) and ``n_s * n_f`` is the number of row pairs the row stands for.
+
+    ``by`` and ``fetch_by`` name the columns that groups of searches and of
+    fetches keep.  A summary that does not read them should pass ``()``: the
+    frame then has at most one row for each pair of seconds of an address.
     """
-    f = fetch_groups(fetches, lo, hi)
+    f = fetch_groups(fetches, lo, hi, fetch_by)
     s = search_groups(searches, lo, hi, by).select(
         F.col("ip").alias("_s_ip"),
         F.col("jb").alias("_s_jb"),
@@ -111,7 +116,7 @@ def match_frame(
     gap = f["sec"] - s["s_sec"]
     cond = (f["ip"] == s["_s_ip"]) & (f["jb"] == s["_s_jb"]) & (gap > lo) & (gap < hi)
     joined = f.join(s, cond, how).drop("_s_ip", "_s_jb")
-    per_fetch = Window.partitionBy("ip", "jb", "sec", "url")
+    per_fetch = Window.partitionBy("ip", "jb", "sec", *fetch_by)
     return joined.withColumn(
         "m", F.coalesce(F.sum("n_s").over(per_fetch), F.lit(0)).cast("long")
     )
@@ -122,6 +127,15 @@ def pairs_of(frame: DataFrame) -> DataFrame:
     return frame.filter(F.col("n_s").isNotNull())
 
 
+def matched_fetches(searches: DataFrame, fetches: DataFrame) -> DataFrame:
+    """One row per fetch group with its match count: ``ip, jb, sec, url, n_f, m``.
+
+    Searches take part by second only, so a fetch meets nine rows at most,
+    however many keywords its address searched for.
+    """
+    return fetch_level(match_frame(searches, fetches, by=()))
+
+
 def fetch_level(frame: DataFrame) -> DataFrame:
     """One row per fetch group of a match frame: ``ip, jb, sec, url, n_f, m``."""
     return frame.groupBy("ip", "jb", "sec", "url").agg(

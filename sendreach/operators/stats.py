@@ -1,7 +1,8 @@
 """Summaries over searches, fetches, sends and reach.
 
 All of these are aggregations over the match frame of
-:mod:`sendreach.operators.matching` or over reach rows.  Hot keys (a gateway
+:mod:`sendreach.operators.matching`, over its fetches with their match counts
+(``matched``, from ``matched_fetches``) or over reach rows.  Hot keys (a gateway
 address, a popular image, a common keyword) are handled by partial
 aggregation before every shuffle, by two-stage top-k, and by sketches where an
 estimate is asked for; no step gathers a whole group into one task.
@@ -67,32 +68,32 @@ def top_k(
 # --- per image, per address, per day ------------------------------------------
 
 
-def first_sends(frame: DataFrame) -> DataFrame:
+def first_sends(matched: DataFrame) -> DataFrame:
     """Earliest send second per non-null url: ``url, first_send``."""
-    sends = fetch_level(frame).filter((F.col("m") > 0) & F.col("url").isNotNull())
+    sends = matched.filter((F.col("m") > 0) & F.col("url").isNotNull())
     return sends.groupBy("url").agg(F.min("sec").alias("first_send"))
 
 
-def linked_receipts(frame: DataFrame) -> DataFrame:
+def linked_receipts(matched: DataFrame) -> DataFrame:
     """Receipt groups after the url's first send: ``url, ip, sec, n_f``."""
-    firsts = first_sends(frame).withColumnRenamed("url", "_fs_url")
-    rec = unmatched_fetches(frame).filter(F.col("url").isNotNull())
+    firsts = first_sends(matched).withColumnRenamed("url", "_fs_url")
+    rec = unmatched_fetches(matched).filter(F.col("url").isNotNull())
     return rec.join(firsts, rec["url"] == firsts["_fs_url"], "inner").filter(
         F.col("sec") > F.col("first_send")
     ).select("url", "ip", "sec", "n_f")
 
 
-def image_fetch_summary(frame: DataFrame) -> DataFrame:
+def image_fetch_summary(matched: DataFrame) -> DataFrame:
     """Per url: fetches, sends, receipts, linked receipts, first and last time."""
-    fl = fetch_level(frame).filter(F.col("url").isNotNull())
-    per_url = fl.groupBy("url").agg(
+    fetched = matched.filter(F.col("url").isNotNull())
+    per_url = fetched.groupBy("url").agg(
         F.sum("n_f").alias("fetches"),
         F.sum(F.when(F.col("m") > 0, F.col("n_f")).otherwise(0)).alias("sends"),
         F.min("sec").alias("_first"),
         F.max("sec").alias("_last"),
     )
     linked = (
-        linked_receipts(frame)
+        linked_receipts(matched)
         .groupBy(F.col("url").alias("_l_url"))
         .agg(F.sum("n_f").alias("linked_receipts"))
     )
@@ -108,15 +109,14 @@ def image_fetch_summary(frame: DataFrame) -> DataFrame:
     )
 
 
-def ip_activity_summary(searches: DataFrame, fetches: DataFrame, frame: DataFrame) -> DataFrame:
+def ip_activity_summary(searches: DataFrame, matched: DataFrame) -> DataFrame:
     """Per address: searches, fetches, sends and its share of all fetches."""
     s = searches.groupBy(F.col("ip").alias("_s_ip")).agg(_count().alias("searches"))
-    fl = fetch_level(frame)
-    f = fl.groupBy("ip").agg(
+    f = matched.groupBy("ip").agg(
         F.sum("n_f").alias("fetches"),
         F.sum(F.when(F.col("m") > 0, F.col("n_f")).otherwise(0)).alias("sends"),
     )
-    total = _total(fetches, F.lit(1))
+    total = _total(matched, F.col("n_f"))
     out = f.join(s, f["ip"] == s["_s_ip"], "full")
     return out.select(
         F.coalesce(F.col("ip"), F.col("_s_ip")).alias("ip"),
@@ -136,7 +136,7 @@ def daily_keyword_searches(searches: DataFrame) -> DataFrame:
     )
 
 
-def daily_app_activity(searches: DataFrame, frame: DataFrame) -> DataFrame:
+def daily_app_activity(searches: DataFrame, fetches: DataFrame) -> DataFrame:
     """Searches, send pairs and distinct addresses per (UTC day, app)."""
     base = (
         searches.withColumn("day", seconds_to_day(F.col("sec")))
@@ -144,7 +144,7 @@ def daily_app_activity(searches: DataFrame, frame: DataFrame) -> DataFrame:
         .agg(_count().alias("searches"), F.countDistinct("ip").alias("ips"))
     )
     pairs = (
-        pairs_of(frame)
+        match_frame(searches, fetches, by=("app_name",), how="inner", fetch_by=())
         .withColumn("_day", seconds_to_day(F.col("s_sec")))
         .groupBy("_day", F.col("app_name").alias("_app"))
         .agg(F.sum(F.col("n_s") * F.col("n_f")).alias("send_pairs"))
@@ -186,13 +186,13 @@ def image_first_sends(frame: DataFrame) -> DataFrame:
     )
 
 
-def unique_receivers_per_image(frame: DataFrame, approx: bool = False) -> DataFrame:
+def unique_receivers_per_image(matched: DataFrame, approx: bool = False) -> DataFrame:
     """Distinct receiving addresses and linked receipt rows per sent url.
 
     With ``approx`` the distinct count is a HyperLogLog estimate, whose
     sketches are small and mergeable across deliveries.
     """
-    linked = linked_receipts(frame)
+    linked = linked_receipts(matched)
     receivers = (
         F.hll_sketch_estimate(F.hll_sketch_agg("ip", HLL_LG_K))
         if approx
@@ -204,7 +204,7 @@ def unique_receivers_per_image(frame: DataFrame, approx: bool = False) -> DataFr
     )
 
 
-def failed_deliveries(frame: DataFrame, failures: DataFrame) -> DataFrame:
+def failed_deliveries(matched: DataFrame, failures: DataFrame) -> DataFrame:
     """Sent images that failed to load for some receiver.
 
     ``failures`` holds the failed fetches (``ip, sec, url``), repeats kept.
@@ -214,7 +214,7 @@ def failed_deliveries(frame: DataFrame, failures: DataFrame) -> DataFrame:
     key = ["url", "ip", "sec"]
     failed = failures.groupBy(*key).agg(_count().alias("n_failed"))
     per_receiver = (
-        linked_receipts(frame)
+        linked_receipts(matched)
         .join(failed, key, "left")
         .groupBy("url", "ip")
         .agg(F.sum("n_f").alias("n"), F.coalesce(F.sum("n_failed"), F.lit(0)).alias("n_failed"))
@@ -259,7 +259,7 @@ def approx_top_keywords(searches: DataFrame, k: int = 20, tracked: int = 10000)
 
 def conversion(searches: DataFrame, fetches: DataFrame, key: str) -> DataFrame:
     """Per ``key`` of the searches: searches, matched searches and send pairs."""
-    frame = match_frame(searches, fetches, by=(key,), how="inner")
+    frame = match_frame(searches, fetches, by=(key,), how="inner", fetch_by=())
     per_search = frame.groupBy("ip", "s_sec", key).agg(
         F.first("n_s").alias("_n_s"), F.sum(F.col("n_s") * F.col("n_f")).alias("_pairs")
     )
@@ -295,9 +295,9 @@ def sends_per_keyword_image(frame: DataFrame) -> DataFrame:
 
 def send_gap_distribution(searches: DataFrame, fetches: DataFrame, max_gap: int = 60) -> DataFrame:
     """Pairs and fetch rows at each whole gap ``0..max_gap`` seconds (zeros included)."""
-    frame = match_frame(searches, fetches, lo=-1, hi=max_gap + 1, by=(), how="inner")
+    frame = match_frame(searches, fetches, lo=-1, hi=max_gap + 1, by=(), how="inner", fetch_by=())
     gaps = frame.withColumn("gap", (F.col("sec") - F.col("s_sec")).cast("int"))
-    per_fetch = gaps.groupBy("ip", "jb", "sec", "url", "gap").agg(
+    per_fetch = gaps.groupBy("ip", "jb", "sec", "gap").agg(
         F.first("n_f").alias("n_f"), F.sum(F.col("n_s") * F.col("n_f")).alias("pairs")
     )
     per_gap = per_fetch.groupBy(F.col("gap").alias("_gap")).agg(
@@ -321,9 +321,9 @@ def send_counts_by_window(
     decides for which ``W`` it is a send.
     """
     widest = max(windows)
-    frame = match_frame(searches, fetches, lo=0, hi=widest, by=(), how="inner")
+    frame = match_frame(searches, fetches, lo=0, hi=widest, by=(), how="inner", fetch_by=())
     gaps = frame.withColumn("gap", F.col("sec") - F.col("s_sec"))
-    per_fetch = gaps.groupBy("ip", "jb", "sec", "url").agg(
+    per_fetch = gaps.groupBy("ip", "jb", "sec").agg(
         F.first("n_f").alias("n_f"),
         F.min("gap").alias("min_gap"),
     )
@@ -434,7 +434,7 @@ def receipt_delay_quantiles(
     most ``t`` is ``links - sum(a_n * later(a.sec + t))`` over its
     attribution groups, where ``later`` is the receipt suffix count of
     :func:`sendreach.operators.reach.suffix_counts`; one pass evaluates that
-    for ``fanout`` thresholds per app and quantile at once.  Each quantile
+    for ``fanout`` thresholds per app and open interval at once.  Each quantile
     is the smallest delay whose count reaches ``q * links``, found by a
     ``fanout``-ary search that narrows its interval ``fanout``-fold per pass,
     so the number of passes grows with the logarithm of the time span only.
@@ -483,21 +483,21 @@ def receipt_delay_quantiles(
         if still_open == 0:
             break
         steps = open_.select(
-            "app_name", "q", "lo", "hi", F.explode(F.sequence(F.lit(1), F.lit(fanout))).alias("_k")
+            "app_name", "lo", "hi", F.explode(F.sequence(F.lit(1), F.lit(fanout))).alias("_k")
         )
+        # Quantiles of one app share its thresholds: a count serves all of them.
         grid = steps.select(
             "app_name",
-            "q",
             (F.col("lo") + F.ceil((F.col("hi") - F.col("lo")) * F.col("_k") / fanout)).cast("long").alias("t"),
         ).distinct()
         # The grid has at most fanout rows per open interval: a proven bound.
         if still_open * fanout <= BROADCAST_MAX_ROWS:
             grid = F.broadcast(grid)
         shifted = sends.join(grid, "app_name").select(
-            "url", (F.col("sec") + F.col("t")).alias("sec"), "app_name", "q", "t", "a_n"
+            "url", (F.col("sec") + F.col("t")).alias("sec"), "app_name", "t", "a_n"
         )
-        counts = above(shifted, ["app_name", "q", "t"]).join(
-            links.select("app_name", "links"), "app_name"
+        counts = above(shifted, ["app_name", "t"]).join(
+            open_.select("app_name", "links", "q"), "app_name"
         ).select("app_name", "q", "t", (F.col("links") - F.col("_above")).alias("_c"), "links")
         reached = F.col("_c") >= F.col("q") * F.col("links")
         bounds = counts.groupBy("app_name", "q").agg(

@@ -125,7 +125,7 @@ class DailyReachState:
         ``fetches`` (``ip, sec, url``) are the day's fetches; ``searches``
         (``ip, sec, keyword, app_name``) must hold every search that can
         match them: the day's and those of the last window before it.
-        ``work`` is a folder for the day's stage table.
+        ``work`` is a new folder for the day's stage table.
         """
         frame = matching.match_frame(searches, fetches)
         tagged = storage.checkpoint_table(reach_ops.tag_sends_and_receipts(frame), work)
@@ -216,8 +216,6 @@ def upsert_daily(
             F.col("_d").between(day - 1, day) & (F.col("sec") > start - window)
         ).select("ip", "sec", "keyword", "app_name")
         day_fetches = fetches.filter(F.col("_d") == day).select("ip", "sec", "url")
-        state.apply_day(day, day_searches, day_fetches, f"{state_path}/work/day={day}")
-        spark.createDataFrame([(day,)], "day long").write.mode("overwrite").parquet(
-            f"{ledger}/entry={day}"
-        )
+        state.apply_day(day, day_searches, day_fetches, storage.fresh_folder(spark, "reach-of-day"))
+        spark.createDataFrame([(day,)], "day long").write.mode("append").parquet(f"{ledger}/entry={day}")
     return state.read()

@@ -117,9 +117,7 @@ def reach_from_text(
     api_lines = logs.read_log_lines(spark, api_path, min_partitions)
     cdn_lines = logs.read_log_lines(spark, cdn_path, min_partitions)
     work = work_path or storage.fresh_folder(spark, "text-job")
-    ingest.quarantine_lines(api_lines, cdn_lines, apps).write.mode("overwrite").parquet(
-        f"{work}/quarantine"
-    )
+    ingest.quarantine_lines(api_lines, cdn_lines, apps).write.parquet(f"{work}/quarantine")
     _, _, frame = text_job_stages(api_lines, cdn_lines, apps)
     stored = storage.checkpoint_table(reach_ops.reach(frame, stage=stored_stage(work), **options), f"{work}/reach")
     storage.write_report(report.format_report(stored, "markdown"), output_path)

@@ -8,8 +8,9 @@ holds the log tables as Parquet (``api_requests``, ``cdn_requests``,
 
 Queries that store tables, write reports or run streams keep their outputs
 under the shared folder named by ``spark.checkpoint.dir`` (see
-:mod:`sendreach.sources.storage`); stored tables and stream checkpoints are
-keyed by the input folder, so a rerun replaces or resumes them.
+:mod:`sendreach.sources.storage`).  Stored tables get a new folder in each run;
+reach state and stream checkpoints are keyed by the input folder, so a rerun
+resumes them.
 """
 
 from __future__ import annotations
@@ -82,6 +83,12 @@ def _frame(spark: SparkSession, folder: str) -> DataFrame:
     return _parquet_stages(spark, folder)[2]
 
 
+def _stored_fetches(spark: SparkSession, folder: str) -> DataFrame:
+    """Each fetch group with its match count, written once for summaries that need no keywords."""
+    fetches = matching.matched_fetches(_searches(spark, folder), _fetches(spark, folder))
+    return storage.checkpoint_table(fetches, storage.fresh_folder(spark, "matched-fetches"))
+
+
 def _stored_frame(spark: SparkSession, folder: str) -> DataFrame:
     """The match frame written once to the shared folder, for queries that read it twice or more."""
     return storage.checkpoint_table(_frame(spark, folder), storage.fresh_folder(spark, "match-frame"))
@@ -237,7 +244,7 @@ def number_log_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def quarantine_malformed_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Write every rejected text-log line to a quarantine table and return it."""
-    path = storage.job_folder(spark, "quarantine-malformed-lines", folder) + "/quarantine"
+    path = storage.fresh_folder(spark, "quarantine-malformed-lines")
     rejected = ingest.quarantine_lines(_api_lines(spark, folder), _cdn_lines(spark, folder), _apps(spark, folder))
     return storage.checkpoint_table(rejected, path)
 
@@ -251,13 +258,13 @@ def ingest_quality_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def store_searches_table(spark: SparkSession, folder: str) -> DataFrame:
     """Write the day-partitioned searches table and its quarantine; return the table."""
-    base = storage.job_folder(spark, "store-searches-table", folder)
+    base = storage.fresh_folder(spark, "store-searches-table")
     return stored.store_searches(spark, _api(spark, folder), _apps(spark, folder), f"{base}/searches", f"{base}/quarantine")
 
 
 def store_fetches_table(spark: SparkSession, folder: str) -> DataFrame:
     """Write the day-partitioned fetches table and its quarantine; return the table."""
-    base = storage.job_folder(spark, "store-fetches-table", folder)
+    base = storage.fresh_folder(spark, "store-fetches-table")
     return stored.store_fetches(spark, _cdn(spark, folder), f"{base}/fetches", f"{base}/quarantine")
 
 
@@ -282,12 +289,12 @@ def match_sends(spark: SparkSession, folder: str) -> DataFrame:
 
 def find_receipts(spark: SparkSession, folder: str) -> DataFrame:
     """Fetch rows no search explains, repeats kept."""
-    return ingest.with_ts(matching.find_receipts(_frame(spark, folder)))
+    return ingest.with_ts(matching.find_receipts(matching.matched_fetches(_searches(spark, folder), _fetches(spark, folder))))
 
 
 def find_receipts_distinct(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct fetch rows no search explains."""
-    return ingest.with_ts(matching.find_receipts(_frame(spark, folder), distinct=True))
+    return ingest.with_ts(matching.find_receipts(matching.matched_fetches(_searches(spark, folder), _fetches(spark, folder)), distinct=True))
 
 
 def attribute_sends(spark: SparkSession, folder: str) -> DataFrame:
@@ -444,8 +451,9 @@ def receipt_delay_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 def reach_upsert_daily(spark: SparkSession, folder: str) -> DataFrame:
     """Land the logs by day, then apply each day to a stored reach table in order."""
     base = storage.job_folder(spark, "reach-upsert-daily", folder, STATE_LAYOUT)
-    searches = stored.store_searches(spark, _api(spark, folder), _apps(spark, folder), f"{base}/landing/searches", f"{base}/landing/searches-quarantine")
-    fetches = stored.store_fetches(spark, _cdn(spark, folder), f"{base}/landing/fetches", f"{base}/landing/fetches-quarantine")
+    landing = storage.fresh_folder(spark, "landing")
+    searches = stored.store_searches(spark, _api(spark, folder), _apps(spark, folder), f"{landing}/searches", f"{landing}/searches-quarantine")
+    fetches = stored.store_fetches(spark, _cdn(spark, folder), f"{landing}/fetches", f"{landing}/fetches-quarantine")
     return incremental.upsert_daily(spark, searches, fetches, f"{base}/state")
 
 
@@ -454,13 +462,12 @@ def reach_upsert_daily(spark: SparkSession, folder: str) -> DataFrame:
 
 def image_fetch_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per url: fetches, sends, receipts, linked receipts, first and last time."""
-    return stats.image_fetch_summary(_stored_frame(spark, folder))
+    return stats.image_fetch_summary(_stored_fetches(spark, folder))
 
 
 def ip_activity_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per address: searches, fetches, sends and share of all fetches."""
-    searches, fetches, _ = _parquet_stages(spark, folder)
-    return stats.ip_activity_summary(searches, fetches, _stored_frame(spark, folder))
+    return stats.ip_activity_summary(_searches(spark, folder), _stored_fetches(spark, folder))
 
 
 def daily_keyword_searches(spark: SparkSession, folder: str) -> DataFrame:
@@ -470,8 +477,7 @@ def daily_keyword_searches(spark: SparkSession, folder: str) -> DataFrame:
 
 def daily_app_activity(spark: SparkSession, folder: str) -> DataFrame:
     """Searches, send pairs and distinct addresses per day and app."""
-    searches, _, frame = _parquet_stages(spark, folder)
-    return stats.daily_app_activity(searches, frame)
+    return stats.daily_app_activity(_searches(spark, folder), _fetches(spark, folder))
 
 
 def image_first_sends(spark: SparkSession, folder: str) -> DataFrame:
@@ -481,17 +487,17 @@ def image_first_sends(spark: SparkSession, folder: str) -> DataFrame:
 
 def unique_receivers_per_image(spark: SparkSession, folder: str) -> DataFrame:
     """Per sent url: distinct receiving addresses and linked receipt rows."""
-    return stats.unique_receivers_per_image(_stored_frame(spark, folder))
+    return stats.unique_receivers_per_image(_stored_fetches(spark, folder))
 
 
 def approx_unique_receivers_per_image(spark: SparkSession, folder: str) -> DataFrame:
     """As unique_receivers_per_image with a HyperLogLog estimate of receivers."""
-    return stats.unique_receivers_per_image(_stored_frame(spark, folder), approx=True)
+    return stats.unique_receivers_per_image(_stored_fetches(spark, folder), approx=True)
 
 
 def failed_image_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     """Sent images that fail to load for their receivers, to find broken or expired links."""
-    return stats.failed_deliveries(_stored_frame(spark, folder), ingest.failed_fetches(_cdn(spark, folder)))
+    return stats.failed_deliveries(_stored_fetches(spark, folder), ingest.failed_fetches(_cdn(spark, folder)))
 
 
 def trending_keywords(spark: SparkSession, folder: str) -> DataFrame:

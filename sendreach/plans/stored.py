@@ -2,37 +2,36 @@
 
 Each writer classifies the raw export once, writes accepted rows partitioned
 by UTC day and rejected rows (with their original columns and a reason) to a
-quarantine.  Both outputs are overwritten as a whole, so rerunning over the
-same input replaces them rather than adding to them.  Every input row lands
-in exactly one of the two outputs.
+quarantine.  Both outputs go to new folders; a path that exists is refused, so
+no delivery is ever replaced or added to by accident.  Every input row lands in
+exactly one of the two outputs.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.times import seconds_to_day, seconds_to_ts
 from ..operators import ingest
+from ..sources.storage import checkpoint_table, fresh_folder
 
 SEARCHES_SCHEMA = "ip string, ts timestamp, keyword string, app_name string, day date"
 FETCHES_SCHEMA = "ip string, ts timestamp, url string, day date"
+#: Most files that one day's rows are written to.
+DAY_FILES = 64
 
 
 def _write_split(classified: DataFrame, accepted_cols, raw_cols, table_path: str, quarantine_path: str) -> None:
-    classified = classified.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        good = classified.filter(F.col("reason").isNull()).select(
-            *accepted_cols,
-            seconds_to_day(F.col("sec")).alias("day"),
-        )
-        good.write.mode("overwrite").partitionBy("day").parquet(table_path)
-        classified.filter(F.col("reason").isNotNull()).select(*raw_cols, "reason").write.mode(
-            "overwrite"
-        ).parquet(quarantine_path)
-    finally:
-        classified.unpersist()
+    classified = checkpoint_table(classified, fresh_folder(classified.sparkSession, "classified"))
+    good = classified.filter(F.col("reason").isNull()).select(
+        *accepted_cols,
+        seconds_to_day(F.col("sec")).alias("day"),
+    )
+    # One day's rows go to few tasks, so that no task writes a file for every day.
+    good = good.repartition("day", F.pmod(F.hash("ip"), F.lit(DAY_FILES)))
+    good.write.partitionBy("day").parquet(table_path)
+    classified.filter(F.col("reason").isNotNull()).select(*raw_cols, "reason").write.parquet(quarantine_path)
 
 
 def store_searches(

@@ -55,12 +55,13 @@ def write_report(report: DataFrame, path: str, column: str = "line") -> None:
 
 
 def checkpoint_table(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` to ``path`` as Parquet and read it back, cutting its lineage.
+    """Write ``df`` to the new folder ``path`` as Parquet and read it back, cutting its lineage.
 
     Used where a later step would otherwise recompute a long plan, and where a
-    lost executor must not force recomputation from the raw logs.
+    lost executor must not force recomputation from the raw logs.  Such tables
+    are written once and read a few times, so they take the smaller codec.
     """
-    df.write.mode("overwrite").parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
