@@ -16,6 +16,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -50,40 +51,53 @@ def _sequences(path: str, length: int) -> Callable[[Iterator[pa.RecordBatch]], I
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens, rest, members = WordTokens(path), np.empty(0, np.uint16), []
-        names = ["doc_ids", "ids"]
-        doc_type = pa.list_(pa.int64())
-        for batch in portions(batches):
-            docs, ids = [], []
-            for doc_id, text in zip(batch.column("doc_id").to_pylist(), utf8(batch.column("text")), strict=True):
-                coded = np.append(np.frombuffer(tokens.of(text), np.uint32), END).astype(np.uint16)
-                rest = np.concatenate([rest, coded])
-                members.append(doc_id)
-                while len(rest) >= length:
-                    docs.append(members)
-                    ids.append(rest[:length].tobytes())
-                    rest = rest[length:]
-                    members = [doc_id] if len(rest) else []
-            yield pa.RecordBatch.from_arrays([pa.array(docs, doc_type), pa.array(ids, pa.binary())], names)
+        end = END.to_bytes(4, "little")
+
+        def table(docs: list[list[int]], ids: np.ndarray) -> pa.RecordBatch:
+            places = pa.py_buffer((np.arange(len(docs) + 1) * 2 * length).astype(np.int32))
+            records = pa.Array.from_buffers(pa.binary(), len(docs), [None, places, pa.py_buffer(ids.tobytes())])
+            return pa.RecordBatch.from_arrays([pa.array(docs, pa.list_(pa.int64())), records], ["doc_ids", "ids"])
+
+        for batch in portions(batches, 250):
+            coded = [tokens.of(text) + end for text in utf8(batch["text"])]
+            doc_ids = batch["doc_id"].to_pylist()
+            stops = len(rest) + np.cumsum([len(x) // 4 for x in coded])
+            starts = np.append(len(rest), stops[:-1])
+            ids = np.concatenate([rest, np.frombuffer(b"".join(coded), np.uint32).astype(np.uint16)])
+            full = len(ids) // length
+            cuts = np.arange(full + 1) * length
+            first, last = np.searchsorted(stops, cuts, "right"), np.searchsorted(starts, cuts, "left")
+            docs = [doc_ids[a:b] for a, b in zip(first[:-1], last[1:], strict=True)]
+            if full:
+                docs[0] = members + docs[0]
+                yield table(docs, ids[: full * length])
+                members = []
+            members = members + doc_ids[first[-1] :]
+            rest = ids[full * length :]
         if len(rest):
-            padded = np.pad(rest, (0, length - len(rest)))
-            yield pa.RecordBatch.from_arrays([pa.array([members], doc_type), pa.array([padded.tobytes()], pa.binary())], names)
+            yield table([members], np.pad(rest, (0, length - len(rest))))
 
     return cut
 
 
 def _slots(count: int, key: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Slots in place of numbers, and records compressed for their way to the shards."""
+
     def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            slots = permuted(batch.column("number").to_numpy(zero_copy_only=False), count, key)
-            at = batch.schema.get_field_index("number")
-            yield batch.set_column(at, "number", pa.array(slots))
+        codec = zstandard.ZstdCompressor(level=1)
+        for batch in portions(batches):
+            slots = permuted(batch["number"].to_numpy(zero_copy_only=False), count, key)
+            ids = [codec.compress(x.as_buffer()) for x in batch["ids"]]
+            yield pa.RecordBatch.from_arrays(
+                [batch["doc_ids"], pa.array(ids, pa.binary()), pa.array(slots)], ["doc_ids", "ids", "slot"]
+            )
 
     return number
 
 
 def _writer(folder: str, shard_records: int) -> Callable[[tuple, pa.Table], pa.Table]:
     def write(key: tuple, table: pa.Table) -> pa.Table:
-        table = table.sort_by("slot")
+        table, codec = table.sort_by("slot"), zstandard.ZstdDecompressor()
         shard = key[0].as_py()
         store, path = fs.FileSystem.from_uri(folder)
         store.create_dir(path, recursive=True)
@@ -91,8 +105,8 @@ def _writer(folder: str, shard_records: int) -> Callable[[tuple, pa.Table], pa.T
         # A task that runs twice writes the same bytes; the last rename is whole either way.
         part = f"{name}.{uuid.uuid4().hex}"
         with store.open_output_stream(part) as out:
-            for record in table["ids"].to_pylist():
-                out.write(record)
+            for record in table["ids"]:
+                out.write(codec.decompress(record.as_buffer()))
         store.move(part, name)
         return pa.table({"slot": table["slot"], "shard": table["shard"], "doc_ids": table["doc_ids"]})
 
@@ -127,7 +141,7 @@ def write_training_order(
     starts = spark.createDataFrame(before, "task long, before long")
     rows = rows.withColumn("task", task).join(starts, "task")
     rows = rows.select("doc_ids", "ids", (F.col("before") + F.col("place").bitwiseAND((1 << 33) - 1)).alias("number"))
-    rows = rows.mapInArrow(_slots(total, key), rows.schema).withColumnRenamed("number", "slot")
+    rows = rows.mapInArrow(_slots(total, key), "doc_ids array<long>, ids binary, slot long")
     rows = rows.withColumn("shard", F.expr(f"slot div {shard_records}"))
     written = rows.groupBy("shard").applyInArrow(_writer(folder, shard_records), "slot long, shard long, doc_ids array<long>")
     written = staged(written, "shards")
