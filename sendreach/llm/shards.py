@@ -139,7 +139,8 @@ def write_training_order(
         before.append((number, total))
         total += count
     starts = spark.createDataFrame(before, "task long, before long")
-    rows = rows.withColumn("task", task).join(starts, "task")
+    # One small row for each task that wrote sequences: safe to broadcast, and no sequence moves for it.
+    rows = rows.withColumn("task", task).join(F.broadcast(starts), "task")
     rows = rows.select("doc_ids", "ids", (F.col("before") + F.col("place").bitwiseAND((1 << 33) - 1)).alias("number"))
     rows = rows.mapInArrow(_slots(total, key), "doc_ids array<long>, ids binary, slot long")
     rows = rows.withColumn("shard", F.expr(f"slot div {shard_records}"))
