@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sendreach.llm.text import group_count, portions, spread, utf8
-from sendreach.llm.tokens import WordTokens
+from sendreach.llm.tokens import word_tokens
 
 #: Ends every document.
 END = (1).to_bytes(4, "little")
@@ -44,7 +44,7 @@ def first_fit_decreasing(lengths: list[int], capacity: int) -> tuple[list[int],
 
 def _pieces(path: str, capacity: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens, step = WordTokens(path), 4 * capacity
+        tokens, step = word_tokens(path), 4 * capacity
         for batch in portions(batches):
             doc_ids, starts, sizes, ids, groups = [], [], [], [], []
             rows = zip(batch.column("doc_id").to_pylist(), utf8(batch.column("text")), batch.column("group").to_pylist(), strict=True)

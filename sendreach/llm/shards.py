@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sendreach.llm.text import mixed, portions, staged, utf8
-from sendreach.llm.tokens import WordTokens
+from sendreach.llm.tokens import word_tokens
 
 ROUNDS = 4
 END = 1
@@ -50,7 +50,7 @@ def _sequences(path: str, length: int) -> Callable[[Iterator[pa.RecordBatch]], I
     """Join the documents of a task end to end and cut the ids into even sequences."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens, rest, members = WordTokens(path), np.empty(0, np.uint16), []
+        tokens, rest, members = word_tokens(path), np.empty(0, np.uint16), []
         end = END.to_bytes(4, "little")
 
         def table(docs: list[list[int]], ids: np.ndarray) -> pa.RecordBatch:

@@ -7,6 +7,7 @@ the ids of a text are the ids of its words in turn.
 from __future__ import annotations
 
 import re
+from functools import lru_cache
 
 from tokenizers import Tokenizer
 
@@ -47,3 +48,9 @@ class WordTokens(dict):
             self.clear()
         # The tokenizer lower-cases all but its special tokens, which hold these marks.
         return b"".join(map(self.__getitem__, (text if b"<|" in text else text.lower()).split()))
+
+
+@lru_cache(maxsize=1)
+def word_tokens(path: str) -> WordTokens:
+    """The tokens of the tokenizer at ``path``, kept for all tasks that one Python worker runs."""
+    return WordTokens(path)
