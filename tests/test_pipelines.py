@@ -138,9 +138,8 @@ def test_reapplying_a_day_changes_nothing(spark, smallest, tmp_path):
 
     before = as_set(q.reach_upsert_daily(spark, smallest), REACH_COLS)
     base = storage.job_folder(spark, "reach-upsert-daily", smallest, q.STATE_LAYOUT)
-    searches = incremental._as_seconds(spark.read.parquet(f"{base}/landing/searches"))
-    fetches = incremental._as_seconds(spark.read.parquet(f"{base}/landing/fetches"))
-    day_of = F.unix_date("day")
+    searches, fetches = q._searches(spark, smallest), q._fetches(spark, smallest)
+    day_of = F.floor(F.col("sec") / 86400)
     some_day = fetches.select(F.max(day_of)).first()[0] - 3
     state = incremental.DailyReachState(spark, f"{base}/state/reach")
     state.apply_day(
