@@ -33,6 +33,8 @@ LINK = r"""(?i)\bhref\s*=\s*["']?(?:https?:)?//([^/?#"'\s>]+)"""
 ROUNDS = 20
 #: Rounds between two written tables, which cut the lineage.
 STAGED_ROUNDS = 5
+#: Shares of distrust closer than this are equal; sums differ by less with their order.
+SAME = 1e-9
 
 
 def lower_ascii(text: Column) -> Column:
@@ -79,13 +81,15 @@ def spread_ranks(edges: DataFrame, seeds: DataFrame, damping: float, rounds: int
     """Personalised PageRank: (kind, host, rank), apart for each kind of ``edges`` and ``seeds``.
 
     ``edges`` has kind, source, target and weight; ``seeds`` has kind, host and
-    weight.  The sums of seeds and ranks are 1 for each kind, less what reaches
-    hosts without edges.
+    weight.  All seeds together sum to 1, so that ranks of different kinds
+    compare: a seed weighs the same whatever its kind, and seeds elsewhere do
+    not change how the kinds stand to each other at a host.  Ranks sum to the
+    same, less what reaches hosts without edges.
     """
     out = edges.groupBy("kind", "source").agg(F.sum("weight").alias("all"))
     steps = staged(edges.join(out, ["kind", "source"]).select("kind", "source", "target", (F.col("weight") / F.col("all")).alias("share")), "steps")
-    total = seeds.groupBy("kind").agg(F.sum("weight").alias("all"))
-    start = staged(seeds.join(total, "kind").select("kind", "host", (F.col("weight") / F.col("all")).alias("rank")), "seeds")
+    total = seeds.agg(F.sum("weight").alias("all"))
+    start = staged(seeds.crossJoin(F.broadcast(total)).select("kind", "host", (F.col("weight") / F.col("all")).alias("rank")), "seeds")
     ranks = start
     for i in range(1, rounds + 1):
         moved = ranks.withColumnRenamed("host", "source").join(steps, ["kind", "source"])
@@ -122,7 +126,7 @@ def judge_pages(
     ranks = spread_ranks(both, seeds, damping, rounds)
     gained = lambda kind: F.sum(F.when(F.col("kind") == kind, F.col("rank")).otherwise(0.0))
     hosts = ranks.groupBy("host").agg(gained("allow").alias("trust"), gained("block").alias("distrust"))
-    suspect = F.col("distrust") > most_distrust * (F.col("trust") + F.col("distrust"))
+    suspect = F.col("distrust") > (most_distrust + SAME) * (F.col("trust") + F.col("distrust"))
     return rows.drop("html").join(hosts, "host", "left").select(
         "page_id",
         "host",

@@ -158,6 +158,23 @@ def test_longest_rule_wins_and_distrust_spreads(spark):
     assert (got[5]["host"], got[5]["path"], got[5]["rule"]) == ("", "", None)
 
 
+def test_verdicts_do_not_depend_on_unlinked_hosts(spark):
+    """Two blocked and three allowed pages stand behind one host, two of each behind another."""
+    link = '<a href="https://{}/x">'
+    addresses = [("mixed.test/de/", 2, ""), ("mixed.test/ok/", 3, ""), ("even.test/de/", 2, ""), ("even.test/ok/", 2, "")]
+    addresses += [("mixed.test/", 1, ""), ("even.test/", 1, ""), ("fan.test/", 1, link.format("bad.test")), ("bad.test/de/", 1, "")]
+    rules = [("block", "test/de/"), ("allow", "test/ok/")]
+
+    def verdicts(more):
+        pages = [(f"http://{a}{i}", html) for a, n, html in addresses + more for i in range(n)]
+        got = link_graph.judge_pages(spark.createDataFrame([(i, *x) for i, x in enumerate(pages)], "page_id long, url string, html string"), rules)
+        return {r["host"]: r["verdict"] for r in got.where("rule is null").collect()}
+
+    want = {"mixed.test": "allow", "even.test": "allow", "fan.test": "block"}
+    assert verdicts([]) == want
+    assert verdicts([("alone.test/ok/", 500, "")]) == want
+
+
 def test_mix_meets_quotas_and_routes_overlaps():
     quota = mixing.quotas({"a": 100, "b": 100, None: 1000}, (5.0, 2.0, 1.0), 3)
     assert quota["a"] == 300 and quota["b"] == 300 and quota[None] == 600
