@@ -80,15 +80,17 @@ def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def linked_parts(rows: DataFrame, scope: int) -> DataFrame:
     """The weak spans with complementary parts in reach, gathered by ``row``.
 
-    Every part is filed under the blocks of ``scope`` characters that its reach
-    touches, so that parts within ``scope`` of each other meet in the block
-    where the weak one starts.  Parts of one kind do not overlap, so a block
-    holds a bounded number of them and the join grows with the spans alone.
+    A weak part is filed under all blocks of ``scope`` characters that it
+    touches, and every part under those that its reach touches, so that parts
+    within ``scope`` of each other meet in some block however long they are.
+    Parts of one kind do not overlap, so a block holds a bounded number of them
+    and the join grows with the length of the spans alone.
     """
     role = F.create_map(*[F.lit(x) for pair in ROLES.items() for x in pair])
     parts = rows.where(F.size("weak") > 0).select("row", F.explode(F.concat("strong", "weak")).alias("part"))
     parts = parts.select("row", "part", role[F.col("part.kind")].alias("role"))
-    weak = parts.where(F.col("part.kind").isin(*WEAK)).withColumn("block", F.floor(F.col("part.start") / scope))
+    touched = F.sequence(F.floor(F.col("part.start") / scope), F.floor(F.col("part.stop") / scope))
+    weak = parts.where(F.col("part.kind").isin(*WEAK)).withColumn("block", F.explode(touched))
     reach = F.sequence(
         F.floor((F.col("part.start") - scope) / scope), F.floor((F.col("part.stop") + scope) / scope)
     )

@@ -119,6 +119,19 @@ def test_weak_credentials_need_a_complement(spark):
     assert [got[i]["spans"] for i in (2, 3, 4)] == ["", "", ""]
 
 
+def test_long_weak_parts_meet_their_complements(spark):
+    """Made-up keys and addresses: a complement after a long part, and one far inside it."""
+    key = "Zx9" + "aB3" * 11
+    long_key = "Zx9b" * 400
+    address = f"https://files.example/{'a-' * 300}?{key}&{'b-' * 300}"
+    texts = [f"{long_key} then ann@mail.example", f"{address} then", f"https://files.example/{'a-' * 300} {key}"]
+    found = credentials.find_credentials(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    got = {r["doc_id"]: r["spans"] for r in credentials.credential_digest(found).collect()}
+    assert got[0] == "key:0:1600,account:1606:1622"
+    assert got[1] == f"endpoint:0:{len(address)},key:{address.index(key)}:{address.index(key) + len(key)}"
+    assert got[2] == f"endpoint:0:622,key:623:{623 + len(key)}"
+
+
 def test_line_rules_measure_and_clean(spark, docs, rows):
     prose = (
         "The sun was calm on the first day, and all went home by the old road.\n"
