@@ -4,7 +4,9 @@ Some strings are secrets on their own: assignments such as ``token = "..."``,
 cloud access ids and long hexadecimal runs.  Others (an account name, a server
 address, a bare random key) are harmless alone and give access together.  These
 weak parts are reported only where complementary parts stand within one scope,
-a stretch of characters of one document.
+a stretch of characters of one document.  A weak part that overlaps a secret,
+such as an address with a token in it, still completes others, but is not
+reported itself: its secret is.
 """
 
 from __future__ import annotations
@@ -52,8 +54,8 @@ def strong_spans(text: str) -> list[tuple[str, int, int]]:
     return sorted(found, key=lambda x: (x[1], STRONG.index(x[0])))
 
 
-def weak_spans(text: str, strong: list[tuple[str, int, int]]) -> list[tuple[str, int, int]]:
-    """(kind, start, end) of parts that count only together, outside the ``strong`` spans."""
+def weak_spans(text: str) -> list[tuple[str, int, int]]:
+    """(kind, start, end) of parts that count only together."""
     found = [("key", *m.span()) for m in KEY.finditer(text)]
     if ":" in text or "=" in text:
         found += [("account", *m.span()) for m in LOGIN.finditer(text)]
@@ -61,7 +63,12 @@ def weak_spans(text: str, strong: list[tuple[str, int, int]]) -> list[tuple[str,
         found += [("account", *m.span()) for m in EMAIL.finditer(text)]
     if "://" in text:
         found += [("endpoint", *m.span()) for m in ENDPOINT.finditer(text)]
-    return [x for x in found if all(x[2] <= a or x[1] >= b for _, a, b in strong)]
+    return found
+
+
+def overlaps(span: tuple[str, int, int], others: list[tuple[str, int, int]]) -> bool:
+    """Whether ``span`` has characters in common with any of the ``others``."""
+    return any(span[1] < stop and start < span[2] for _, start, stop in others)
 
 
 def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -73,13 +80,22 @@ def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         texts = [x or "" for x in batch.column("text").to_pylist()]
         strong = [strong_spans(x) for x in texts]
-        weak = [weak_spans(x, spans) for x, spans in zip(texts, strong, strict=True)]
-        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), listed(strong), listed(weak)], ["doc_id", "strong", "weak"])
+        weak, covered = [], []
+        for text, secrets in zip(texts, strong, strict=True):
+            found = weak_spans(text)
+            covered.append([x for x in found if overlaps(x, secrets)])
+            weak.append([x for x in found if not overlaps(x, secrets)] if covered[-1] else found)
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("doc_id"), listed(strong), listed(weak), listed(covered)], ["doc_id", "strong", "weak", "covered"]
+        )
 
 
 def linked_parts(rows: DataFrame, scope: int) -> DataFrame:
     """The weak spans with complementary parts in reach, gathered by ``row``.
 
+    Complements may be strong, weak or covered: weak parts that overlap a
+    strong one, which are not gathered themselves.
+
     A weak part is filed under all blocks of ``scope`` characters that it
     touches, and every part under those that its reach touches, so that parts
     within ``scope`` of each other meet in some block however long they are.
@@ -87,14 +103,17 @@ def linked_parts(rows: DataFrame, scope: int) -> DataFrame:
     and the join grows with the length of the spans alone.
     """
     role = F.create_map(*[F.lit(x) for pair in ROLES.items() for x in pair])
-    parts = rows.where(F.size("weak") > 0).select("row", F.explode(F.concat("strong", "weak")).alias("part"))
-    parts = parts.select("row", "part", role[F.col("part.kind")].alias("role"))
+    rows = rows.where(F.size("weak") > 0)
+
+    def parts(spans: Column) -> DataFrame:
+        return rows.select("row", F.explode(spans).alias("part")).withColumn("role", role[F.col("part.kind")])
+
     touched = F.sequence(F.floor(F.col("part.start") / scope), F.floor(F.col("part.stop") / scope))
-    weak = parts.where(F.col("part.kind").isin(*WEAK)).withColumn("block", F.explode(touched))
+    weak = parts(F.col("weak")).withColumn("block", F.explode(touched))
     reach = F.sequence(
         F.floor((F.col("part.start") - scope) / scope), F.floor((F.col("part.stop") + scope) / scope)
     )
-    near = parts.select(
+    near = parts(F.concat("strong", "weak", "covered")).select(
         "row", F.explode(reach).alias("block"), F.col("part.start").alias("near_start"),
         F.col("part.stop").alias("near_stop"), F.col("role").alias("near_role"),
     )
@@ -112,12 +131,12 @@ def find_credentials(docs: DataFrame, scope: int = 200) -> DataFrame:
     """All credentials in every text of ``docs``.
 
     Returns a row for each input row: doc_id, ``strong`` (spans that count
-    alone) and ``linked`` (weak parts within ``scope`` characters of their
-    complement), both arrays of (kind, start, stop) in code points, stop
-    exclusive.  Null and empty texts have no spans.  Repeated rows are judged
+    alone) and ``linked`` (weak parts outside these, within ``scope`` characters
+    of their complement), both arrays of (kind, start, stop) in code points,
+    stop exclusive.  Null and empty texts have no spans.  Repeated rows are judged
     each on its own.  Other columns are ignored.
     """
-    schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, strong {SPANS}, weak {SPANS}"
+    schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, strong {SPANS}, weak {SPANS}, covered {SPANS}"
     found = docs.select("doc_id", "text").mapInArrow(_scan, schema)
     found = staged(found.withColumn("row", F.monotonically_increasing_id()), "credentials")
     return found.join(linked_parts(found, scope), "row", "left").select(

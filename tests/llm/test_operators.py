@@ -132,6 +132,15 @@ def test_long_weak_parts_meet_their_complements(spark):
     assert got[2] == f"endpoint:0:622,key:623:{623 + len(key)}"
 
 
+def test_addresses_with_secrets_complete_bare_keys(spark):
+    """Made-up keys and addresses: a digest or a token in the address, and a digest without one."""
+    key, digest = "Zx9" + "aB3" * 11, "0af3" * 10
+    texts = [f"https://git.example/tree/{digest} {key}", f"{key} https://api.example/v1?token=abc12345", f"{digest} {key}"]
+    found = credentials.find_credentials(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    got = {r["doc_id"]: r["spans"] for r in credentials.credential_digest(found).collect()}
+    assert got == {0: "hex:25:65,key:66:102", 1: "key:0:36,assign:60:74", 2: "hex:0:40"}
+
+
 def test_line_rules_measure_and_clean(spark, docs, rows):
     prose = (
         "The sun was calm on the first day, and all went home by the old road.\n"
