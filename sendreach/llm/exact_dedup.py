@@ -43,7 +43,7 @@ def deduplicate(docs: DataFrame, index: str) -> DataFrame:
     Returns a row for each input row: doc_id, keep_id (the document that
     stands for this text), group_size (rows of this delivery with this text),
     kept and text_sha256.  Of equal texts in one delivery the smallest doc_id
-    stays; a text that an earlier delivery brought is dropped.  Null and empty
+    stays, and a row without one only if no other has one; a text that an earlier delivery brought is dropped.  Null and empty
     texts are equal.  Of rows that repeat a doc_id with the same text, one
     stays.  An empty table gives an empty result.  Other columns are ignored.
     """
@@ -51,7 +51,7 @@ def deduplicate(docs: DataFrame, index: str) -> DataFrame:
     rows = docs.select("doc_id", text_digest(F.col("text")).alias("digest"))
     rows = staged(rows.withColumn("row", F.monotonically_increasing_id()), "digests")
     texts = rows.groupBy("digest").agg(
-        F.min(F.struct("doc_id", "row")).alias("first"), F.count(F.lit(1)).alias("group_size")
+        F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row")).alias("first"), F.count(F.lit(1)).alias("group_size")
     )
     fresh = texts.hint("merge").join(spark.table(index), "digest", "left_anti")
     fresh = fresh.select(
@@ -75,9 +75,11 @@ def drop_copies(docs: DataFrame, index: str) -> DataFrame:
 
     Rows that repeat a doc_id with the same text count as one document.
     """
-    kept = deduplicate(docs, index).where("kept").select("doc_id", F.col("text_sha256").alias("digest"))
+    # Inside a struct, null equals null.
+    key = F.struct("doc_id").alias("key")
+    kept = deduplicate(docs, index).where("kept").select(key, F.col("text_sha256").alias("digest"))
     rows = docs.select(
-        F.col("doc_id"), text_digest(F.col("text")).alias("digest"), F.struct(*docs.columns).alias("doc")
+        key, text_digest(F.col("text")).alias("digest"), F.struct(*docs.columns).alias("doc")
     )
-    rows = rows.join(kept, ["doc_id", "digest"], "left_semi")
-    return rows.groupBy("doc_id", "digest").agg(F.first("doc").alias("doc")).select("doc.*")
+    rows = rows.join(kept, ["key", "digest"], "left_semi")
+    return rows.groupBy("key", "digest").agg(F.first("doc").alias("doc")).select("doc.*")

@@ -15,7 +15,7 @@ from collections import deque
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sendreach.llm.text import WORD, staged
+from sendreach.llm.text import WORD, document_key, staged
 
 #: Sources are weighed by these in turn, in the order of their names, null last.
 WEIGHTS = (5.0, 2.0, 1.0)
@@ -151,11 +151,11 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, most_copies: int
 def take_copies(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, most_copies: int = MOST_COPIES) -> DataFrame:
     """The rows of ``docs`` as the mix by their ``source`` takes them, repeats as repeated rows.
 
-    Rows that repeat a doc_id are taken alike.
+    Rows that repeat a doc_id are taken alike, as are equal texts without one.
     """
-    rows = docs.select("doc_id", "text", F.array("source").alias("sources"))
+    rows = docs.select(document_key().alias("doc_id"), "text", F.array("source").alias("sources"))
     copies = mix(rows, weights, most_copies).where("copies > 0").select("doc_id", "copies")
-    whole = docs.select("doc_id", F.struct(*docs.columns).alias("doc"))
+    whole = docs.select(document_key().alias("doc_id"), F.struct(*docs.columns).alias("doc"))
     return (
         whole.join(copies.groupBy("doc_id").agg(F.max("copies").alias("copies")), "doc_id")
         .select("doc", F.explode(F.sequence(F.lit(1), F.col("copies"))))

@@ -29,7 +29,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sendreach.llm.text import WordHashes, group_count, portions, staged, utf8, window_hashes
+from sendreach.llm.text import WordHashes, document_key, group_count, portions, staged, utf8, window_hashes
 
 #: Text whose shingles one task counts at once, in bytes.
 CHUNK_BYTES = 16 << 20
@@ -337,6 +337,11 @@ def near_duplicates(docs: DataFrame, size: int = 3, percent: int = 90, chunk_byt
 
 
 def drop_near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
-    """The rows of ``docs`` with one document left of each component, that of the smallest doc_id."""
-    found = near_duplicates(docs, size, percent)
-    return docs.join(found.where("doc_id = component_id").select("doc_id").distinct(), "doc_id", "left_semi").select(docs.columns)
+    """The rows of ``docs`` with one document left of each component, that of the smallest doc_id.
+
+    Rows without a doc_id stay only where no similar document has one; equal
+    texts among them count as one document.
+    """
+    found = near_duplicates(docs.select(document_key().alias("doc_id"), "text"), size, percent)
+    kept = found.where("doc_id = component_id").select(F.col("doc_id").alias("key")).distinct()
+    return docs.join(kept, document_key() == F.col("key"), "left_semi").select(docs.columns)

@@ -27,6 +27,14 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     return checkpoint_table(df, fresh_folder(df.sparkSession, f"corpus/{name}"))
 
 
+def document_key() -> Column:
+    """What names the document of a row: its doc_id or, where that is null, its text.
+
+    Keys with a doc_id come first in order, and hash as the doc_id alone does.
+    """
+    return F.struct(F.when(F.col("doc_id").isNull(), F.xxhash64("text")).alias("text_hash"), "doc_id")
+
+
 def group_count(docs: DataFrame, group_bytes: int) -> int:
     """How many even groups hold at most about ``group_bytes`` of text each."""
     total = docs.agg(F.sum(F.octet_length("text") + 64)).first()[0] or 0

@@ -102,6 +102,18 @@ def test_exact_copies_within_and_between_deliveries(spark, docs, rows):
     assert {r["doc_id"]: (r["kept"], r["keep_id"]) for r in exact_dedup.deduplicate(later, index).collect()} == {900: (False, 3), 901: (True, 901)}
 
 
+def test_documents_without_id_are_kept(spark):
+    rnd = random.Random(3)
+    a, b, c, d = (" ".join(rnd.choice(WORDS) + str(rnd.randrange(40)) for _ in range(60)) for _ in range(4))
+    make = lambda rows: spark.createDataFrame([(*x, "s") for x in rows], "doc_id long, text string, source string")
+    texts = lambda df: sorted(((r["doc_id"], r["text"]) for r in df.collect()), key=str)
+    index = exact_dedup.open_index(spark, fresh_folder(spark, "index"), buckets=4)
+    want = sorted([(1, a), (None, b), (None, c), (2, d)], key=str)
+    assert texts(exact_dedup.drop_copies(make([(None, a), (1, a), (None, b), (None, b), (None, c), (2, d)]), index)) == want
+    assert texts(near_dups.drop_near_duplicates(make([*want, (None, a + " end"), (None, "end")]))) == sorted([*want, (None, "end")], key=str)
+    assert texts(mixing.take_copies(make(want))) == want
+
+
 def test_weak_credentials_need_a_complement(spark):
     key = "Zx9" + "aB3" * 11
     texts = [
