@@ -16,12 +16,21 @@ from pyspark.sql import functions as F
 
 from sendreach.llm.text import SPACE, WORD
 
-#: Marks of which one ends nearly every sentence of running text.
-SENTENCE_MARKS = r"[.!?:;\x{2026}\x{3002}\x{FF01}\x{FF1F}]"
+#: Marks of which one ends nearly every sentence of running text: Latin, Greek and Cyrillic, East Asian,
+#: Armenian, Arabic and Urdu, Syriac, Indic, Tibetan, Burmese, Ethiopic and Khmer.  Thai and Lao have none, so their letters count.
+SENTENCE_MARKS = (
+    r"[.!?:;\x{2026}\x{037E}\x{3002}\x{FF01}\x{FF0E}\x{FF1A}\x{FF1B}\x{FF1F}\x{FF61}"
+    r"\x{0589}\x{055C}\x{055E}\x{061B}\x{061F}\x{06D4}\x{0700}-\x{0702}\x{0964}\x{0965}\x{0F0D}\x{0F0E}"
+    r"\x{104A}\x{104B}\x{1362}\x{1367}\x{1368}\x{17D4}\x{17D5}\p{IsThai}\p{IsLao}]"
+)
 #: A word that only separates menu entries.
 SEPARATOR = r"^[|\x{00BB}\x{203A}>\x{2022}\x{00B7}/]+$"
 #: A word with symbols hung onto it, or with several exclamation or question marks.
 CLUTTERED = r"[#*$%&~^=]{2}|[!?]{2}"
+#: A word whose symbols only mark a heading or bold text in Markdown.
+MARKUP = r"^(?!.*[!?]{2})(?:#{1,6}|(?:\*{2,3})?[^#*$%&~^=!?]+[!?]?(?:\*{2,3})?[.,:;!?]?)$"
+#: So many words must be cluttered before a line with letters or digits fails for it.
+LEAST_CLUTTERED = 2
 #: Symbols that running text seldom holds.
 SYMBOLS = r"[#*$%&|<>]"
 #: Phrases of page furniture, in lower case.
@@ -64,10 +73,12 @@ def line_fails(line: Column) -> Column:
 
     def judged(words: Column) -> Column:
         count = F.size(words)
-        cluttered = F.size(F.filter(words, lambda w: w.rlike(CLUTTERED)))
+        cluttered = F.size(F.filter(words, lambda w: w.rlike(CLUTTERED) & ~w.rlike(MARKUP)))
+        only_symbols = line.rlike(CLUTTERED) & ~line.rlike(r"[\p{L}\p{N}]")
         separators = F.size(F.filter(words, lambda w: w.rlike(SEPARATOR)))
         return (
-            (cluttered * 10 >= count * 3)
+            only_symbols
+            | ((cluttered >= LEAST_CLUTTERED) & (cluttered * 10 >= count * 3))
             | ((count > UNMARKED_WORDS) & ~line.rlike(SENTENCE_MARKS))
             | ((separators >= 3) & (separators * 5 >= count))
             | ((count <= BOILERPLATE_WORDS) & boilerplate)

@@ -174,6 +174,25 @@ def test_line_rules_measure_and_clean(spark, docs, rows):
         assert (got[i]["word_chars"], got[i]["n_dup_lines"]) == (sum(len(x.decode()) for x in w), len(lines) - len(set(lines)))
 
 
+def test_line_rules_keep_other_scripts_and_markdown(spark):
+    """Made-up lines of over 30 words in Hindi, Urdu and Thai, and headings and bold lines among prose."""
+    long = lambda words, mark: " ".join(f"{w}{v}" for w in words.split() for v in words.split()) + mark
+    kept = [
+        long("सूरज नदी पहाड़ हवा बादल रास्ता", "।"),
+        long("سورج دریا پہاڑ ہوا بادل راستہ", "۔"),
+        long("ดวงจันทร์ แม่น้ำ ภูเขา ลม เมฆ ถนน", ""),
+        "## Getting started",
+        "### **Getting started**",
+        "**Note**",
+        "Really??",
+    ]
+    lost = ["==========", "$$$ WIN NOW!!!", long("sun river hill wind cloud road", "")]
+    lines = spark.createDataFrame([(x,) for x in kept + lost], "line string")
+    got = {r["line"]: r["fails"] for r in lines.select("line", line_rules.line_fails(F.col("line")).alias("fails")).collect()}
+    assert [got[x] for x in kept] == [False] * len(kept)
+    assert [got[x] for x in lost] == [True] * len(lost)
+
+
 def test_longest_rule_wins_and_distrust_spreads(spark):
     link = '<a href="https://{}/x">'
     pages = [
