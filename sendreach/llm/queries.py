@@ -7,7 +7,22 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sendreach.llm import credentials, exact_dedup, language, line_rules, link_graph, mixing, near_dups, packing, passages, shards
+from sendreach.llm import (
+    credentials,
+    exact_dedup,
+    language,
+    lexical,
+    line_rules,
+    link_graph,
+    merkle,
+    mixing,
+    near_dups,
+    packing,
+    passages,
+    quality_model,
+    shards,
+)
+from sendreach.llm.text import staged
 from sendreach.sources.storage import fresh_folder
 
 
@@ -81,3 +96,19 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each document lies in the packed training sequences."""
     return packing.piece_digests(packing.pack_documents(read_documents(spark, folder), word_tokenizer()))
+
+
+def best_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents closest to each benchmark item, to find text that gives its answers away."""
+    index = staged(lexical.index_documents(read_documents(spark, folder)), "lexical-index")
+    return lexical.search(spark.read.parquet(f"{folder}/benchmark.parquet"), index)
+
+
+def document_proofs(spark: SparkSession, folder: str) -> DataFrame:
+    """A proof for each document that it is part of this data set, and which rows of an altered copy fail theirs."""
+    return merkle.check_altered(read_documents(spark, folder))
+
+
+def text_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is to be good text, learnt from the labelled ones."""
+    return quality_model.judge_documents(read_documents(spark, folder), spark.read.parquet(f"{folder}/labels.parquet"))
