@@ -39,12 +39,13 @@ EPOCHS = 60
 THRESHOLD = 0.3
 
 
-def patterns(seed: int = 1) -> tuple[np.ndarray, np.ndarray]:
-    """For each bucket, and for none, the places and signs of its pattern's entries."""
-    drawn = mixed(np.arange(BUCKETS * ENTRIES, dtype=np.uint64) + np.uint64(seed << 32)).reshape(-1, ENTRIES)
-    places = np.vstack([drawn % np.uint64(DIMENSIONS), np.zeros(ENTRIES, np.uint64)]).astype(np.int64)
-    signs = np.vstack([(drawn >> np.uint64(40) & np.uint64(1)).astype(np.int8) * 2 - 1, np.zeros(ENTRIES, np.int8)])
-    return places, signs.astype(np.int32)
+def patterns(seed: int = 1) -> np.ndarray:
+    """The pattern of each bucket, and an empty one for no word."""
+    drawn = mixed(np.arange(BUCKETS * ENTRIES, dtype=np.uint64) + np.uint64(seed << 32))
+    rows, places = np.repeat(np.arange(BUCKETS), ENTRIES), (drawn % np.uint64(DIMENSIONS)).astype(np.int64)
+    found = np.zeros((BUCKETS + 1, DIMENSIONS), np.int8)
+    np.add.at(found, (rows, places), (drawn >> np.uint64(40) & np.uint64(1)).astype(np.int8) * 2 - 1)
+    return found
 
 
 def word_buckets(text: bytes, hashes: WordHashes) -> np.ndarray:
@@ -59,19 +60,23 @@ def context_sums(docs: DataFrame) -> DataFrame:
     names = [f"d{i}" for i in range(DIMENSIONS)]
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        places, signs = patterns()
-        hashes, gap = WordHashes(), np.full(REACH, BUCKETS)
-        sums, seen = np.zeros((BUCKETS + 1) * DIMENSIONS, np.int64), np.zeros(BUCKETS + 1, np.int64)
+        own, hashes, gap = patterns(), WordHashes(), np.full(REACH, BUCKETS)
+        sums, seen = np.zeros((BUCKETS + 1, DIMENSIONS), np.int64), np.zeros(BUCKETS + 1, np.int64)
         for batch in portions(batches, 200):
             # Gaps keep the words of one document from being neighbours of the next one's.
             words = np.concatenate([x for text in utf8(batch["text"]) for x in (word_buckets(text, hashes), gap)])
-            seen += np.bincount(words, minlength=BUCKETS + 1)
+            near, context = own[words], np.zeros((len(words), DIMENSIONS), np.int8)
             for distance in range(1, REACH + 1):
-                for word, other in ((words[:-distance], words[distance:]), (words[distance:], words[:-distance])):
-                    for i in range(ENTRIES):
-                        np.add.at(sums, word * DIMENSIONS + places[other, i], signs[other, i])
+                context[:-distance] += near[distance:]
+                context[distance:] += near[:-distance]
+            order = np.argsort(words.astype(np.uint16), kind="stable")
+            counts = np.bincount(words, minlength=BUCKETS + 1)
+            found = np.flatnonzero(counts)
+            starts = (np.cumsum(counts) - counts)[found]
+            sums[found] += np.add.reduceat(context[order], starts, axis=0, dtype=np.int64)
+            seen += counts
         held = np.flatnonzero(seen[:BUCKETS])
-        columns = [pa.array(held), pa.array(seen[held]), *[pa.array(x) for x in sums.reshape(-1, DIMENSIONS)[held].T]]
+        columns = [pa.array(held), pa.array(seen[held]), *[pa.array(x) for x in sums[held].T]]
         yield pa.RecordBatch.from_arrays(columns, ["bucket", "seen", *names])
 
     parts = docs.select("text").mapInArrow(gather, ", ".join(f"{c} long" for c in ["bucket", "seen", *names]))

@@ -32,16 +32,14 @@ def rows():
 
 
 def test_context_sums_count_all_neighbours(spark, rows):
-    places, signs = quality_model.patterns()
-    want, hashes = {}, WordHashes()
+    patterns, want, hashes = quality_model.patterns().tolist(), {}, WordHashes()
     for _, text, *_ in rows[:40]:
         words = quality_model.word_buckets(text.encode(), hashes).tolist()
         for i, word in enumerate(words):
             seen = want.setdefault(word, [0] * (quality_model.DIMENSIONS + 1))
             seen[0] += 1
             for other in words[max(0, i - 2) : i] + words[i + 1 : i + 3]:
-                for place, sign in zip(places[other], signs[other], strict=True):
-                    seen[1 + place] += int(sign)
+                seen[1:] = [a + b for a, b in zip(seen[1:], patterns[other], strict=True)]
     docs = spark.createDataFrame([*rows[:40], (None, None, None, None), (9, "", 1, None)], SCHEMA).repartition(3)
     assert {r[0]: list(r[1:]) for r in quality_model.context_sums(docs).collect()} == want
 
