@@ -176,6 +176,12 @@ def normalize_fetches(raw: DataFrame) -> DataFrame:
     return accepted(classify_fetches(raw), ["ip", "sec", "url"])
 
 
+def sized_fetches(raw: DataFrame) -> DataFrame:
+    """Every row of the CDN export: ``ip, sec, url, bytes``; ``sec`` is null for a missing or malformed time."""
+    size = _pos(raw, "bytes", CDN_POSITIONS).alias("_size")
+    return classify_fetches(raw.select("*", size), ["_size"]).select("ip", "sec", "url", F.col("_size").alias("bytes"))
+
+
 def failed_fetches(raw: DataFrame) -> DataFrame:
     """Accepted fetches that the CDN answered with a status of 400 or more: ``ip, sec, url``."""
     return normalize_fetches(raw.filter(_pos(raw, "status", CDN_POSITIONS) >= 400))

@@ -22,7 +22,7 @@ from ..functions.decode import form_decode, repair_trailing_percent
 from ..functions.params import anchored_param, substring_param
 from ..functions.sql import register_sql_functions
 from ..functions.times import log_time_seconds, seconds_to_ts
-from ..operators import ingest, matching, quality, reach as reach_ops, report, stats
+from ..operators import ingest, matching, quality, reach as reach_ops, receivers, report, sessions, stats, suggestions, traffic
 from ..operators.lookup import app_lookup, bounded_broadcast, with_app_known
 from ..sources import logs, storage
 from ..streaming import ingest as stream_ingest
@@ -94,6 +94,12 @@ def _stored_frame(spark: SparkSession, folder: str) -> DataFrame:
     return storage.checkpoint_table(_frame(spark, folder), storage.fresh_folder(spark, "match-frame"))
 
 
+def _stored_app_frame(spark: SparkSession, folder: str) -> DataFrame:
+    """The match frame with the apps of searches but not their keywords, written once."""
+    frame = matching.match_frame(_searches(spark, folder), _fetches(spark, folder), by=("app_name",))
+    return storage.checkpoint_table(frame, storage.fresh_folder(spark, "app-frame"))
+
+
 def _reach(spark: SparkSession, folder: str, **options) -> DataFrame:
     stage = jobs.stored_stage(storage.fresh_folder(spark, "reach"))
     return reach_ops.reach(_frame(spark, folder), stage=stage, **options)
@@ -556,6 +562,55 @@ def send_counts_by_window(spark: SparkSession, folder: str) -> DataFrame:
     return stats.send_counts_by_window(_searches(spark, folder), _fetches(spark, folder))
 
 
+# --- people and images ------------------------------------------------------------------------
+
+
+def charge_traffic_to_apps(spark: SparkSession, folder: str) -> DataFrame:
+    """Downloads and bytes per app whose searches led to them, to split delivery costs."""
+    downloads = ingest.sized_fetches(_cdn(spark, folder))
+    base = storage.fresh_folder(spark, "charged-downloads")
+    return traffic.charge_traffic(_searches(spark, folder), downloads, lambda df: storage.checkpoint_table(df, base))
+
+
+def send_sessions_per_address(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs of searches and sends of each address, to tell single shares from browsing."""
+    matched = matching.matched_fetches(_searches(spark, folder), _fetches(spark, folder))
+    events = sessions.session_events(_searches(spark, folder), matched)
+    return sessions.send_sessions(storage.checkpoint_table(events, storage.fresh_folder(spark, "session-events")))
+
+
+def receivers_turned_searchers(spark: SparkSession, folder: str) -> DataFrame:
+    """Per app, receivers of its images who began to search afterwards: whether sharing wins users."""
+    return receivers.receivers_turned_searchers(_searches(spark, folder), _stored_app_frame(spark, folder))
+
+
+def receivers_by_period(spark: SparkSession, folder: str) -> DataFrame:
+    """Receipts and receivers per app over any period of days, from a stored summary of each day."""
+    path = storage.fresh_folder(spark, "daily-receivers")
+    stored.add_daily_receivers(spark, _stored_app_frame(spark, folder), path)
+    return receivers.receivers_by_period(stored.read_daily_receivers(spark, path))
+
+
+def share_chains(spark: SparkSession, folder: str) -> DataFrame:
+    """For each sender of an image, from whom they had it and how far it had come."""
+    base = storage.fresh_folder(spark, "share-chains")
+    sources = receivers.share_sources(_stored_fetches(spark, folder))
+    return receivers.share_chains(sources, lambda df, name: storage.checkpoint_table(df, f"{base}/{name}"))
+
+
+def related_keywords(spark: SparkSession, folder: str) -> DataFrame:
+    """For each keyword, the ten whose searches lead to sends of the most similar images."""
+    frame = matching.match_frame(_searches(spark, folder), _fetches(spark, folder), by=("keyword",), how="inner")
+    images = suggestions.keyword_images(frame)
+    return suggestions.related_keywords(storage.checkpoint_table(images, storage.fresh_folder(spark, "keyword-images")))
+
+
+def keyword_corrections(spark: SparkSession, folder: str) -> DataFrame:
+    """The keyword people probably meant, for similar ones that hardly ever lead to a send."""
+    results = suggestions.keyword_results(_searches(spark, folder), _fetches(spark, folder))
+    return suggestions.keyword_corrections(storage.checkpoint_table(results, storage.fresh_folder(spark, "keyword-results")))
+
+
 # --- streams --------------------------------------------------------------------------------
 
 

@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.times import seconds_to_day, seconds_to_ts
-from ..operators import ingest
-from ..sources.storage import checkpoint_table, fresh_folder
+from ..operators import ingest, receivers
+from ..sources.storage import checkpoint_table, fresh_folder, path_exists
 
 SEARCHES_SCHEMA = "ip string, ts timestamp, keyword string, app_name string, day date"
 FETCHES_SCHEMA = "ip string, ts timestamp, url string, day date"
@@ -76,3 +76,25 @@ def store_fetches(spark: SparkSession, raw_cdn: DataFrame, table_path: str, quar
         quarantine_path,
     )
     return spark.read.schema(FETCHES_SCHEMA).parquet(table_path)
+
+
+DAILY_RECEIVERS_SCHEMA = "app_name string, receipts long, receivers binary, day date"
+
+
+def read_daily_receivers(spark: SparkSession, path: str) -> DataFrame:
+    """The stored summary of receivers per app and day."""
+    return spark.read.schema(DAILY_RECEIVERS_SCHEMA).parquet(path)
+
+
+def add_daily_receivers(spark: SparkSession, frame: DataFrame, path: str) -> None:
+    """Add the days after the last stored one to the summary of receivers in ``path``.
+
+    ``frame`` is a match frame over all logs so far, since receipts count for
+    sends of any earlier day.  Days that are stored already stay as they are.
+    """
+    days = receivers.daily_receivers(frame)
+    if path_exists(spark, path):
+        last = read_daily_receivers(spark, path).agg(F.max("day")).first()[0]
+        if last is not None:
+            days = days.filter(F.col("day") > F.lit(last))
+    days.repartition("day").write.mode("append").partitionBy("day").parquet(path)

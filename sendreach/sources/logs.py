@@ -22,7 +22,7 @@ from pyspark.sql.types import BinaryType
 
 # Positions of the fields the jobs read in each Parquet export.
 API_POSITIONS = {"ip": 0, "time": 2, "api": 4, "params": 5, "code": 6}
-CDN_POSITIONS = {"ip": 0, "time": 3, "status": 4, "url": 5}
+CDN_POSITIONS = {"ip": 0, "time": 3, "status": 4, "url": 5, "bytes": 6, "ua": 8}
 
 
 def read_log_lines(
