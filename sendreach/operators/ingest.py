@@ -182,6 +182,13 @@ def sized_fetches(raw: DataFrame) -> DataFrame:
     return classify_fetches(raw.select("*", size), ["_size"]).select("ip", "sec", "url", F.col("_size").alias("bytes"))
 
 
+def client_downloads(raw: DataFrame) -> DataFrame:
+    """Accepted rows of the CDN export by client: ``client`` (a struct of ``ip`` and ``ua``) and ``sec``."""
+    agent = _pos(raw, "ua", CDN_POSITIONS).alias("_ua")
+    rows = accepted(classify_fetches(raw.select("*", agent), ["_ua"]), ["ip", "sec", "_ua"])
+    return rows.select(F.struct("ip", F.col("_ua").alias("ua")).alias("client"), "sec")
+
+
 def failed_fetches(raw: DataFrame) -> DataFrame:
     """Accepted fetches that the CDN answered with a status of 400 or more: ``ip, sec, url``."""
     return normalize_fetches(raw.filter(_pos(raw, "status", CDN_POSITIONS) >= 400))

@@ -22,7 +22,7 @@ from ..functions.decode import form_decode, repair_trailing_percent
 from ..functions.params import anchored_param, substring_param
 from ..functions.sql import register_sql_functions
 from ..functions.times import log_time_seconds, seconds_to_ts
-from ..operators import ingest, matching, quality, reach as reach_ops, receivers, report, sessions, stats, suggestions, traffic
+from ..operators import ingest, matching, quality, reach as reach_ops, receivers, report, rhythm, sessions, stats, suggestions, traffic
 from ..operators.lookup import app_lookup, bounded_broadcast, with_app_known
 from ..sources import logs, storage
 from ..streaming import ingest as stream_ingest
@@ -611,6 +611,25 @@ def keyword_corrections(spark: SparkSession, folder: str) -> DataFrame:
     return suggestions.keyword_corrections(storage.checkpoint_table(results, storage.fresh_folder(spark, "keyword-results")))
 
 
+def image_bursts(spark: SparkSession, folder: str) -> DataFrame:
+    """When each image was suddenly received far more often than usual."""
+    received = matching.unmatched_fetches(matching.matched_fetches(_searches(spark, folder), _fetches(spark, folder)))
+    hourly = storage.checkpoint_table(rhythm.hourly_receipts(received), storage.fresh_folder(spark, "hourly-receipts"))
+    return rhythm.image_bursts(hourly)
+
+
+def searcher_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """How many of each app's new searching addresses come back in later weeks."""
+    active = rhythm.active_weeks(_searches(spark, folder))
+    return rhythm.searcher_retention(storage.checkpoint_table(active, storage.fresh_folder(spark, "active-weeks")))
+
+
+def scripted_clients(spark: SparkSession, folder: str) -> DataFrame:
+    """How regular the pauses between each client's downloads are, to find scripts."""
+    gaps = rhythm.client_gaps(ingest.client_downloads(_cdn(spark, folder)))
+    return rhythm.scripted_clients(storage.checkpoint_table(gaps, storage.fresh_folder(spark, "client-gaps")))
+
+
 # --- streams --------------------------------------------------------------------------------
 
 
