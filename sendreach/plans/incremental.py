@@ -1,221 +1,114 @@
-"""Keeping a stored reach table current as new logs land.
-
-Two stores are provided.
-
-:class:`DailyReachState` is applied one complete UTC day at a time, in
-order.  A fetch can only be matched by searches at most ten seconds before
-it, so once day ``d`` is in, no fetch of an earlier day changes between send
-and receipt again.  Applying day ``d`` therefore needs only that day's rows
-(and the last seconds of the day before): reach within the day comes from
-the suffix count over the day's sends and receipts, and the credit that the
-day's receipts give to every earlier send of their url is the key's stored
-send weight times the day's receipt count of the url.  The work per day is
-proportional to the day's data plus the keys of the urls it touches, never
-to the history.
-
-:class:`ReachTable` recomputes the reach of touched urls from all stored
-logs; it serves streams, whose micro-batches arrive in any event-time order.
-
-Both are partitioned by a hash bucket of the url, and only the buckets of
-touched urls are rewritten; every other bucket is left as it is.  A rewritten
-bucket keeps one marker row (null url), so that it is replaced even when all
-its rows vanish.
+"""Keeping reach current as new logs land, from sums that are stored for each day.
+
+A receipt credits every earlier send of its image.  Within a day, reach is
+counted from the day's own rows; across days it is the send weight of each key
+on the earlier day times the image's receipts on the later one.  So it is enough
+to store, for each day, every key's reach within the day and its send weight,
+and every image's receipts.  No day's sums depend on another day's, except that
+a search in its last seconds can match a fetch after midnight.
+
+Days are written in any order, again whenever rows of theirs come in late, and
+totals are derived when the table is read.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import uuid
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..functions.times import ts_to_seconds
-from ..functions.times import SECONDS_PER_DAY
+from ..functions.times import day_number
 from ..operators import matching, reach as reach_ops
+from ..operators.lookup import bounded_broadcast
 from ..sources import storage
 
-REACH_BUCKETS = 64
-REACH_SCHEMA = "url string, keyword string, app_name string, reach bigint, bucket int"
-
-
-def url_bucket(url: Column, buckets: int = REACH_BUCKETS) -> Column:
-    """The reach-table bucket of a url."""
-    return F.pmod(F.xxhash64(url), F.lit(buckets)).cast("int")
-
-
-class ReachTable:
-    """A reach table under ``path``, partitioned by url bucket."""
-
-    def __init__(self, spark: SparkSession, path: str, buckets: int = REACH_BUCKETS):
-        self.spark = spark
-        self.table = storage.BucketTable(spark, path, REACH_SCHEMA)
-        self.buckets = buckets
-
-    def read(self) -> DataFrame:
-        """Current rows: ``url, keyword, app_name, reach``."""
-        return self.table.read().filter(F.col("url").isNotNull()).drop("bucket")
-
-    def refresh(self, searches: DataFrame, fetches: DataFrame, touched_urls: DataFrame) -> None:
-        """Recompute reach of ``touched_urls`` from all stored logs and merge it.
-
-        ``searches`` (``ip, sec, keyword, app_name``) and ``fetches``
-        (``ip, sec, url``) are every stored row so far; ``touched_urls`` has
-        one ``url`` column.
-        """
-        touched = touched_urls.filter(F.col("url").isNotNull()).select("url").distinct()
-        relevant = fetches.join(touched, "url", "left_semi")
-        fresh = reach_ops.reach(matching.match_frame(searches, relevant))
-        fresh = fresh.withColumn("bucket", url_bucket(F.col("url"), self.buckets))
-        buckets = touched.select(url_bucket(F.col("url"), self.buckets).alias("bucket")).distinct()
-        markers = buckets.select(
-            F.lit(None).cast("string").alias("url"),
-            F.lit(None).cast("string").alias("keyword"),
-            F.lit(None).cast("string").alias("app_name"),
-            F.lit(0).cast("long").alias("reach"),
-            "bucket",
-        )
-        kept = (
-            self.table.read()
-            .join(buckets, "bucket", "left_semi")
-            .filter(F.col("url").isNotNull())
-            .join(touched, "url", "left_anti")
-        )
-        self.table.replace(fresh.unionByName(markers).unionByName(kept))
-
-
-def _as_seconds(df: DataFrame) -> DataFrame:
-    return df.withColumn("sec", ts_to_seconds(F.col("ts"))).drop("ts")
+SUMS_SCHEMA = "url string, keyword string, app_name string, reach long, sent long, receipts long, day long, run string"
+APPLIED_SCHEMA = "day long, searches long, fetches long, run string, applied_at timestamp"
+KEY = ("url", "keyword", "app_name")
+#: Most files that one day's sums are written to.
+DAY_FILES = 64
 
 
-def applied_days(spark: SparkSession, ledger_path: str) -> set[int]:
-    """Days (epoch day numbers) recorded as applied in the ledger."""
-    if not storage.path_exists(spark, ledger_path):
-        return set()
-    return {r.day for r in spark.read.parquet(ledger_path).select("day").collect()}
+def with_day(df: DataFrame) -> DataFrame:
+    """``df`` with the number of each row's UTC day, by which tables of rows may be partitioned."""
+    return df.withColumn("day", day_number(F.col("sec")))
 
 
-DAILY_SCHEMA = (
-    "url string, keyword string, app_name string, reach bigint, sent bigint, through long, bucket int"
-)
-KEY = ("url", "keyword", "app_name")
+def _last_match(sec: Column) -> Column:
+    """The latest second at which a fetch can match a search."""
+    return sec + matching.SEND_WINDOW[1] - 1
 
 
-class DailyReachState:
-    """Reach and send weight per key, kept current one whole day at a time.
+class DailyReach:
+    """Reach under ``path``: the sums of each day, and a list of what was applied.
 
-    Rows: ``url, keyword, app_name, reach, sent, through, bucket``.  ``sent``
-    is the key's total send weight so far (the legacy fan-out weight),
-    ``through`` the last day applied to the row's bucket.
-    A bucket whose ``through`` is already ``d`` or later is skipped when day
-    ``d`` is applied, so applying a day twice, or again after a stop part
-    way through, changes nothing.
+    Every application of a day has a name of its own (``run``) and is listed
+    once its sums are written; the latest one listed counts.  So a stop at any
+    point, or applying a day again, leaves right totals, and nothing is ever
+    deleted or overwritten.
     """
 
-    def __init__(self, spark: SparkSession, path: str, buckets: int = REACH_BUCKETS):
+    def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self.table = storage.BucketTable(spark, path, DAILY_SCHEMA)
-        self.buckets = buckets
-
-    def read(self) -> DataFrame:
-        """Current reach rows: ``url, keyword, app_name, reach`` with reach above 0."""
-        rows = self.table.read()
-        return rows.filter(F.col("url").isNotNull() & (F.col("reach") > 0)).select(*KEY, "reach")
-
-    def apply_day(self, day: int, searches: DataFrame, fetches: DataFrame, work: str) -> None:
-        """Apply day ``day`` (epoch day number).
-
-        ``fetches`` (``ip, sec, url``) are the day's fetches; ``searches``
-        (``ip, sec, keyword, app_name``) must hold every search that can
-        match them: the day's and those of the last window before it.
-        ``work`` is a new folder for the day's stage table.
+        self.sums_path = f"{path}/sums"
+        self.applied_path = f"{path}/applied"
+
+    def _read(self, path: str, schema: str) -> DataFrame:
+        if not storage.path_exists(self.spark, path):
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(path)
+
+    def applied(self) -> DataFrame:
+        """The latest application of each day: ``day, searches, fetches, run``."""
+        latest = F.max_by(F.struct("searches", "fetches", "run"), F.struct("applied_at", "run")).alias("latest")
+        return self._read(self.applied_path, APPLIED_SCHEMA).groupBy("day").agg(latest).select("day", "latest.*")
+
+    def update(self, searches: DataFrame, fetches: DataFrame) -> list[int]:
+        """Apply every day that is new or has gained rows; return those days.
+
+        ``searches`` (``ip, sec, keyword, app_name, day``) and ``fetches``
+        (``ip, sec, url, day``) hold all rows so far of the days they cover
+        (see :func:`with_day`).  Days are compared by their numbers of rows;
+        only those of changed days are read again.
         """
-        frame = matching.match_frame(searches, fetches)
-        tagged = storage.checkpoint_table(reach_ops.tag_sends_and_receipts(frame), work)
-        counted = reach_ops.suffix_counts(tagged, [["url"]])
-        within = counted.groupBy(*KEY).agg(
-            F.sum(F.col("w") * F.col("later_0")).cast("long").alias("d_reach"),
-            F.sum("w").cast("long").alias("d_sent"),
+        reached = F.explode(F.array_distinct(F.array("day", day_number(_last_match(F.col("sec"))))))
+        rows = searches.select(reached.alias("day"), F.lit(1).alias("s"), F.lit(0).alias("f")).union(
+            fetches.select("day", F.lit(0), F.lit(1))
         )
-        received = (
-            tagged.filter(~F.col("_q"))
-            .groupBy(F.col("url").alias("r_url"))
-            .agg(F.sum("_ew").cast("long").alias("r_new"))
+        counts = rows.groupBy("day").agg(F.sum("s").alias("searches"), F.sum("f").alias("fetches"))
+        changed = counts.join(self.applied(), ["day", "searches", "fetches"], "left_anti").collect()
+        if not changed:
+            return []
+        days = sorted(r["day"] for r in changed)
+        before = sorted({d - 1 for d in days} | set(days))
+        near = searches.filter(F.col("day").isin(before) & (F.col("day").isin(days) | day_number(_last_match(F.col("sec"))).isin(days)))
+        frame = matching.match_frame(near, fetches.filter(F.col("day").isin(days)))
+        run = uuid.uuid4().hex
+        self._add_sums(frame, run)
+        listed = self.spark.createDataFrame([(*r, run) for r in changed], "day long, searches long, fetches long, run string")
+        listed.withColumn("applied_at", F.current_timestamp()).coalesce(1).write.mode("append").parquet(self.applied_path)
+        return days
+
+    def _add_sums(self, frame: DataFrame, run: str) -> None:
+        """Write the sums of all days in a match frame."""
+        tagged = with_day(reach_ops.tag_sends_and_receipts(frame))
+        tagged = storage.checkpoint_table(tagged, storage.fresh_folder(self.spark, "changed-days"))
+        keys = reach_ops.suffix_counts(tagged, [["url", "day"]]).groupBy("day", *KEY).agg(
+            F.sum(F.col("w") * F.col("later_0")).alias("reach"), F.sum("w").alias("sent")
         )
-        touched = within.select("url").unionByName(received.select(F.col("r_url").alias("url")))
-        touched_buckets = touched.select(url_bucket(F.col("url"), self.buckets).alias("bucket")).distinct()
-        old = self.table.read()
-        done = old.groupBy("bucket").agg(F.max("through").alias("_through")).filter(F.col("_through") >= day)
-        targets = touched_buckets.join(done, "bucket", "left_anti")
-
-        current = (
-            old.filter(F.col("url").isNotNull())
-            .join(targets, "bucket", "left_semi")
-            .select(*[F.col(k).alias(f"c_{k}") for k in KEY], "reach", "sent")
-        )
-        fresh = (
-            within.withColumn("bucket", url_bucket(F.col("url"), self.buckets))
-            .join(targets, "bucket", "left_semi")
-            .select(*[F.col(k).alias(f"f_{k}") for k in KEY], "d_reach", "d_sent")
-        )
-        same_key = F.col("c_url").eqNullSafe(F.col("f_url"))
-        for k in KEY[1:]:
-            same_key = same_key & F.col(f"c_{k}").eqNullSafe(F.col(f"f_{k}"))
-        merged = current.join(fresh, same_key, "full_outer").select(
-            *[F.coalesce(F.col(f"c_{k}"), F.col(f"f_{k}")).alias(k) for k in KEY],
-            F.coalesce(F.col("reach"), F.lit(0)).alias("reach"),
-            F.coalesce(F.col("sent"), F.lit(0)).alias("sent"),
-            F.coalesce(F.col("d_reach"), F.lit(0)).alias("d_reach"),
-            F.coalesce(F.col("d_sent"), F.lit(0)).alias("d_sent"),
-        )
-        merged = merged.join(received, merged["url"] == received["r_url"], "left")
-        credit = F.col("sent") * F.coalesce(F.col("r_new"), F.lit(0))
-        updated = merged.select(
-            *KEY,
-            (F.col("reach") + F.col("d_reach") + credit).cast("long").alias("reach"),
-            (F.col("sent") + F.col("d_sent")).cast("long").alias("sent"),
-            F.lit(day).cast("long").alias("through"),
-            url_bucket(F.col("url"), self.buckets).alias("bucket"),
-        )
-        markers = targets.select(
-            *[F.lit(None).cast("string").alias(k) for k in KEY],
-            F.lit(0).cast("long").alias("reach"),
-            F.lit(0).cast("long").alias("sent"),
-            F.lit(day).cast("long").alias("through"),
-            "bucket",
-        )
-        self.table.replace(updated.unionByName(markers))
-
-
-def upsert_daily(
-    spark: SparkSession,
-    searches_by_day: DataFrame,
-    fetches_by_day: DataFrame,
-    state_path: str,
-    window: int = matching.SEND_WINDOW[1],
-) -> DataFrame:
-    """Apply each landed day in order to a stored reach state; return the reach rows.
-
-    ``searches_by_day`` (``ip, ts, keyword, app_name, day``) and
-    ``fetches_by_day`` (``ip, ts, url, day``) are the day-partitioned landing
-    tables.  Each day is applied with :meth:`DailyReachState.apply_day`
-    from that day's partitions alone (plus the last ``window`` seconds of
-    searches of the day before); a ledger records applied days, so a stopped
-    run resumes at the first day not yet applied.
-    """
-    state = DailyReachState(spark, f"{state_path}/reach")
-    ledger = f"{state_path}/applied"
-    # Day numbers come from the partition column, so each filter below prunes
-    # the landing tables to the days it needs.
-    searches = _as_seconds(searches_by_day).withColumn("_d", F.unix_date(F.col("day")).cast("long"))
-    fetches = _as_seconds(fetches_by_day).withColumn("_d", F.unix_date(F.col("day")).cast("long"))
-    days = searches.select("_d").union(fetches.select("_d")).distinct().collect()
-    done = applied_days(spark, ledger)
-    for day in sorted(r["_d"] for r in days if r["_d"] is not None):
-        if day in done:
-            continue
-        start = day * SECONDS_PER_DAY
-        day_searches = searches.filter(
-            F.col("_d").between(day - 1, day) & (F.col("sec") > start - window)
-        ).select("ip", "sec", "keyword", "app_name")
-        day_fetches = fetches.filter(F.col("_d") == day).select("ip", "sec", "url")
-        state.apply_day(day, day_searches, day_fetches, storage.fresh_folder(spark, "reach-of-day"))
-        spark.createDataFrame([(day,)], "day long").write.mode("append").parquet(f"{ledger}/entry={day}")
-    return state.read()
+        receipts = tagged.filter(~F.col("_q")).groupBy("day", "url").agg(F.sum("_ew").alias("receipts"))
+        sums = keys.unionByName(receipts, allowMissingColumns=True).withColumn("run", F.lit(run))
+        sums = sums.repartition("day", F.pmod(F.hash("url"), F.lit(DAY_FILES)))
+        sums.write.mode("append").partitionBy("day", "run").parquet(self.sums_path)
+
+    def read(self) -> DataFrame:
+        """Reach over all applied days: ``url, keyword, app_name, reach`` with reach above 0."""
+        latest = bounded_broadcast(self.applied().select("day", "run"))
+        sums = self._read(self.sums_path, SUMS_SCHEMA).join(latest, ["day", "run"])
+        later_days = Window.partitionBy("url").orderBy(F.col("day").desc()).rowsBetween(Window.unboundedPreceding, -1)
+        later = sums.groupBy("url", "day").agg(F.sum("receipts").alias("receipts"))
+        later = later.select("url", "day", F.coalesce(F.sum("receipts").over(later_days), F.lit(0)).alias("later"))
+        total = F.sum(F.col("reach") + F.col("sent") * F.col("later")).cast("long").alias("reach")
+        sent = sums.filter(F.col("sent").isNotNull())
+        return sent.join(later, ["url", "day"]).groupBy(*KEY).agg(total).filter(F.col("reach") > 0)

@@ -34,7 +34,7 @@ from . import incremental, jobs, stored
 # Layout of resumable state (daily reach state, stream checkpoints).  It is
 # part of the state folder's key, so a run never resumes state written in
 # another layout; change it whenever that layout changes.
-STATE_LAYOUT = "layout-3"
+STATE_LAYOUT = "layout-4"
 
 
 def table_path(folder: str, name: str) -> str:
@@ -455,12 +455,10 @@ def receipt_delay_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def reach_upsert_daily(spark: SparkSession, folder: str) -> DataFrame:
-    """Land the logs by day, then apply each day to a stored reach table in order."""
-    base = storage.job_folder(spark, "reach-upsert-daily", folder, STATE_LAYOUT)
-    landing = storage.fresh_folder(spark, "landing")
-    searches = stored.store_searches(spark, _api(spark, folder), _apps(spark, folder), f"{landing}/searches", f"{landing}/searches-quarantine")
-    fetches = stored.store_fetches(spark, _cdn(spark, folder), f"{landing}/fetches", f"{landing}/fetches-quarantine")
-    return incremental.upsert_daily(spark, searches, fetches, f"{base}/state")
+    """Bring a stored reach table up to date with each day of logs that is new or has gained rows."""
+    daily = incremental.DailyReach(spark, storage.job_folder(spark, "reach-upsert-daily", folder, STATE_LAYOUT))
+    daily.update(incremental.with_day(_searches(spark, folder)), incremental.with_day(_fetches(spark, folder)))
+    return daily.read()
 
 
 # --- summaries -------------------------------------------------------------------------------
@@ -668,9 +666,7 @@ def streaming_reach(spark: SparkSession, folder: str) -> DataFrame:
     apps = _apps(spark, folder)
     searches = stream_sends.search_stream(spark, stream_source(folder, "api_requests"), _api_schema(spark, folder), apps)
     fetches = stream_sends.fetch_stream(spark, stream_source(folder, "cdn_requests"), _cdn_schema(spark, folder))
-    job = stream_reach.StreamingReach(spark, f"{base}/state")
-    job.run(stream_reach.tagged_union(searches, fetches), f"{base}/checkpoint")
-    return job.read()
+    return stream_reach.follow_logs(spark, searches, fetches, f"{base}/state")
 
 
 def _api_schema(spark: SparkSession, folder: str):

@@ -13,7 +13,6 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -73,62 +72,7 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return hpath.getFileSystem(conf).exists(hpath)
 
 
-class BucketTable:
-    """A table that is replaced some buckets at a time and is whole at any moment.
-
-    A replacement writes the new buckets to a folder of their own and then a
-    new list of where each bucket lies.  Readers follow the newest complete
-    list.  A job that stops anywhere leaves the table as it was before the
-    replacement or as it is after it, and nothing that a list names is deleted.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, schema: str):
-        self.spark = spark
-        self.path = path
-        self.schema = schema
-
-    def _lists(self) -> dict[int, bool]:
-        """The numbers of all lists, and whether each is complete."""
-        folder = f"{self.path}/lists"
-        if not path_exists(self.spark, folder):
-            return {}
-        jvm = self.spark.sparkContext._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(folder)
-        found = hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).listStatus(hpath)
-        numbers = [int(x.getPath().getName()) for x in found]
-        return {n: path_exists(self.spark, f"{folder}/{n}/_SUCCESS") for n in numbers}
-
-    def _places(self) -> dict[int, str]:
-        """The folder of each bucket, by the newest complete list."""
-        newest = max((n for n, whole in self._lists().items() if whole), default=None)
-        if newest is None:
-            return {}
-        rows = self.spark.read.parquet(f"{self.path}/lists/{newest}").collect()
-        return {r["bucket"]: r["folder"] for r in rows}
-
-    def read(self) -> DataFrame:
-        """All rows."""
-        places = sorted(self._places().values())
-        if not places:
-            return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*places)
-
-    def replace(self, rows: DataFrame) -> None:
-        """Put ``rows`` in place of all rows of the buckets they are in.
-
-        ``rows`` may be computed from what :meth:`read` returned.
-        """
-        folder = f"{self.path}/data/{uuid.uuid4().hex}"
-        rows.withColumn("in_bucket", F.col("bucket")).write.partitionBy("in_bucket").parquet(folder)
-        written = self.spark.read.schema(self.schema).parquet(folder).select("bucket").distinct().collect()
-        places = self._places() | {r["bucket"]: f"{folder}/in_bucket={r['bucket']}" for r in written}
-        number = max(self._lists(), default=0) + 1
-        entries = self.spark.createDataFrame(list(places.items()), "bucket int, folder string")
-        entries.coalesce(1).write.parquet(f"{self.path}/lists/{number}")
-
-
 __all__ = [
-    "BucketTable",
     "checkpoint_table",
     "fresh_folder",
     "job_folder",

@@ -1,92 +1,42 @@
-"""Continuous reach: the stored reach table kept current as logs stream in.
+"""Continuous reach: both logs stream into tables by day, and reach follows the days that change.
 
-Receipts credit sends of any age, so no send can ever be forgotten and a
-watermark cannot bound the state.  Each micro-batch therefore appends its
-normalized rows to stored search and fetch tables (one ``batch=<id>`` folder
-each, overwritten on replay), works out which image urls the new rows can
-affect, and refreshes the reach of exactly those urls from the stored logs
-(see :class:`sendreach.plans.incremental.ReachTable`).
-
-A new fetch affects its own url; a new search affects the urls of stored
-fetches it matches.  Late rows are simply stored and refreshed like any
-other.  Replaying a batch after a restart rewrites the same folders and
-recomputes the same rows, so the final table does not depend on where the
-job was stopped.
+Receipts credit sends of any age, so no watermark can bound what must be kept.
+Spark's file sink stores the normalized rows exactly once, partitioned by day.
+After each run, the days that gained rows are counted again from those tables
+(see :class:`sendreach.plans.incremental.DailyReach`), so late rows count like
+any other and the work of a run follows what is new.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from ..operators import matching
-from ..plans.incremental import ReachTable
-from .ingest import read_batches
+from pyspark.sql.streaming import StreamingQuery
 
-_SEARCH_SCHEMA = "ip string, sec long, keyword string, app_name string"
-_FETCH_SCHEMA = "ip string, sec long, url string"
+from ..plans.incremental import DailyReach, with_day
 
+SEARCHES_SCHEMA = "ip string, sec long, keyword string, app_name string, day long"
+FETCHES_SCHEMA = "ip string, sec long, url string, day long"
 
-def tagged_union(searches: DataFrame, fetches: DataFrame) -> DataFrame:
-    """One stream of both kinds of rows, tagged ``s`` or ``f``."""
-    s = searches.select(
-        F.lit("s").alias("kind"), "ip", "sec", "keyword", "app_name", F.lit(None).cast("string").alias("url")
-    )
-    f = fetches.select(
-        F.lit("f").alias("kind"),
-        "ip",
-        "sec",
-        F.lit(None).cast("string").alias("keyword"),
-        F.lit(None).cast("string").alias("app_name"),
-        "url",
-    )
-    return s.unionByName(f)
 
+def store_stream(rows: DataFrame, path: str, checkpoint: str) -> StreamingQuery:
+    """Start adding what is new in a stream of rows with ``sec`` to the table in ``path``."""
+    writer = with_day(rows).writeStream.format("parquet").partitionBy("day").option("checkpointLocation", checkpoint)
+    return writer.trigger(availableNow=True).start(path)
 
-class StreamingReach:
-    """State of a streaming reach job under ``state_path``."""
 
-    def __init__(self, spark: SparkSession, state_path: str):
-        self.spark = spark
-        self.searches_path = f"{state_path}/searches"
-        self.fetches_path = f"{state_path}/fetches"
-        self.table = ReachTable(spark, f"{state_path}/reach")
+def follow_logs(spark: SparkSession, searches: DataFrame, fetches: DataFrame, state_path: str) -> DataFrame:
+    """Take in all that is new in both streams and return the reach table so far.
 
-    def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        """Store one micro-batch and refresh the urls it can affect."""
-        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            new_s = batch.filter(F.col("kind") == "s").select("ip", "sec", "keyword", "app_name")
-            new_f = batch.filter(F.col("kind") == "f").select("ip", "sec", "url")
-            new_s.write.mode("overwrite").parquet(f"{self.searches_path}/batch={batch_id}")
-            new_f.write.mode("overwrite").parquet(f"{self.fetches_path}/batch={batch_id}")
-        finally:
-            batch.unpersist()
-        searches = read_batches(self.spark, self.searches_path, _SEARCH_SCHEMA)
-        fetches = read_batches(self.spark, self.fetches_path, _FETCH_SCHEMA)
-        stored_new_s = self.spark.read.schema(_SEARCH_SCHEMA).parquet(
-            f"{self.searches_path}/batch={batch_id}"
-        )
-        stored_new_f = self.spark.read.schema(_FETCH_SCHEMA).parquet(
-            f"{self.fetches_path}/batch={batch_id}"
-        )
-        rematched = matching.match_frame(stored_new_s, fetches, how="inner").select("url")
-        touched = stored_new_f.select("url").unionByName(rematched)
-        self.table.refresh(searches, fetches, touched)
-
-    def run(self, stream: DataFrame, checkpoint_path: str, wait: bool = True):
-        """Process the available input of ``stream`` (from :func:`tagged_union`)."""
-        query = (
-            stream.writeStream.foreachBatch(self.apply_batch)
-            .option("checkpointLocation", checkpoint_path)
-            .trigger(availableNow=True)
-            .start()
-        )
-        if wait:
-            query.awaitTermination()
-        return query
-
-    def read(self) -> DataFrame:
-        """The current reach table."""
-        return self.table.read()
+    Call it again, on a schedule or in a loop, to go on from there; a call
+    that was stopped is made good by the next one.
+    """
+    tables = {"searches": searches, "fetches": fetches}
+    running = [store_stream(df, f"{state_path}/{name}", f"{state_path}/checkpoints/{name}") for name, df in tables.items()]
+    for query in running:
+        query.awaitTermination()
+    daily = DailyReach(spark, f"{state_path}/reach")
+    daily.update(
+        spark.read.schema(SEARCHES_SCHEMA).parquet(f"{state_path}/searches"),
+        spark.read.schema(FETCHES_SCHEMA).parquet(f"{state_path}/fetches"),
+    )
+    return daily.read()

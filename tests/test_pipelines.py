@@ -132,25 +132,6 @@ def test_every_query_runs_on_odd_rows(spark, odd, name):
     assert getattr(q, name)(spark, odd).columns == first
 
 
-def test_reapplying_a_day_changes_nothing(spark, smallest, tmp_path):
-    from sendreach.plans import incremental
-    from sendreach.sources import storage
-
-    before = as_set(q.reach_upsert_daily(spark, smallest), REACH_COLS)
-    base = storage.job_folder(spark, "reach-upsert-daily", smallest, q.STATE_LAYOUT)
-    searches, fetches = q._searches(spark, smallest), q._fetches(spark, smallest)
-    day_of = F.floor(F.col("sec") / 86400)
-    some_day = fetches.select(F.max(day_of)).first()[0] - 3
-    state = incremental.DailyReachState(spark, f"{base}/state/reach")
-    state.apply_day(
-        some_day,
-        searches.filter(day_of.between(some_day - 1, some_day)).select("ip", "sec", "keyword", "app_name"),
-        fetches.filter(day_of == some_day).select("ip", "sec", "url"),
-        str(tmp_path / "work"),
-    )
-    assert as_set(state.read(), REACH_COLS) == before
-
-
 def test_delay_quantiles_against_links(spark, smallest):
     from sendreach.operators import matching
 

@@ -1,38 +1,18 @@
-"""Tables that are replaced bucket by bucket."""
+"""Report files, read back as they were written."""
 
 from __future__ import annotations
 
 import pytest
 
-from sendreach.sources.storage import BucketTable, fresh_folder
+from sendreach.sources.storage import fresh_folder, write_report
 
-SCHEMA = "k string, bucket int"
 
-
-def rows_of(table):
-    return sorted(map(tuple, table.read().collect()))
-
-
-def test_replacing_buckets_leaves_the_others(spark):
-    table = BucketTable(spark, fresh_folder(spark, "test"), SCHEMA)
-    assert rows_of(table) == []
-    table.replace(spark.createDataFrame([("a", 1), ("b", 2)], SCHEMA))
-    table.replace(spark.createDataFrame([("c", 2), ("d", 2)], SCHEMA))
-    assert rows_of(table) == [("a", 1), ("c", 2), ("d", 2)]
-
-
-def test_a_stop_before_the_new_list_changes_nothing(spark, monkeypatch):
-    table = BucketTable(spark, fresh_folder(spark, "test"), SCHEMA)
-    table.replace(spark.createDataFrame([("a", 1)], SCHEMA))
-    with monkeypatch.context() as patched:
-        patched.setattr(table, "_places", lambda: 1 / 0)
-        with pytest.raises(ZeroDivisionError):
-            table.replace(spark.createDataFrame([("z", 1)], SCHEMA))
-    assert rows_of(table) == [("a", 1)]
-    # A list without its success mark was never finished.
-    spark.createDataFrame([(1, "nowhere")], "bucket int, folder string").write.option(
-        "mapreduce.fileoutputcommitter.marksuccessfuljobs", "false"
-    ).parquet(f"{table.path}/lists/2")
-    assert rows_of(table) == [("a", 1)]
-    table.replace(spark.createDataFrame([("b", 1)], SCHEMA))
-    assert rows_of(table) == [("b", 1)]
+def test_report_lines_are_written_once(spark):
+    path = fresh_folder(spark, "report")
+    lines = ["(![](u)  猫  App,1)", "(![](v)  null  App,2)", ""]
+    report = spark.createDataFrame([(x, i) for i, x in enumerate(lines)], "line string, other int")
+    write_report(report, path)
+    assert sorted(r["value"] for r in spark.read.text(path).collect()) == sorted(lines)
+    with pytest.raises(Exception, match="(?i)already exists"):
+        write_report(report, path)
+    assert spark.read.text(path).count() == len(lines)
