@@ -10,6 +10,8 @@ exist yet.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -143,17 +145,25 @@ def register_stage_views(searches: DataFrame, fetches: DataFrame, frame: DataFra
     return list(stages)
 
 
-def stage_row_counts_sql(names: list[str]) -> str:
-    """SQL counting the rows of each registered stage view."""
-    return "\nUNION ALL\n".join(
-        f"SELECT '{n}' AS stage, CAST(count(*) AS BIGINT) AS rows FROM {n}" for n in names
-    )
-
-
 def stage_row_counts(spark: SparkSession, searches: DataFrame, fetches: DataFrame, frame: DataFrame) -> DataFrame:
-    """Register the stage views and count their rows with SQL."""
+    """Register the stage views and return the number of rows of each: ``stage, rows``.
+
+    Sends, attributions and links stand for many rows each in the match frame,
+    so they are counted from it; no view is read to count its rows.
+    """
     names = register_stage_views(searches, fetches, frame)
-    return spark.sql(stage_row_counts_sql(names))
+    pairs = F.col("n_s") * F.col("n_f")
+    one = F.count(F.lit(1))
+    counts = {
+        "searches": searches.select(one),
+        "fetches": fetches.select(one),
+        "sends": frame.select(F.sum(pairs)),
+        "receipts": frame.filter(F.col("m") == 0).select(F.sum("n_f")),
+        "attributions": frame.select(F.sum(pairs * F.col("m"))),
+        "links": reach_ops.reach(frame).select(F.sum("reach")),
+    }
+    rows = [counts[name].toDF("rows").select(F.lit(name).alias("stage"), F.coalesce("rows", F.lit(0)).cast("long").alias("rows")) for name in names]
+    return reduce(DataFrame.unionByName, rows)
 
 
 __all__ = [
@@ -163,6 +173,5 @@ __all__ = [
     "reach_from_text",
     "register_stage_views",
     "stage_row_counts",
-    "stage_row_counts_sql",
     "text_job_stages",
 ]
