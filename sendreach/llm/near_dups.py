@@ -14,7 +14,9 @@ few of their shingles, their prefixes, have one in common.
    A cluster of thousands of near copies thus costs pairs in proportion to its
    size, and no link between components is missed.
 
-Counting moves packed arrays between tasks, not a row for each shingle.
+Counting moves packed arrays between tasks, not a row for each shingle.  Sets
+are dealt into chunks, and a chunk sends each of its shingles once, without
+saying which of its sets hold it, so what travels grows as the texts do.
 Shingles and sets are compared by hashes of 46 bits and more, and 64 bits.
 """
 
@@ -24,7 +26,6 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -35,8 +36,10 @@ from sendreach.llm.text import WordHashes, document_key, group_count, portions,
 CHUNK_BYTES = 16 << 20
 #: Bits of a shingle's hash that travel, besides those that the bucket tells.
 CODE_BITS, CODE_BYTES = 40, 5
-#: Bits of a shared shingle's number in its bucket; enough for buckets of 128 MB of text.
-NUMBER_BITS = 26
+#: Bits of a shingle's hash below its rarity, which leads in the order of all shingles.
+ORDER_BITS = 58
+#: Shingles that a task gathers for a chunk before it sends them.
+SENT_SHINGLES = 2_000_000
 
 
 def shingles(text: bytes, size: int, hashes: WordHashes) -> np.ndarray:
@@ -54,16 +57,21 @@ def set_key(values: np.ndarray) -> int:
 
 
 def _sets(size: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """The set of each row and its size; the text goes along once for each set of a task."""
+
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = WordHashes()
-        for batch in portions(batches, 500):
-            counts, keys = [], []
+        hashes, seen = WordHashes(), set()
+        for batch in portions(batches):
+            counts, keys, texts = [], [], []
             for text in utf8(batch["text"]):
                 values = shingles(text, size, hashes)
                 counts.append(len(values))
                 keys.append(set_key(values))
+                texts.append(text if len(values) and keys[-1] not in seen else None)
+                seen.add(keys[-1])
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], pa.array(counts, pa.int64()), pa.array(keys, pa.int64())], ["doc_id", "n_shingles", "set_id"]
+                [batch["doc_id"], pa.array(counts, pa.int64()), pa.array(keys, pa.int64()), pa.array(texts, pa.binary())],
+                ["doc_id", "n_shingles", "set_id", "text"],
             )
 
     return sets
@@ -80,108 +88,119 @@ def _runs(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return starts, np.diff(np.append(starts, len(keys)))
 
 
+def _lengths(packed: list[bytes]) -> np.ndarray:
+    """How many shingles each of some packed strings holds."""
+    return np.fromiter((len(x) // CODE_BYTES for x in packed), np.int64, len(packed))
+
+
+def _buckets(values: np.ndarray, buckets: int) -> np.ndarray:
+    return (values & np.uint64(0xFFFFFF)) % np.uint64(buckets)
+
+
 def _send(size: int, buckets: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """The shingles of each set new to the task, by bucket: sets, their sizes, shingles in each, shingles."""
+    """The shingles of each chunk, by bucket; those that several of its sets hold are sent twice."""
+
+    def message(chunk: int, found: list[np.ndarray]) -> pa.RecordBatch:
+        values, counts = np.unique(np.concatenate(found), return_counts=True)
+        values = np.repeat(values, np.minimum(counts, 2))
+        bucket = _buckets(values, buckets).astype(np.uint32)
+        order = np.argsort(bucket, kind="stable")
+        codes = (values[order] >> np.uint64(64 - CODE_BITS)).view(np.uint8).reshape(-1, 8)[:, :CODE_BYTES]
+        to, counts = _runs(bucket[order])
+        return pa.RecordBatch.from_pydict(
+            {
+                "bucket": pa.array(bucket[order][to].astype(np.int32)),
+                "chunk": pa.array(np.full(len(to), chunk, np.int32)),
+                "codes": pa.array([codes[a : a + n].tobytes() for a, n in zip(to, counts, strict=True)], pa.binary()),
+            }
+        )
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes, seen = WordHashes(), set()
-        for batch in portions(batches, 2500):
-            found: dict[int, np.ndarray] = {}
-            for text in utf8(batch["text"]):
+        found: dict[int, list[np.ndarray]] = {}
+        held: dict[int, int] = {}
+        for batch in portions(batches):
+            for set_id, text, chunk in zip(batch["set_id"].to_pylist(), utf8(batch["text"]), batch["chunk"].to_pylist(), strict=True):
+                if set_id in seen:  # several tasks may have found one set
+                    continue
+                seen.add(set_id)
                 values = shingles(text, size, hashes)
-                if len(values) and (key := set_key(values)) not in seen:
-                    seen.add(key)
-                    found[key] = values
-            if not found:
-                continue
-            keys = np.fromiter(found, np.int64, len(found))
-            sizes = np.fromiter(map(len, found.values()), np.int32, len(found))
-            values = np.concatenate(list(found.values()))
-            bucket = ((values & np.uint64(0xFFFFFF)) % np.uint64(buckets)).astype(np.uint32)
-            order = np.argsort(bucket, kind="stable")
-            bucket, owner = bucket[order], np.repeat(np.arange(len(keys)), sizes)[order]
-            codes = (values[order] >> np.uint64(64 - CODE_BITS)).view(np.uint8).reshape(-1, 8)[:, :CODE_BYTES]
-            starts, counts = _runs(bucket.astype(np.int64) * len(keys) + owner)
-            to, sets_to = _runs(bucket[starts])
-            ends = np.append(starts, len(owner))[np.append(to, len(starts))]
-            yield pa.RecordBatch.from_pydict(
-                {
-                    "bucket": pa.array(bucket[starts][to].astype(np.int32)),
-                    "sets": lists(keys[owner[starts]], sets_to),
-                    "sizes": lists(sizes[owner[starts]], sets_to),
-                    "counts": lists(counts.astype(np.int32), sets_to),
-                    "shingles": pa.array([codes[a:b].tobytes() for a, b in zip(ends, ends[1:], strict=False)], pa.binary()),
-                }
-            )
+                found.setdefault(chunk, []).append(values)
+                held[chunk] = held.get(chunk, 0) + len(values)
+                if held[chunk] >= SENT_SHINGLES:
+                    yield message(chunk, found.pop(chunk))
+                    del held[chunk]
+        for chunk, values in found.items():
+            yield message(chunk, values)
 
     return send
 
 
-def _flat(table: pa.Table, column: str) -> np.ndarray:
-    return np.concatenate([x.flatten().to_numpy(zero_copy_only=False) for x in table[column].chunks])
-
-
-def _count(chunks: int) -> Callable[[tuple, pa.Table], pa.Table]:
-    """The shingles of one bucket that several sets hold, rarest first, to the chunks of those sets."""
-
-    def count(key: tuple, table: pa.Table) -> pa.Table:
-        sets, sizes, counts = (_flat(table, c) for c in ("sets", "sizes", "counts"))
-        raw = np.frombuffer(b"".join(table["shingles"].to_pylist()), np.uint8).reshape(-1, CODE_BYTES)
-        values = np.zeros((len(raw), 8), np.uint8)
-        values[:, :CODE_BYTES] = raw
-        values = values.view(np.uint64).ravel()
-        # Several tasks may have sent one set.
-        once = np.zeros(len(sets), bool)
-        once[np.unique(sets, return_index=True)[1]] = True
-        values, owner = values[np.repeat(once, counts)], np.repeat(np.arange(len(sets)), counts * once)
-        order = np.argsort(values)
-        _, held = _runs(values[order])
-        # Shared shingles are numbered within the bucket, which takes half the bytes of their hashes.
-        rarity = np.floor(np.log2(held)).astype(np.uint32) << np.uint32(NUMBER_BITS)
-        numbers = rarity | np.maximum(np.cumsum(held > 1) - 1, 0).astype(np.uint32)
-        shared = np.repeat(held > 1, held)
-        values, owner = np.repeat(numbers, held)[shared], owner[order][shared]
-        order = np.argsort(owner, kind="stable")
-        values, owner = values[order], owner[order]
-        order = np.argsort(sets[owner] % chunks, kind="stable")
-        values, owner = values[order], owner[order]
-        starts, counts = _runs(owner)
-        owner = owner[starts]
-        chunk = sets[owner] % chunks
-        to, sets_to = _runs(chunk)
-        shingles_to = np.add.reduceat(counts, to) if len(to) else counts
-        return pa.table(
-            {
-                "chunk": pa.array(chunk[to].astype(np.int32)),
-                "bucket": pa.array(np.full(len(to), key[0].as_py(), np.int32)),
-                "sets": lists(sets[owner], sets_to),
-                "sizes": lists(sizes[owner], sets_to),
-                "counts": lists(counts.astype(np.int32), sets_to),
-                "shingles": lists(values.view(np.int32), shingles_to),
-            }
-        )
+def _count(key: tuple, table: pa.Table) -> pa.Table:
+    """The shingles of one bucket that several sets hold, with their rarity, to the chunks that sent them."""
+    sent = table["codes"].to_pylist()
+    raw = np.frombuffer(b"".join(sent), np.uint8).reshape(-1, CODE_BYTES)
+    values = np.zeros((len(raw), 8), np.uint8)
+    values[:, :CODE_BYTES] = raw
+    values = values.view(np.uint64).ravel()
+    chunk = np.repeat(table["chunk"].to_numpy(), _lengths(sent))
+    order = np.argsort(values)
+    values, chunk = values[order], chunk[order]
+    _, held = _runs(values)
+    shared = np.repeat(held > 1, held)
+    rarity = np.repeat(np.floor(np.log2(held)).astype(np.uint8), held)[shared]
+    values, chunk, raw = values[shared], chunk[shared], raw[order][shared]
+    order = np.lexsort((values, chunk))
+    values, chunk = values[order], chunk[order]
+    once = np.append(True, (values[1:] != values[:-1]) | (chunk[1:] != chunk[:-1]))[: len(values)]
+    chunk, rarity, raw = chunk[once], rarity[order][once], raw[order][once]
+    to, counts = _runs(chunk)
+    cut = lambda x: pa.array([x[a : a + n].tobytes() for a, n in zip(to, counts, strict=True)], pa.binary())
+    return pa.table(
+        {
+            "chunk": pa.array(chunk[to].astype(np.int32)),
+            "bucket": pa.array(np.full(len(to), key[0].as_py(), np.int32)),
+            "codes": cut(raw),
+            "rarity": cut(rarity),
+        }
+    )
 
-    return count
 
+def _told(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """What the buckets told a chunk: shared shingles (leading bits and bucket), ascending, and their rarity."""
+    codes = table["codes"].to_pylist()
+    raw = np.frombuffer(b"".join(codes), np.uint8).reshape(-1, CODE_BYTES)
+    names = np.zeros((len(raw), 8), np.uint8)
+    names[:, 8 - CODE_BYTES :] = raw
+    bucket = np.repeat(table["bucket"].to_numpy().astype(np.uint64), _lengths(codes))
+    names = names.view(np.uint64).ravel() | bucket
+    order = np.argsort(names)
+    return names[order], np.frombuffer(b"".join(table["rarity"].to_pylist()), np.uint8)[order]
 
-def _gather(percent: int) -> Callable[[pa.Table], pa.Table]:
+
+def _gather(size: int, percent: int, buckets: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
     """The sets of one chunk that share enough shingles to have a partner, with their prefixes."""
 
-    def gather(table: pa.Table) -> pa.Table:
-        sets, at = np.unique(_flat(table, "sets"), return_index=True)
-        sizes = _flat(table, "sizes")[at].astype(np.int64)
-        owner = np.repeat(np.searchsorted(sets, _flat(table, "sets")), _flat(table, "counts"))
-        # Rarity, bucket and number in it name a shingle and give all shingles one order.
-        numbers = _flat(table, "shingles").view(np.uint32).astype(np.uint64)
-        bucket = np.repeat(table["bucket"].to_numpy().astype(np.uint64), pc.list_value_length(table["shingles"]).to_numpy())
-        rarity, number = numbers >> np.uint64(NUMBER_BITS), numbers & np.uint64((1 << NUMBER_BITS) - 1)
-        values = ((rarity << np.uint64(58)) | (bucket << np.uint64(NUMBER_BITS)) | number).view(np.int64)
+    def gather(texts: pa.Table, told: pa.Table) -> pa.Table:
+        names, rarity = _told(told)
+        hashes, found, sizes = WordHashes(), {}, {}
+        for batch in portions(texts.to_batches()):
+            for set_id, text in zip(batch["set_id"].to_pylist(), utf8(batch["text"]), strict=True):
+                if set_id in found or not len(names):
+                    continue
+                values = shingles(text, size, hashes)
+                own = (values >> np.uint64(64 - CODE_BITS) << np.uint64(64 - CODE_BITS)) | _buckets(values, buckets)
+                at = np.minimum(np.searchsorted(names, own), len(names) - 1)
+                held = names[at] == own
+                # Rarity and hash name a shingle and give all shingles one order.
+                order = (rarity[at[held]].astype(np.uint64) << np.uint64(ORDER_BITS)) | (values[held] >> np.uint64(64 - ORDER_BITS))
+                found[set_id], sizes[set_id] = np.sort(order.view(np.int64)), len(values)
+        found = {i: x for i, x in found.items() if 100 * len(x) >= percent * sizes[i]}
+        sets = np.fromiter(found, np.int64, len(found))
+        sizes = np.fromiter((sizes[i] for i in found), np.int64, len(found))
+        values = np.concatenate([np.empty(0, np.int64), *found.values()])
+        shared = np.fromiter(map(len, found.values()), np.int64, len(found))
         needed = -(-sizes * percent // 100)
-        shared = np.bincount(owner, minlength=len(sets))
-        fit = shared >= needed
-        values, owner = values[fit[owner]], owner[fit[owner]]
-        values = values[np.lexsort((values, owner))]
-        sets, sizes, needed, shared = sets[fit], sizes[fit], needed[fit], shared[fit]
         # Shingles of no other set come first in a prefix; the shared ones fill the rest of it.
         starts = np.append(0, np.cumsum(shared))[:-1]
         prefix = shared - needed + 1
@@ -312,17 +331,20 @@ def near_duplicates(docs: DataFrame, size: int = 3, percent: int = 90, chunk_byt
     links.  Rows that repeat a doc_id get each a row.  An empty table gives an
     empty result.  Other columns are ignored.
     """
-    texts = docs.select("doc_id", "text")
     doc_id = docs.schema["doc_id"].dataType.simpleString()
-    rows = staged(texts.mapInArrow(_sets(size), f"doc_id {doc_id}, n_shingles long, set_id long"), "sets")
+    rows = docs.select("doc_id", "text").mapInArrow(_sets(size), f"doc_id {doc_id}, n_shingles long, set_id long, text binary")
+    rows = staged(rows, "sets")
     chunks = group_count(docs, chunk_bytes)
-    packed = "sets array<long>, sizes array<int>, counts array<int>"
-    sets = (
-        texts.mapInArrow(_send(size, chunks), f"bucket int, {packed}, shingles binary")
+    texts = rows.where("text is not null").select("set_id", "text", F.pmod("set_id", F.lit(chunks)).cast("int").alias("chunk")).repartition("chunk")
+    told = (
+        texts.mapInArrow(_send(size, chunks), "bucket int, chunk int, codes binary")
         .groupBy("bucket")
-        .applyInArrow(_count(chunks), f"chunk int, bucket int, {packed}, shingles array<int>")
-        .groupBy("chunk")
-        .applyInArrow(_gather(percent), "set_id long, size long, shared long, group long, prefix array<long>, shingles array<long>")
+        .applyInArrow(_count, "chunk int, bucket int, codes binary, rarity binary")
+    )
+    sets = (
+        texts.groupBy("chunk")
+        .cogroup(told.groupBy("chunk"))
+        .applyInArrow(_gather(size, percent, chunks), "set_id long, size long, shared long, group long, prefix array<long>, shingles array<long>")
     )
     merged = linked_sets(staged(sets, "candidates"), percent)
     first = rows.groupBy("set_id").agg(F.min("doc_id").alias("first"))
@@ -331,7 +353,7 @@ def near_duplicates(docs: DataFrame, size: int = 3, percent: int = 90, chunk_byt
     least = first.groupBy("component").agg(F.min("first").alias("component_id"))
     named = first.join(least, "component").select("set_id", "component_id")
     alone = F.col("n_shingles") == 0
-    return rows.join(named, "set_id").select(
+    return rows.drop("text").join(named, "set_id").select(
         "doc_id", "n_shingles", F.when(alone, F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id")
     )
 
