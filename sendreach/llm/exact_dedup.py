@@ -37,7 +37,7 @@ def open_index(spark: SparkSession, folder: str, buckets: int = 64) -> str:
     return name
 
 
-def deduplicate(docs: DataFrame, index: str) -> DataFrame:
+def deduplicate(docs: DataFrame, index: str, delivery: str | None = None) -> DataFrame:
     """Judge every row of ``docs`` against the index and against each other.
 
     Returns a row for each input row: doc_id, keep_id (the document that
@@ -46,8 +46,12 @@ def deduplicate(docs: DataFrame, index: str) -> DataFrame:
     stays, and a row without one only if no other has one; a text that an earlier delivery brought is dropped.  Null and empty
     texts are equal.  Of rows that repeat a doc_id with the same text, one
     stays.  An empty table gives an empty result.  Other columns are ignored.
+
+    The texts are in the index before the result is read.  To be able to judge
+    a delivery again after its result was lost, give it a name of its own as
+    ``delivery``: texts stored under that name count as new.
     """
-    spark, delivery = docs.sparkSession, uuid.uuid4().hex
+    spark, delivery = docs.sparkSession, delivery or uuid.uuid4().hex
     rows = docs.select("doc_id", text_digest(F.col("text")).alias("digest"))
     rows = staged(rows.withColumn("row", F.monotonically_increasing_id()), "digests")
     texts = rows.groupBy("digest").agg(
@@ -60,12 +64,12 @@ def deduplicate(docs: DataFrame, index: str) -> DataFrame:
     )
     buckets = int(spark.sql(f"DESCRIBE EXTENDED {index}").where("col_name = 'Num Buckets'").first()["data_type"])
     fresh.repartition(buckets, "digest").write.insertInto(index)
-    known = texts.select("digest", "group_size").hint("merge").join(spark.table(index), "digest")
+    known = texts.select("digest", "group_size", "first.row").withColumnRenamed("row", "first_row").hint("merge").join(spark.table(index), "digest")
     return rows.join(known, "digest").select(
         "doc_id",
         "keep_id",
         "group_size",
-        ((F.col("delivery") == delivery) & (F.col("row") == F.col("keep_row"))).alias("kept"),
+        ((F.col("delivery") == delivery) & (F.col("row") == F.col("first_row"))).alias("kept"),
         F.col("digest").alias("text_sha256"),
     )
 

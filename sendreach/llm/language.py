@@ -95,6 +95,11 @@ def score_texts(rows: DataFrame, model: Model, markup: bool = False) -> DataFram
     return rows.mapInArrow(_score(model.weights, markup), f"{schema}, likely array<double>")
 
 
+def _guess(likely: Column) -> Column:
+    """The most likely language of a text; null for a text that tells nothing."""
+    return F.when(F.array_max(likely) > F.array_min(likely), _best(likely))
+
+
 def _best(values: Column) -> Column:
     """The position of the largest value, the first of equals."""
     return F.array_position(values, F.array_max(values)).cast("int") - 1
@@ -102,12 +107,12 @@ def _best(values: Column) -> Column:
 
 def host_priors(pages: DataFrame, count: int) -> DataFrame:
     """(host, tally, wider, pages): languages among each host's pages, and the prior of what lies above it."""
-    tally = F.array(*[F.sum((F.col("guess") == i).cast("double")) for i in range(count)])
-    total = pages.agg(tally.alias("tally"), F.count(F.lit(1)).alias("pages")).first()
+    tally = F.array(*[F.count_if(F.col("guess") == i).cast("double") for i in range(count)])
+    total = pages.agg(tally.alias("tally"), F.count("guess").alias("pages")).first()
     prior = F.array(*[F.lit(((x or 0.0) + 1) / (total["pages"] + count)) for x in total["tally"]])
 
     def counted(*keys: str) -> DataFrame:
-        return pages.groupBy(*keys).agg(tally.alias("tally"), F.count(F.lit(1)).alias("pages"))
+        return pages.groupBy(*keys).agg(tally.alias("tally"), F.count("guess").alias("pages"))
 
     smooth = F.zip_with("tally", "wider", lambda n, p: (n + SMOOTHING * p) / (F.col("pages") + SMOOTHING)).alias("wider")
     suffixes = counted("suffix").withColumn("wider", prior).select("suffix", smooth)
@@ -121,7 +126,7 @@ def identify_languages(pages: DataFrame, model: Model) -> DataFrame:
     Returns page_id, language, probability, text_language (by the text alone)
     and declared (by the markup; null if absent or unknown to the model).  A
     page's own guess does not count in its host's prior.  Null and empty pages
-    are judged by their host.  Repeated rows are judged alike.  An empty table
+    have no guess, count for nothing and are judged by their host.  Repeated rows are judged alike.  An empty table
     gives an empty result.  Other columns are ignored.
     """
     count = len(model.languages)
@@ -136,7 +141,7 @@ def identify_languages(pages: DataFrame, model: Model) -> DataFrame:
         F.element_at(labels, -1).alias("suffix"),
         (F.array_position(names, F.col("declared")).cast("int") - 1).alias("declared"),
         "likely",
-        _best(F.col("likely")).alias("guess"),
+        _guess(F.col("likely")).alias("guess"),
     )
     rows = staged(rows, "scored")
     # How often pages of a language declare each language, or none (-1).
@@ -144,8 +149,9 @@ def identify_languages(pages: DataFrame, model: Model) -> DataFrame:
     made = [[said.get((i, j), 0) + 1.0 for j in range(-1, count)] for i in range(count)]
     declares = F.array(*[F.array(*[F.lit(float(np.log(made[i][j] / sum(made[i])))) for i in range(count)]) for j in range(count + 1)])
     joined = rows.join(host_priors(rows, count), "host")
-    others = F.transform("tally", lambda n, i: n - (i == F.col("guess")).cast("double"))
-    prior = F.zip_with(others, "wider", lambda n, p: F.log((n + SMOOTHING * p) / (F.col("pages") - 1 + SMOOTHING)))
+    others = F.transform("tally", lambda n, i: n - F.coalesce((i == F.col("guess")).cast("double"), F.lit(0.0)))
+    own = F.col("guess").isNotNull().cast("int")
+    prior = F.zip_with(others, "wider", lambda n, p: F.log((n + SMOOTHING * p) / (F.col("pages") - own + SMOOTHING)))
     total = F.zip_with(F.zip_with("likely", prior, lambda a, b: a + b), declares[F.col("declared") + 1], lambda a, b: a + b)
     fused = joined.select("page_id", "guess", "declared", total.alias("total"))
     odds = F.aggregate(F.transform("total", lambda x: F.exp(x - F.array_max("total"))), F.lit(0.0), lambda a, b: a + b)
@@ -153,6 +159,6 @@ def identify_languages(pages: DataFrame, model: Model) -> DataFrame:
         "page_id",
         names[_best(F.col("total"))].alias("language"),
         (1 / odds).alias("probability"),
-        names[F.col("guess")].alias("text_language"),
+        F.get(names, F.col("guess")).alias("text_language"),
         F.get(names, F.col("declared")).alias("declared"),
     )

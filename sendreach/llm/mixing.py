@@ -133,11 +133,12 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, most_copies: int
     )
     before = Window.partitionBy("sources").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
     slices = slices.withColumn("before", F.coalesce(F.sum("words").over(before), F.lit(0))).drop("words")
+    # Documents meet the plan through their slices, so that no source has to meet in one task.
+    slices = slices.join(plan, "sources")
     within = Window.partitionBy("sources", "slice").orderBy("order", "doc_id", "size").rowsBetween(Window.unboundedPreceding, 0)
     middle = F.col("before") + F.sum("size").over(within) - F.col("size") / 2
     return (
         rows.join(slices, ["sources", "slice"])
-        .join(plan, "sources")
         .select(
             "doc_id",
             "sources",

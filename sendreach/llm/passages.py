@@ -28,6 +28,8 @@ from sendreach.llm.text import WordHashes, group_count, mixed, spread, utf8, win
 MINIMISER = 3
 #: Text dealt to one chunk and to one bucket, in bytes.
 CHUNK_BYTES = 8 << 20
+#: Stands for a missing doc_id; it comes after all others.
+NO_ID = (1 << 63) - 1
 
 
 def super_windows(hashes: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -170,11 +172,13 @@ def remove_repeated_passages(docs: DataFrame, size: int = 13, chunk_bytes: int =
     ``doc_id`` is an integer.  Returns a row for each input row: doc_id, n_words,
     n_removed and text (the words that stay, joined by one space).  Null texts,
     empty ones and those shorter than a window lose nothing.  Rows that repeat
-    a doc_id take nothing from each other.  An empty table gives an empty
+    a doc_id take nothing from each other; rows without one give way to all
+    others and take nothing from each other either.  An empty table gives an empty
     result.  Other columns are ignored.
     """
     chunks = group_count(docs, chunk_bytes)
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", spread(chunks, "doc_id").alias("chunk"))
+    doc_id = F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc_id")
+    docs = docs.select(doc_id, "text", spread(chunks, "doc_id", F.when(F.col("doc_id").isNull(), F.col("text"))).alias("chunk"))
     docs = docs.repartition("chunk")
     sent = docs.mapInArrow(
         _send(size, chunks), "bucket int, chunk int, strings binary, doc_ids array<long>, common array<boolean>"
@@ -184,6 +188,7 @@ def remove_repeated_passages(docs: DataFrame, size: int = 13, chunk_bytes: int =
         docs.groupBy("chunk")
         .cogroup(told.groupBy("chunk"))
         .applyInArrow(_cut(size), "doc_id long, n_words long, n_removed long, text string")
+        .withColumn("doc_id", F.nullif("doc_id", F.lit(NO_ID)))
     )
 
 

@@ -102,6 +102,22 @@ def test_exact_copies_within_and_between_deliveries(spark, docs, rows):
     assert {r["doc_id"]: (r["kept"], r["keep_id"]) for r in exact_dedup.deduplicate(later, index).collect()} == {900: (False, 3), 901: (True, 901)}
 
 
+def test_a_delivery_may_be_judged_again(spark, docs):
+    """The result was lost after the index had taken the texts in."""
+    index = exact_dedup.open_index(spark, fresh_folder(spark, "index"), buckets=4)
+    judge = lambda name: sorted(map(tuple, exact_dedup.deduplicate(docs, index, name).collect()))
+    first = judge("monday")
+    assert judge("monday") == first and any(r[3] for r in first)
+    assert not any(r[3] for r in judge("tuesday"))
+
+
+def test_passages_of_documents_without_id(spark):
+    passage = " ".join(f"word{i}" for i in range(20))
+    rows = [(4, passage + " end"), (None, "one " + passage), (None, "two " + passage), (None, None)]
+    got = passages.remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((str(r["doc_id"]), r["text"]) for r in got) == [("4", rows[0][1]), ("None", ""), ("None", "one"), ("None", "two")]
+
+
 def test_documents_without_id_are_kept(spark):
     rnd = random.Random(3)
     a, b, c, d = (" ".join(rnd.choice(WORDS) + str(rnd.randrange(40)) for _ in range(60)) for _ in range(4))
@@ -281,10 +297,14 @@ def test_language_by_text_and_by_host(spark, smallest):
     held_out = language.score_texts(docs.where("doc_id % 2 = 1").select("lang", "text"), model).collect()
     right = sum(model.languages[int(np.argmax(r["likely"]))] == r["lang"] for r in held_out)
     assert right >= 0.95 * len(held_out)
-    text = docs.where("lang = 'de'").first()["text"]
-    pages = [(i, f"http://zeitung.test/{i}", f"<html><p>{text}") for i in range(9)] + [(9, "http://zeitung.test/x", None), (10, None, None)]
-    got = {r["page_id"]: r["language"] for r in language.identify_languages(spark.createDataFrame(pages, "page_id long, url string, html string"), model).collect()}
-    assert len(got) == 11 and got[9] == "de"
+    assert model.languages[0] != "fr"
+    text = docs.where("lang = 'fr'").first()["text"]
+    # Many blank pages beside one French one: they must not vote.
+    pages = [(0, "http://journal.test/0", f"<html><p>{text}")] + [(i, f"http://journal.test/{i}", [None, "", "<html></html>"][i % 3]) for i in range(1, 13)]
+    pages.append((13, None, None))
+    got = {r["page_id"]: r for r in language.identify_languages(spark.createDataFrame(pages, "page_id long, url string, html string"), model).collect()}
+    assert len(got) == 14 and {got[i]["language"] for i in range(13)} == {"fr"}
+    assert got[0]["text_language"] == "fr" and got[1]["text_language"] is None and got[13]["language"] in model.languages
 
 
 def test_empty_tables_give_empty_results(spark, docs, tokenizer):
