@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.text import fold_keyword
-from .matching import pairs_of
+from .asof import latest_earlier
+from .matching import match_frame, pairs_of
 from .stats import conversion, top_k
 
 #: Keywords of one image that a task compares with all others of that image.
@@ -113,3 +114,35 @@ def keyword_corrections(results: DataFrame, factor: int = 10) -> DataFrame:
     return near.groupBy("keyword", "searches", "sent").agg(best).select(
         "keyword", "best.intended", F.col("best.distance").alias("edits"), "searches", "sent", (-F.col("best.rank")).alias("intended_sent")
     )
+
+
+def search_steps(searches: DataFrame, fetches: DataFrame) -> DataFrame:
+    """Distinct searches by folded keyword, and whether each led to a send: ``searcher, sec, keyword, sent``.
+
+    ``searcher`` is a struct of ``ip`` and ``app_name``.
+    """
+    spelt = searches.select("keyword").distinct().withColumn("folded", fold_keyword(F.col("keyword")))
+    sent = match_frame(searches, fetches, by=(), how="inner", fetch_by=()).select("ip", F.col("s_sec").alias("sec")).distinct()
+    rows = searches.join(spelt.filter(F.col("folded") != ""), "keyword").select("ip", "app_name", "sec", "folded").distinct()
+    return rows.join(sent.withColumn("sent", F.lit(True)), ["ip", "sec"], "left").select(
+        F.struct("ip", "app_name").alias("searcher"), "sec", F.col("folded").alias("keyword"), F.coalesce("sent", F.lit(False)).alias("sent")
+    )
+
+
+def search_refinements(steps: DataFrame, within: int = 300) -> DataFrame:
+    """What people search for next after a search without a send, and how often that led to one.
+
+    ``steps`` is a stored result of :func:`search_steps`.  The next search of
+    the same address in the same app counts if it comes less than ``within``
+    seconds later and has another keyword; of several at one second the first
+    by code point is next.
+    """
+    seconds = steps.groupBy("searcher", "sec").agg(F.min(F.struct("keyword", "sec", "sent")).alias("step"))
+    # Seen backwards in time, the next search is the latest earlier one.
+    backwards = seconds.withColumn("sec", -F.col("sec"))
+    following = latest_earlier(backwards, "searcher", "step", "next").select("searcher", (-F.col("sec")).alias("sec"), "next")
+    tried = steps.filter(~F.col("sent")).join(following, ["searcher", "sec"])
+    tried = tried.filter((F.col("next.sec") - F.col("sec") < within) & (F.col("next.keyword") != F.col("keyword")))
+    return tried.groupBy("keyword", F.col("next.keyword").alias("next_keyword")).agg(
+        F.count(F.lit(1)).alias("times"), F.count_if("next.sent").alias("helped")
+    )

@@ -15,6 +15,8 @@ resumes them.
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -628,6 +630,26 @@ def scripted_clients(spark: SparkSession, folder: str) -> DataFrame:
     return rhythm.scripted_clients(storage.checkpoint_table(gaps, storage.fresh_folder(spark, "client-gaps")))
 
 
+def search_refinements(spark: SparkSession, folder: str) -> DataFrame:
+    """What people search for next when a search led to no send, and whether that helped."""
+    steps = suggestions.search_steps(_searches(spark, folder), _fetches(spark, folder))
+    return suggestions.search_refinements(storage.checkpoint_table(steps, storage.fresh_folder(spark, "search-steps")))
+
+
+def text_logs_to_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Write both text logs in the layout of the Parquet exports and return all parsed lines."""
+    return stored.convert_text_logs(_api_lines(spark, folder), _cdn_lines(spark, folder), storage.fresh_folder(spark, "converted-logs"))
+
+
+def pseudonymised_logs(spark: SparkSession, folder: str, key: bytes | None = None) -> DataFrame:
+    """Write both exports with pseudonyms for addresses and return the CDN log.
+
+    Logs written with one ``key`` can be joined; without one, a new key is made and forgotten.
+    """
+    path = storage.fresh_folder(spark, "pseudonymised-logs")
+    return stored.write_pseudonymised_logs(_api(spark, folder), _cdn(spark, folder), key or secrets.token_bytes(32), path)
+
+
 # --- streams --------------------------------------------------------------------------------
 
 

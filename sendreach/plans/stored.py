@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.times import seconds_to_day, seconds_to_ts
-from ..operators import ingest, receivers
+from ..operators import convert, ingest, privacy, receivers
 from ..sources.storage import checkpoint_table, fresh_folder, path_exists
 
 SEARCHES_SCHEMA = "ip string, ts timestamp, keyword string, app_name string, day date"
@@ -98,3 +98,25 @@ def add_daily_receivers(spark: SparkSession, frame: DataFrame, path: str) -> Non
         if last is not None:
             days = days.filter(F.col("day") > F.lit(last))
     days.repartition("day").write.mode("append").partitionBy("day").parquet(path)
+
+
+def convert_text_logs(api_lines: DataFrame, cdn_lines: DataFrame, path: str) -> DataFrame:
+    """Write text logs in the layout of the Parquet exports; return the parts of all lines that fit.
+
+    ``<path>/api_requests.parquet`` and ``<path>/cdn_requests.parquet`` can be
+    read by every job on the exports; lines that do not fit their layout go to
+    ``<path>/quarantine`` as they are.
+    """
+    rows = convert.parsed_lines(api_lines, "api").unionByName(convert.parsed_lines(cdn_lines, "cdn"))
+    rows = checkpoint_table(rows, f"{path}/lines")
+    good = rows.filter("fits").drop("fits", "value")
+    convert.as_api_requests(good.filter("log = 'api'")).write.parquet(f"{path}/api_requests.parquet")
+    convert.as_cdn_requests(good.filter("log = 'cdn'")).write.parquet(f"{path}/cdn_requests.parquet")
+    rows.filter("NOT fits").select("log", "value").write.parquet(f"{path}/quarantine")
+    return good
+
+
+def write_pseudonymised_logs(api: DataFrame, cdn: DataFrame, key: bytes, path: str) -> DataFrame:
+    """Write copies of both exports with pseudonyms for addresses; return that of the CDN log."""
+    privacy.with_pseudonyms(api, key).write.parquet(f"{path}/api_requests.parquet")
+    return checkpoint_table(privacy.with_pseudonyms(cdn, key), f"{path}/cdn_requests.parquet")
