@@ -12,7 +12,9 @@ reported itself: its secret is.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -66,9 +68,11 @@ def weak_spans(text: str) -> list[tuple[str, int, int]]:
     return found
 
 
-def overlaps(span: tuple[str, int, int], others: list[tuple[str, int, int]]) -> bool:
-    """Whether ``span`` has characters in common with any of the ``others``."""
-    return any(span[1] < stop and start < span[2] for _, start, stop in others)
+def overlapped(spans: list[tuple[str, int, int]], others: list[tuple[str, int, int]]) -> list[bool]:
+    """For each span, whether it has characters in common with any of ``others``, which are in order of their starts."""
+    starts = [start for _, start, _ in others]
+    furthest = list(accumulate((stop for _, _, stop in others), max, initial=0))
+    return [furthest[bisect_left(starts, stop)] > start for _, start, stop in spans]
 
 
 def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -83,8 +87,9 @@ def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         weak, covered = [], []
         for text, secrets in zip(texts, strong, strict=True):
             found = weak_spans(text)
-            covered.append([x for x in found if overlaps(x, secrets)])
-            weak.append([x for x in found if not overlaps(x, secrets)] if covered[-1] else found)
+            hidden = overlapped(found, secrets)
+            covered.append([x for x, h in zip(found, hidden, strict=True) if h])
+            weak.append([x for x, h in zip(found, hidden, strict=True) if not h])
         yield pa.RecordBatch.from_arrays(
             [batch.column("doc_id"), listed(strong), listed(weak), listed(covered)], ["doc_id", "strong", "weak", "covered"]
         )

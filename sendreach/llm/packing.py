@@ -93,17 +93,20 @@ def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 2048, group_
     each piece: doc_id, start (ids of its document before it), doc_tokens (ids
     of its document), ids (packed little-endian unsigned 32-bit integers),
     sequence_id and offset (ids before it in its sequence, without gaps).  Rows
-    that repeat a doc_id are packed each for itself; reruns agree.  An empty
+    that repeat a doc_id or lack one are packed each for itself; reruns agree.  An empty
     table gives an empty result.  Other columns are ignored.
     """
     groups = group_count(docs, group_bytes)
     doc_id = docs.schema["doc_id"].dataType.simpleString()
-    pieces = docs.select("doc_id", "text", spread(groups, "doc_id", seed=seed).alias("group")).mapInArrow(
+    # Rows without a doc_id are dealt by their text; a null adds nothing to the hash of the others.
+    unnamed = F.col("doc_id").isNull()
+    group = spread(groups, "doc_id", F.when(unnamed, F.col("text")), seed=seed).alias("group")
+    pieces = docs.select("doc_id", "text", group).mapInArrow(
         _pieces(tokenizer, capacity), f"doc_id {doc_id}, start long, doc_tokens long, ids binary, group int"
     )
     # Only the rest of a long document must share a group with others; whole sequences are dealt evenly.
     whole = F.octet_length("ids") == 4 * capacity
-    pieces = pieces.withColumn("group", F.when(whole, spread(groups, "doc_id", "start", seed=seed)).otherwise(F.col("group")))
+    pieces = pieces.withColumn("group", F.when(whole, spread(groups, "doc_id", "start", F.when(unnamed, F.col("ids")), seed=seed)).otherwise(F.col("group")))
     return pieces.groupBy("group").applyInArrow(
         _packed(capacity), f"doc_id {doc_id}, start long, doc_tokens long, ids binary, sequence_id long, offset long"
     )

@@ -5,7 +5,6 @@ All texts, credentials and addresses here are made up for the tests.
 
 from __future__ import annotations
 
-import glob
 import hashlib
 import os
 import random
@@ -16,6 +15,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.models import WordLevel
 
 from sendreach.llm import credentials, exact_dedup, language, line_rules, link_graph, mixing, near_dups, packing, passages, shards
 from sendreach.sources.storage import fresh_folder
@@ -169,6 +169,22 @@ def test_addresses_with_secrets_complete_bare_keys(spark):
     assert got == {0: "hex:25:65,key:66:102", 1: "key:0:36,assign:60:74", 2: "hex:0:40"}
 
 
+def test_overlaps_equal_all_pairs():
+    rnd = random.Random(8)
+    for _ in range(300):
+        make = lambda: sorted(("x", a, a + rnd.randrange(1, 12)) for a in rnd.choices(range(60), k=rnd.randrange(6)))
+        spans, others = make(), make()
+        want = [any(a < d and c < b for _, c, d in others) for _, a, b in spans]
+        assert credentials.overlapped(spans, others) == want
+
+
+def test_many_credentials_in_one_text(spark):
+    """Made-up tokens and addresses, 20,000 of each in one text."""
+    text = " ".join(f"token={i:08d} ann{i}@mail.example" for i in range(20_000))
+    found = credentials.find_credentials(spark.createDataFrame([(1, text)], "doc_id long, text string")).first()
+    assert (len(found["strong"]), len(found["linked"])) == (20_000, 20_000)
+
+
 def test_line_rules_measure_and_clean(spark, docs, rows):
     prose = (
         "The sun was calm on the first day, and all went home by the old road.\n"
@@ -276,19 +292,57 @@ def test_packing_loses_no_token(docs, rows, tokenizer):
     assert max(places.values()) <= 256
 
 
+def test_packing_spreads_documents_without_id(spark, tokenizer):
+    texts = [f"{WORDS[i % 9]} {i} " * 40 for i in range(60)]
+    table = spark.createDataFrame([(None, t) for t in texts], "doc_id long, text string")
+    pieces = packing.pack_documents(table, tokenizer, capacity=64, group_bytes=4000).collect()
+    assert len({r["sequence_id"] >> 32 for r in pieces}) > 3
+    plain = Tokenizer.from_file(tokenizer)
+    want = Counter(x for t in texts for x in plain.encode(t, add_special_tokens=False).ids + [1])
+    assert Counter(np.frombuffer(b"".join(r["ids"] for r in pieces), np.uint32).tolist()) == want
+
+
 def test_training_order_is_a_permutation_of_whole_records(spark, docs, rows, tokenizer):
     for count in (1, 2, 3, 100, 1025):
         assert sorted(shards.permuted(np.arange(count), count, 9).tolist()) == list(range(count))
-    folder = "file://" + fresh_folder(spark, "shards").removeprefix("file:")
-    got = shards.write_training_order(docs, tokenizer, folder, length=64, shard_records=50).collect()
-    assert sorted(r["slot"] for r in got) == list(range(len(got)))
-    assert {i for r in got for i in r["doc_ids"]} == {i for i, *_ in rows}
-    files = sorted(glob.glob(folder.removeprefix("file://") + "/shard-*.bin"))
-    ids = np.concatenate([np.fromfile(f, np.uint16) for f in files])
-    assert len(ids) == 64 * len(got)
     plain = Tokenizer.from_file(tokenizer)
-    want = Counter(x for _, t, *_ in rows for x in plain.encode(t or "", add_special_tokens=False).ids + [1])
-    assert Counter(ids[ids > 0].tolist()) == want
+    coded = {i: plain.encode(t or "", add_special_tokens=False).ids + [1] for i, t, *_ in rows}
+
+    def written(table):
+        folder = "file://" + fresh_folder(spark, "shards").removeprefix("file:")
+        got = shards.write_training_order(table, tokenizer, folder, length=64, shard_records=50).orderBy("slot").collect()
+        read = lambda start: [x.tolist() for x in shards.read_training_order(folder, tokenizer, start, length=64, shard_records=50)]
+        return got, read
+
+    got, read = written(docs)
+    records = read(0)
+    assert [r["slot"] for r in got] == list(range(len(records))) and len(records) > 100
+    assert read(77) == records[77:] and read(100) == records[100:] and read(len(records)) == []
+    for r, record in zip(got, records, strict=True):
+        assert (r["shard"], r["byte_offset"]) == (r["slot"] // 50, r["slot"] % 50 * 128)
+        assert record[r["size"] :] == [0] * (64 - r["size"])
+        # A record is a run of the ids of its documents, from the first one to the last.
+        joined = [x for i in r["doc_ids"] for x in coded[i]]
+        places = range(len(coded[r["doc_ids"][0]]))
+        ends = len(joined) - len(coded[r["doc_ids"][-1]])
+        assert any(joined[at : at + r["size"]] == record[: r["size"]] and at + r["size"] > ends for at in places)
+    used = Counter(x for r, record in zip(got, records, strict=True) for x in record[: r["size"]])
+    assert used == Counter(x for ids in coded.values() for x in ids)
+    # Another layout of the input, as on another cluster, changes nothing.
+    again, read = written(docs.repartition(7, "text"))
+    assert again == got and read(0) == records
+
+
+def test_training_order_without_ids_and_with_large_vocabularies(spark, tokenizer, tmp_path):
+    """A vocabulary made up for the test, with ids above 16 bits."""
+    assert shards.id_type(tokenizer).itemsize == 2
+    large = Tokenizer(WordLevel({"[UNK]": 0, "sun": 70_000, "moon": 5}, unk_token="[UNK]"))
+    large.save(str(tmp_path / "large.json"))
+    assert shards.id_type(str(tmp_path / "large.json")).itemsize == 4
+    table = spark.createDataFrame([(None, "sun"), (None, "sun"), (None, None), (3, "sun")], "doc_id long, text string")
+    folder = "file://" + fresh_folder(spark, "shards").removeprefix("file:")
+    got = shards.write_training_order(table, tokenizer, folder).collect()
+    assert sorted(str(i) for r in got for i in r["doc_ids"]) == ["3", "None", "None", "None"]
 
 
 def test_language_by_text_and_by_host(spark, smallest):
