@@ -72,7 +72,7 @@ def _sequences(path: str, length: int, kind: np.dtype) -> Callable[[Iterator[pa.
     """Join the documents of each group end to end and cut the ids into even sequences."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens, codec, end = word_tokens(path), zstandard.ZstdCompressor(level=1), END.to_bytes(4, "little")
+        tokens, codec, end = word_tokens(path), zstandard.ZstdCompressor(), END.to_bytes(4, "little")
 
         def table(group: int, place: int, docs: list[list[int]], size: int, ids: np.ndarray) -> pa.RecordBatch:
             """Compressed records for their way to the shards; ``size`` ids of each are no padding."""
