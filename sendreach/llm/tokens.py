@@ -8,11 +8,19 @@ from __future__ import annotations
 
 import re
 from functools import lru_cache
+from struct import pack
+from unicodedata import is_normalized
 
 from tokenizers import Tokenizer
 
 #: A word that ends in one mark after an ASCII letter or digit; the mark is a token of its own.
 MARKED = re.compile(rb"(.*[A-Za-z0-9])([.,;:!?|)])", re.S)
+#: The marks of MARKED, which no letter before them joins.
+MARKS = frozenset(".,;:!?|)")
+#: The character that stands for each byte in the tokenizer's vocabulary: itself where it is
+#: printable, and otherwise the next one from U+0100 on.
+PRINTABLE = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+BYTE_SIGNS = {byte: 0x100 + i for i, byte in enumerate(sorted({*range(0x100)} - PRINTABLE))}
 #: Words kept by one task before it starts anew.
 CACHED_WORDS = 500_000
 
@@ -37,9 +45,16 @@ class WordTokens(dict):
             self[word] = found = self[marked[1]] + self[marked[2]]
             return found
         else:
-            parts = self.splitter.pre_tokenize_str(self.normalizer.normalize_str(word.decode()))
-            ids = [x.id for part, _ in parts for x in self.model.tokenize(part)]
-        self[word] = found = b"".join([x.to_bytes(4, "little") for x in ids])
+            text = word.decode()
+            if text[-1] in MARKS and text[:-1].lower().isalpha():
+                self[word] = found = self[word[:-1]] + self[word[-1:]]
+                return found
+            if text.isalpha() and text.islower() and is_normalized("NFC", text):  # one part, and its bytes stay
+                ids = [x.id for x in self.model.tokenize(word.decode("latin-1").translate(BYTE_SIGNS))]
+            else:
+                parts = self.splitter.pre_tokenize_str(self.normalizer.normalize_str(text))
+                ids = [x.id for part, _ in parts for x in self.model.tokenize(part)]
+        self[word] = found = pack(f"<{len(ids)}I", *ids)
         return found
 
     def of(self, text: bytes) -> bytes:

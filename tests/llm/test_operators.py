@@ -18,6 +18,7 @@ from tokenizers import Tokenizer
 from tokenizers.models import WordLevel
 
 from sendreach.llm import credentials, exact_dedup, language, line_rules, link_graph, mixing, near_dups, packing, passages, shards
+from sendreach.llm.tokens import word_tokens
 from sendreach.sources.storage import fresh_folder
 
 SCHEMA = "doc_id long, text string, lang string, source string, digest string, row long"
@@ -292,6 +293,16 @@ def test_packing_loses_no_token(docs, rows, tokenizer):
     assert max(places.values()) <= 256
 
 
+def test_word_tokens_equal_whole_texts(tokenizer):
+    """Made-up words of letters, marks, accents, other scripts and loose combining marks."""
+    rnd, plain, tokens = random.Random(4), Tokenizer.from_file(tokenizer), word_tokens(tokenizer)
+    signs = "abcdeéèçäößàÅÉİıſŉǆªº·ñøœ北京あкдשกิ\u0301\u0308ー0१9.,;:!?|)('…«»-'s't’_\x00\xad\xa0\u2028"
+    for _ in range(6000):
+        text = " ".join("".join(rnd.choices(signs, k=rnd.randrange(1, 6))) for _ in range(3))
+        got = np.frombuffer(tokens.of(text.encode()), np.uint32).tolist()
+        assert got == plain.encode(text, add_special_tokens=False).ids, text
+
+
 def test_packing_spreads_documents_without_id(spark, tokenizer):
     texts = [f"{WORDS[i % 9]} {i} " * 40 for i in range(60)]
     table = spark.createDataFrame([(None, t) for t in texts], "doc_id long, text string")
