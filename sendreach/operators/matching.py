@@ -130,10 +130,23 @@ def pairs_of(frame: DataFrame) -> DataFrame:
 def matched_fetches(searches: DataFrame, fetches: DataFrame) -> DataFrame:
     """One row per fetch group with its match count: ``ip, jb, sec, url, n_f, m``.
 
-    Searches take part by second only, so a fetch meets nine rows at most,
-    however many keywords its address searched for.
+    The searches of an address and bucket are one row with a count for each
+    second that the bucket's fetches can match.  A fetch group thus meets one
+    row at most and adds up its part of the counts, so no task has to sort or
+    group the pairs.
     """
-    return fetch_level(match_frame(searches, fetches, by=()))
+    lo, hi = SEND_WINDOW
+    width = hi - lo
+    f = fetch_groups(fetches, lo, hi)
+    first = F.floor((F.col("sec") + lo) / width)
+    placed = searches.select("ip", "sec", F.explode(F.array(first, first + 1)).alias("jb"))
+    second = F.col("sec") - F.col("jb") * width + hi - 1
+    counts = F.array(*[F.count_if(second == i) for i in range(2 * width - 2)])
+    s = placed.groupBy(F.col("ip").alias("_s_ip"), F.col("jb").alias("_s_jb")).agg(counts.alias("_counts"))
+    joined = f.join(s, (f["ip"] == s["_s_ip"]) & (f["jb"] == s["_s_jb"]), "left")
+    start = (F.col("sec") - F.col("jb") * width + 1).cast("int")
+    matches = F.aggregate(F.slice("_counts", start, width - 1), F.lit(0).cast("long"), lambda total, n: total + n)
+    return joined.select("ip", "jb", "sec", "url", "n_f", F.coalesce(matches, F.lit(0)).cast("long").alias("m"))
 
 
 def fetch_level(frame: DataFrame) -> DataFrame:

@@ -196,3 +196,24 @@ def test_repeated_rows_beyond_one_block(spark):
     rows = spark.createDataFrame([("a", 2 * REPEAT_BLOCK + 3), ("b", 0), ("c", 1)], "k string, n long")
     got = {r["k"]: r["count"] for r in repeat_rows(rows, rows["n"]).groupBy("k").count().collect()}
     assert got == {"a": 2 * REPEAT_BLOCK + 3, "c": 1}
+
+
+@pytest.mark.parametrize("seed", [3, 4])
+def test_matched_fetches_count_searches_without_pairing_rows(spark, capsys, seed):
+    searches, fetches = make_rows(seed)
+    # Seconds before 1970 and every gap around the window, with a busy second of searches.
+    searches += [("10.0.0.5", second, "cat", "abc") for second in (-7, 0, 100) for _ in range(3)]
+    fetches += [("10.0.0.5", second + gap, "https://img.example/c.gif") for second in (-7, 0, 100) for gap in range(-2, 13)]
+    s = spark.createDataFrame(searches, "ip string, sec long, keyword string, app_name string")
+    f = spark.createDataFrame(fetches, "ip string, sec long, url string")
+    matched = matching.matched_fetches(s, f)
+    expected = {
+        row: (n, sum(x[0] == row[0] and 0 < row[1] - x[1] < 10 for x in searches)) for row, n in Counter(fetches).items()
+    }
+    rows = matched.collect()
+    assert len(rows) == len(expected)
+    assert {(r.ip, r.sec, r.url): (r.n_f, r.m) for r in rows} == expected
+    capsys.readouterr()
+    matched.explain()
+    # Pairs would have to be sorted for a window, which takes most of a task's memory.
+    assert "Window" not in capsys.readouterr().out
