@@ -11,13 +11,16 @@ estimate is asked for; no step gathers a whole group into one task.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.text import fold_keyword
-from ..functions.times import seconds_to_day, seconds_to_ts
+from ..functions.times import SECONDS_PER_DAY, seconds_to_day, seconds_to_ts
 from .lookup import BROADCAST_MAX_ROWS
 from .matching import attribution_groups, fetch_level, match_frame, pairs_of, unmatched_fetches
 from .reach import later_counts, suffix_counts, tag_sends_and_receipts
@@ -420,6 +423,50 @@ def _tag(df: DataFrame, query: bool, weight: str) -> DataFrame:
     )
 
 
+def sends_with_receipts(sends: DataFrame, receipts: DataFrame, chunk: int = 7 * SECONDS_PER_DAY) -> DataFrame:
+    """Each app's sends of an image beside the image's receipts: ``app_name, sends, receipts``.
+
+    ``sends`` and ``receipts`` become lists by time chunk, so the lists of a
+    popular image stay bounded; sends meet the chunks from their own on.
+    """
+    at = F.floor(F.col("sec") / chunk)
+    s = sends.groupBy("url", "app_name", at.alias("_a_c")).agg(F.collect_list(F.struct("sec", F.col("a_n").alias("n"))).alias("sends"))
+    r = receipts.groupBy("url", at.alias("_r_c")).agg(F.sort_array(F.collect_list(F.struct("sec", F.col("r_n").alias("n")))).alias("receipts"))
+    return s.join(r, "url").filter(F.col("_r_c") >= F.col("_a_c")).select("app_name", "sends", "receipts")
+
+
+def _links_within(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many links of each app have a delay of at most each of its ``delays``."""
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        (a_row, a_sec, a_n), (r_row, r_sec, r_n) = (
+            (pc.list_parent_indices(x).to_numpy(), *(x.flatten().field(i).to_numpy() for i in (0, 1)))
+            for x in (batch.column("sends"), batch.column("receipts"))
+        )
+        # One sorted array holds the receipts of all rows, each row in a range of its own.
+        first, last = r_sec.min(), r_sec.max()
+        width = last - first + 2
+        keys, received = r_row * width + r_sec - first, np.concatenate([[0], np.cumsum(r_n)])
+
+        def until(sec: np.ndarray) -> np.ndarray:
+            return received[np.searchsorted(keys, a_row * width + np.clip(sec - first, -1, width - 2), "right")]
+
+        names = batch.column("app_name").dictionary_encode()
+        app, before = names.indices.to_numpy()[a_row], until(a_sec)
+        _, rows = np.unique(names.indices.to_numpy(), return_index=True)
+        delays = batch.column("delays").take(pa.array(rows)).to_pylist()
+        most = max(map(len, delays))
+        grid = np.array([x + [0] * (most - len(x)) for x in delays], np.int64)
+        found = np.zeros_like(grid)
+        for k in range(most):
+            np.add.at(found[:, k], app, a_n * (until(a_sec + grid[app, k]) - before))
+        real = np.arange(most) < np.array([[len(x)] for x in delays])
+        yield pa.RecordBatch.from_arrays(
+            [names.dictionary.take(pa.array(np.nonzero(real)[0])), pa.array(grid[real]), pa.array(found[real])], ["app_name", "t", "found"]
+        )
+
+
 def receipt_delay_quantiles(
     frame: DataFrame,
     quantiles: Sequence[float] = (0.5, 0.9, 0.99),
@@ -430,11 +477,10 @@ def receipt_delay_quantiles(
 
     A link is a (receipt row, attribution row) pair of the same url with the
     receipt strictly later; its delay is the difference of their times.
-    No link is ever produced.  The number of links of an app with delay at
-    most ``t`` is ``links - sum(a_n * later(a.sec + t))`` over its
-    attribution groups, where ``later`` is the receipt suffix count of
-    :func:`sendreach.operators.reach.suffix_counts`; one pass evaluates that
-    for ``fanout`` thresholds per app and open interval at once.  Each quantile
+    No link is ever produced.  Sends are stored once beside the receipts of
+    their image; a pass reads them where they lie and counts, by search in the
+    sorted receipts, the links with delay at most ``t`` for ``fanout``
+    thresholds per app and open interval at once.  Each quantile
     is the smallest delay whose count reaches ``q * links``, found by a
     ``fanout``-ary search that narrows its interval ``fanout``-fold per pass,
     so the number of passes grows with the logarithm of the time span only.
@@ -454,15 +500,10 @@ def receipt_delay_quantiles(
         "delay-sends",
     )
     events = _tag(receipts, False, "r_n").select("url", "sec", "_q", "_ew")
-
-    def above(shifted: DataFrame, by: Sequence[str]) -> DataFrame:
-        """Sum of ``a_n * later`` per ``by`` for query rows at ``sec``."""
-        rows = _tag(shifted, True, "a_n").unionByName(events, allowMissingColumns=True)
-        counted = suffix_counts(rows, [["url"]])
-        return counted.groupBy(*by).agg(F.sum(F.col("a_n") * F.col("later_0")).alias("_above"))
-
-    links = above(sends, ["app_name"]).select("app_name", F.col("_above").alias("links"))
+    counted = suffix_counts(_tag(sends, True, "a_n").unionByName(events, allowMissingColumns=True), [["url"]])
+    links = counted.groupBy("app_name").agg(F.sum(F.col("a_n") * F.col("later_0")).alias("links"))
     links = keep(links.filter(F.col("links") > 0), "delay-links")
+    meetings = keep(sends_with_receipts(sends, receipts), "delay-meetings")
     first_send = sends.agg(F.min("sec")).first()[0]
     last_receipt = receipts.agg(F.max("sec")).first()[0]
     longest = max(int((last_receipt or 0) - (first_send or 0)), 1)
@@ -486,19 +527,15 @@ def receipt_delay_quantiles(
             "app_name", "lo", "hi", F.explode(F.sequence(F.lit(1), F.lit(fanout))).alias("_k")
         )
         # Quantiles of one app share its thresholds: a count serves all of them.
-        grid = steps.select(
-            "app_name",
-            (F.col("lo") + F.ceil((F.col("hi") - F.col("lo")) * F.col("_k") / fanout)).cast("long").alias("t"),
-        ).distinct()
-        # The grid has at most fanout rows per open interval: a proven bound.
+        t = (F.col("lo") + F.ceil((F.col("hi") - F.col("lo")) * F.col("_k") / fanout)).cast("long")
+        grid = steps.groupBy("app_name").agg(F.collect_set(t).alias("delays"))
+        # The grid has at most a row for each open interval: a proven bound.
         if still_open * fanout <= BROADCAST_MAX_ROWS:
             grid = F.broadcast(grid)
-        shifted = sends.join(grid, "app_name").select(
-            "url", (F.col("sec") + F.col("t")).alias("sec"), "app_name", "t", "a_n"
-        )
-        counts = above(shifted, ["app_name", "t"]).join(
+        found = meetings.join(grid, "app_name").mapInArrow(_links_within, "app_name string, t long, found long")
+        counts = found.groupBy("app_name", "t").agg(F.sum("found").alias("_c")).join(
             open_.select("app_name", "links", "q"), "app_name"
-        ).select("app_name", "q", "t", (F.col("links") - F.col("_above")).alias("_c"), "links")
+        )
         reached = F.col("_c") >= F.col("q") * F.col("links")
         bounds = counts.groupBy("app_name", "q").agg(
             F.max(F.when(~reached, F.col("t"))).alias("_lo"),

@@ -150,3 +150,34 @@ def test_delay_quantiles_against_links(spark, smallest):
             below = sum(n for k, n in delays.items() if k < d)
             at_most = sum(n for k, n in delays.items() if k <= d)
             assert d in delays and below <= (quantile + 0.01) * total and at_most >= (quantile - 0.01) * total
+
+
+def test_delay_passes_do_not_shuffle_sends_again(spark, capsys, tmp_path):
+    from sendreach.operators import matching, stats
+    from sendreach.sources import checkpoint_table
+
+    day = 86400
+    searches = [("10.0.0.1", 5 * day + 50 * i, "cat", app) for i in range(20) for app in ("one", "two")]
+    fetches = [("10.0.0.1", 5 * day + 50 * i + 3, "a") for i in range(20)]
+    received = [("10.0.0.2", 5 * day + 997 * i * i, "a") for i in range(60)]
+    frame = matching.match_frame(
+        spark.createDataFrame(searches, "ip string, sec long, keyword string, app_name string"),
+        spark.createDataFrame(fetches + received, "ip string, sec long, url string"),
+    )
+    plans = {}
+
+    def store(df, name):
+        capsys.readouterr()
+        df.explain()
+        plans[name] = capsys.readouterr().out
+        return checkpoint_table(df, f"{tmp_path}/{name}")
+
+    got = {r.app_name: r for r in stats.receipt_delay_quantiles(frame, store=store).collect()}
+    # Both apps search before each send, so each send counts twice for each app.
+    delays = sorted(r[1] - f[1] for f in fetches for r in received if r[1] > f[1] for _ in range(2))
+    for app in ("one", "two"):
+        assert got[app].links == len(delays)
+        for q, found in ((0.5, got[app].p50_s), (0.9, got[app].p90_s), (0.99, got[app].p99_s)):
+            assert found == next(d for d in delays if sum(x <= d for x in delays) >= q * len(delays))
+    passes = [plan for name, plan in plans.items() if name.startswith("delay-intervals")]
+    assert passes and not any("Window" in plan for plan in passes)
