@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from tokenizers.models import WordLevel
 
-from sendreach.llm import credentials, exact_dedup, language, line_rules, link_graph, mixing, near_dups, packing, passages, shards
+from sendreach.llm import credentials, exact_dedup, language, line_rules, link_graph, mixing, near_dups, packing, passages, shards, tokens
 from sendreach.llm.tokens import word_tokens
 from sendreach.sources.storage import fresh_folder
 
@@ -303,6 +303,35 @@ def test_word_tokens_equal_whole_texts(tokenizer):
         assert got == plain.encode(text, add_special_tokens=False).ids, text
 
 
+def test_new_words_cost_only_new_parts(tokenizer, monkeypatch):
+    plain, words = Tokenizer.from_file(tokenizer), tokens.WordTokens(tokenizer)
+    asked, part = [], words._part
+    monkeypatch.setattr(words, "_part", lambda text: asked.append(text) or part(text))
+    monkeypatch.setattr(tokens, "CACHED_WORDS", 8)
+
+    def new_parts(text):
+        asked.clear()
+        assert np.frombuffer(words.of(text.encode()), np.uint32).tolist() == plain.encode(text, add_special_tokens=False).ids
+        return len(asked)
+
+    assert new_parts("stone ölig ### 5 -") == 5
+    assert new_parts("stone### ÖLIG### ölig### 55-5 stone-ölig") == 4  # one for the word in capitals, three for the last one
+    # The memory is full now, yet words that keep coming stay.
+    assert new_parts("stone ölig") == 0
+    assert new_parts("leaf hill snow rain dusk path wind sun") == 8
+    assert new_parts("stone ölig") == 0
+
+
+@pytest.mark.parametrize("seed", [1, 2])
+def test_word_tokens_of_odd_characters(tokenizer, seed):
+    """Made-up words of marks, contractions, digits, accents, other scripts and control characters."""
+    rnd, plain, words = random.Random(seed), Tokenizer.from_file(tokenizer), tokens.WordTokens(tokenizer)
+    signs = [*"abzAZ09''.,#$-_<>|&~`", "'s", "'LL", *"éÉßİΣςσ²½Ⅷ中。—ªⓐǅ٣한가🙂", "\u0958", "\u0301", "\0", "\x7f", "\x1c", "\xad", "\u200d"]
+    for _ in range(3000):
+        text = "".join(rnd.choices(signs, k=rnd.randrange(1, 7)))
+        assert np.frombuffer(words.of(text.encode()), np.uint32).tolist() == plain.encode(text, add_special_tokens=False).ids, ascii(text)
+
+
 def test_packing_spreads_documents_without_id(spark, tokenizer):
     texts = [f"{WORDS[i % 9]} {i} " * 40 for i in range(60)]
     table = spark.createDataFrame([(None, t) for t in texts], "doc_id long, text string")
