@@ -134,10 +134,19 @@ def matched_fetches(searches: DataFrame, fetches: DataFrame) -> DataFrame:
     second that the bucket's fetches can match.  A fetch group thus meets one
     row at most and adds up its part of the counts, so no task has to sort or
     group the pairs.
+
+    Fetches are sorted once, for both their groups and the join.  Counts alone
+    would be grouped in hash tables, which hold the rows of a task twice more;
+    Spark groups by sorting where a result is a text, as the largest url is.
     """
     lo, hi = SEND_WINDOW
     width = hi - lo
-    f = fetch_groups(fetches, lo, hi)
+    f = (
+        fetches.select("ip", "sec", F.col("url").alias("_url"), F.floor(F.col("sec") / width).alias("jb"))
+        .repartition("ip", "jb")
+        .groupBy("ip", "jb", "sec", "_url")
+        .agg(F.max("_url").alias("url"), F.count(F.lit(1)).alias("n_f"))
+    )
     first = F.floor((F.col("sec") + lo) / width)
     placed = searches.select("ip", "sec", F.explode(F.array(first, first + 1)).alias("jb"))
     second = F.col("sec") - F.col("jb") * width + hi - 1

@@ -8,6 +8,7 @@ that straddle bucket and day boundaries.
 from __future__ import annotations
 
 import random
+import re
 import time
 from collections import Counter
 
@@ -217,3 +218,18 @@ def test_matched_fetches_count_searches_without_pairing_rows(spark, capsys, seed
     matched.explain()
     # Pairs would have to be sorted for a window, which takes most of a task's memory.
     assert "Window" not in capsys.readouterr().out
+
+
+def test_matched_fetches_are_held_once_by_a_task(spark, capsys):
+    s = spark.createDataFrame([("10.0.0.1", 5, "cat", "abc")], "ip string, sec long, keyword string, app_name string")
+    f = spark.createDataFrame([("10.0.0.1", 7, "u"), ("10.0.0.1", 7, None), ("10.0.0.1", 7, None), (None, 7, "u")], "ip string, sec long, url string")
+    matched = matching.matched_fetches(s, f)
+    assert rows(matched, ["ip", "sec", "url", "n_f", "m"]) == Counter(
+        [("10.0.0.1", 7, "u", 1, 1), ("10.0.0.1", 7, None, 2, 1), (None, 7, "u", 1, 0)]
+    )
+    capsys.readouterr()
+    matched.explain()
+    plan = capsys.readouterr().out
+    # Groups come from the one sorted copy that the join needs, not from hash tables beside it.
+    assert not re.search(r"HashAggregate\(keys=\[[^]]*url", plan)
+    assert len(re.findall(r"\bSort \[", plan)) == 2
