@@ -1,169 +1,185 @@
-"""Removal of passages that an earlier document already holds, by super-k-mers.
-
-A window is a run of consecutive words.  Each window is named by its minimiser,
-the run of a few words in it with the smallest hash.  Neighbouring windows
-mostly share their minimiser and travel together, as one packed string of
-words, to the bucket of that minimiser.  Equal windows have equal minimisers,
-so each bucket can sort and compare its own windows and miss none.
-
-Documents are dealt into chunks of bounded size.  A chunk sends each packed
-string once, with the smallest document that holds it, and the buckets answer
-to chunks.  A passage that a third of all documents share thus reaches its
-bucket once from each chunk, not once from each document.
+"""Removal of passages that an earlier document already holds.
+
+A window is a run of consecutive words, and is named by a hash.  Documents are
+dealt into chunks of bounded size in the order of their ids.  A window of a
+document therefore belongs to an earlier one if an earlier chunk holds it too,
+or a smaller document of the same chunk.
+
+Each chunk sends its distinct windows, spread evenly over buckets by their
+names, and a bucket tells each chunk which of them an earlier chunk holds, in
+one bit for each.  Neither texts nor ids travel with the windows, and a passage
+that a third of all documents share reaches its bucket once from each chunk,
+not once from each document.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+import itertools
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sendreach.llm.text import WordHashes, group_count, mixed, spread, utf8, window_hashes
+from sendreach.llm.text import group_count, spread, utf8, window_hashes, word_hashes
 
-#: Words in a minimiser.
-MINIMISER = 3
 #: Text dealt to one chunk and to one bucket, in bytes.
 CHUNK_BYTES = 8 << 20
+#: Text that counts as one when documents are dealt into chunks, in bytes.
+WEIGHED_BYTES = 256
 #: Stands for a missing doc_id; it comes after all others.
 NO_ID = (1 << 63) - 1
 
 
-def super_windows(hashes: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(first window, last window, minimiser) of each run of windows with one minimiser."""
-    grams = window_hashes(hashes, MINIMISER)
-    least = np.lib.stride_tricks.sliding_window_view(grams, size - MINIMISER + 1).min(axis=1)
-    first = np.flatnonzero(np.concatenate([[True], least[1:] != least[:-1]]))
-    return first, np.append(first[1:], len(least)) - 1, least[first]
-
-
-def _send(size: int, buckets: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """For each chunk and bucket: the distinct packed strings, each with its smallest doc_id."""
-
-    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes, codec = WordHashes(), zstandard.ZstdCompressor()
-        for batch in batches:
-            found: dict[tuple[int, int], dict[bytes, tuple[int, bool]]] = {}
-            rows = zip(batch["doc_id"].to_pylist(), utf8(batch["text"]), batch["chunk"].to_pylist(), strict=True)
-            for doc_id, text, chunk in rows:
-                words = text.split()
-                if len(words) < size:
-                    continue
-                first, last, least = super_windows(hashes.of(words), size)
-                plain = b" ".join(words)
-                ends = np.cumsum(np.fromiter(map(len, words), np.int64, len(words)) + 1)
-                starts = np.append(0, ends)[first].tolist()
-                stops = (ends[last + size - 1] - 1).tolist()
-                for bucket, a, b in zip((mixed(least) % np.uint64(buckets)).tolist(), starts, stops, strict=True):
-                    strings = found.setdefault((bucket, chunk), {})
-                    string = plain[a:b]
-                    held = strings.get(string)
-                    if held is None:
-                        strings[string] = (doc_id, False)
-                    elif held[0] != doc_id:
-                        strings[string] = (min(held[0], doc_id), True)
-            yield pa.RecordBatch.from_pydict(
-                {
-                    "bucket": pa.array([key[0] for key in found], pa.int32()),
-                    "chunk": pa.array([key[1] for key in found], pa.int32()),
-                    "strings": pa.array([codec.compress(b"\n".join(x)) for x in found.values()], pa.binary()),
-                    "doc_ids": pa.array([[d for d, _ in x.values()] for x in found.values()], pa.list_(pa.int64())),
-                    "common": pa.array([[c for _, c in x.values()] for x in found.values()], pa.list_(pa.bool_())),
-                }
-            )
+def _starts(*keys: np.ndarray) -> np.ndarray:
+    """Where each run of equal keys begins."""
+    new = np.ones(len(keys[0]), bool)
+    new[1:] = np.logical_or.reduce([key[1:] != key[:-1] for key in keys])
+    return np.flatnonzero(new)
+
+
+def _windows(texts: list[bytes], size: int) -> tuple[np.ndarray, ...]:
+    """(words before each text and in all, hash of each word, first word of each window, its text)."""
+    begins, hashes = word_hashes(b"\n".join(texts))
+    ends = np.cumsum(np.fromiter(map(len, texts), np.int64, len(texts)) + 1)
+    bounds = np.append(0, np.searchsorted(begins, ends))
+    text = np.repeat(np.arange(len(texts)), np.diff(bounds))
+    first = np.flatnonzero(text[size - 1 :] == text[: max(0, len(text) - size + 1)])
+    return bounds, hashes, first, text[first]
+
+
+def _packed(names: np.ndarray) -> bytes:
+    """Sorted names as differences, byte by byte, so that their leading zeros are compressed."""
+    return np.diff(names, prepend=np.uint64(0)).view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def _unpacked(data: bytes) -> np.ndarray:
+    return np.cumsum(np.frombuffer(data, np.uint8).reshape(8, -1).T.copy().view(np.uint64).ravel())
+
+
+def _spans(names: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray]:
+    """The buckets of sorted names, and where the part of each begins; the end comes last."""
+    bucket = ((names >> np.uint64(32)) * np.uint64(buckets)) >> np.uint64(32)
+    starts = _starts(bucket)
+    return bucket[starts].astype(np.int32), np.append(starts, len(names))
+
+
+def _send(size: int, buckets: int) -> Callable[[pa.Table], pa.Table]:
+    """For each bucket: the distinct windows of one chunk, by a name and a second, shorter hash."""
+
+    def send(docs: pa.Table) -> pa.Table:
+        _, hashes, first, _ = _windows(utf8(docs["text"].combine_chunks()), size)
+        names = window_hashes(hashes, size)[first]
+        checks = window_hashes(hashes ^ (hashes >> np.uint64(29)), size)[first].astype(np.uint16)
+        order = np.argsort(names)
+        order = order[_starts(names[order])]
+        names, checks = names[order], checks[order]
+        bucket, cuts = _spans(names, buckets)
+        spans = list(itertools.pairwise(cuts.tolist()))
+        return pa.table(
+            {
+                "bucket": pa.array(bucket),
+                "chunk": pa.array(np.full(len(bucket), docs["chunk"][0].as_py(), np.int32)),
+                "names": pa.array([_packed(names[a:b]) for a, b in spans], pa.binary()),
+                "checks": pa.array([checks[a:b].tobytes() for a, b in spans], pa.binary()),
+            }
+        )
 
     return send
 
 
-def _answer(size: int) -> Callable[[pa.Table], pa.Table]:
-    """For each chunk that sent a window which several documents hold: the smallest of those."""
-
-    def windows(strings: bytes, hasher: WordHashes) -> tuple[np.ndarray, ...]:
-        """Two hashes of each window, and which string it lies in."""
-        words = strings.replace(b"\n", b" \xff ").split()  # no word of a text is that byte
-        hashes = hasher.of(words)
-        passed = np.append(0, np.cumsum(hashes == np.uint64(hasher[b"\xff"])))
-        inside = passed[size:] == passed[:-size]
-        check = window_hashes(hashes ^ (hashes >> np.uint64(29)), size)
-        return window_hashes(hashes, size)[inside], check[inside], passed[:-size][inside]
-
-    def answer(table: pa.Table) -> pa.Table:
-        hasher, codec, parts = WordHashes(), zstandard.ZstdDecompressor(), []
-        for row in range(table.num_rows):
-            name, check, string = windows(codec.decompress(table["strings"][row].as_py()), hasher)
-            parts.append(
-                (
-                    name,
-                    check,
-                    table["doc_ids"][row].values.to_numpy()[string],
-                    table["common"][row].values.to_numpy(zero_copy_only=False)[string],
-                    np.full(len(string), table["chunk"][row].as_py(), np.int32),
-                )
-            )
-        name, check, doc_id, common, chunk = map(np.concatenate, zip(*parts, strict=True))
-        order = np.argsort(name)
-        if ((name[order][1:] == name[order][:-1]) & (check[order][1:] != check[order][:-1])).any():
-            order = np.lexsort((check, name))  # different windows with one hash
-        name, check, doc_id, common, chunk = (x[order] for x in (name, check, doc_id, common, chunk))
-        starts = np.flatnonzero(np.append(True, (name[1:] != name[:-1]) | (check[1:] != check[:-1])))
-        count = np.diff(np.append(starts, len(name)))
-        told = np.repeat((count > 1) | np.logical_or.reduceat(common, starts), count)
-        owner = np.repeat(np.minimum.reduceat(doc_id, starts), count)
-        name, owner, chunk = name[told], owner[told], chunk[told]
-        order = np.argsort(chunk, kind="stable")
-        name, owner, chunk = name[order], owner[order], chunk[order]
-        to, at = np.unique(chunk, return_index=True)
-        cut = pa.array(np.append(at, len(chunk)).astype(np.int32))
+def _answer(last: int) -> Callable[[pa.Table], pa.Table]:
+    """For each chunk: which of its windows an earlier chunk holds; those from ``last`` on count as one."""
+
+    def answer(sent: pa.Table) -> pa.Table:
+        parts = [_unpacked(x) for x in sent["names"].to_pylist()]
+        names = np.concatenate(parts)
+        checks = np.frombuffer(b"".join(sent["checks"].to_pylist()), np.uint16)
+        place = np.repeat(np.minimum(sent["chunk"].to_numpy(), last), [len(x) for x in parts])
+        order = np.argsort(names)
+        if ((names[order][1:] == names[order][:-1]) & (checks[order][1:] != checks[order][:-1])).any():
+            order = np.lexsort((checks, names))  # different windows with one name
+        starts = _starts(names[order], checks[order])
+        first = np.repeat(np.minimum.reduceat(place[order], starts), np.diff(np.append(starts, len(names))))
+        held = np.empty(len(names), bool)
+        held[order] = place[order] > first
+        cuts = itertools.pairwise(itertools.accumulate(map(len, parts), initial=0))
         return pa.table(
             {
-                "chunk": pa.array(to, pa.int32()),
-                "names": pa.ListArray.from_arrays(cut, pa.array(name.view(np.int64))),
-                "owners": pa.ListArray.from_arrays(cut, pa.array(owner)),
+                "chunk": sent["chunk"],
+                "bucket": sent["bucket"],
+                "held": pa.array([np.packbits(held[a:b]).tobytes() for a, b in cuts], pa.binary()),
             }
         )
 
     return answer
 
 
-def _cut(size: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
+def _cut(size: int, buckets: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
     """The documents of one chunk without the windows that belong to smaller documents."""
 
     def cut(docs: pa.Table, told: pa.Table) -> pa.Table:
-        hashes = WordHashes()
-        names = told["names"].combine_chunks().flatten().to_numpy().view(np.uint64)
-        owners = told["owners"].combine_chunks().flatten().to_numpy()
-        names, at = np.unique(names, return_index=True)
-        owners = owners[at]
-        totals, removed, texts = [], [], []
-        for doc_id, text in zip(docs["doc_id"].to_pylist(), utf8(docs["text"].combine_chunks()), strict=True):
-            words = text.split()
-            gone = np.zeros(len(words), bool)
-            if len(names) and len(words) >= size:
-                own = window_hashes(hashes.of(words), size)
-                place = np.minimum(np.searchsorted(names, own), len(names) - 1)
-                starts = np.flatnonzero((names[place] == own) & (owners[place] < doc_id))
-                edges = np.bincount(starts, minlength=len(words) + 1) - np.bincount(starts + size, minlength=len(words) + 1)
-                gone = np.cumsum(edges)[:-1] > 0
-            if gone.any():
-                words = [words[i] for i in np.flatnonzero(~gone)]
-            totals.append(len(gone))
-            removed.append(int(gone.sum()))
-            texts.append(b" ".join(words))
+        texts = utf8(docs["text"].combine_chunks())
+        bounds, hashes, first, text = _windows(texts, size)
+        names = window_hashes(hashes, size)[first]
+        order = np.argsort(names)
+        names, first, doc_id = names[order], first[order], docs["doc_id"].to_numpy()[text[order]]
+        starts = _starts(names)
+        if len(starts):
+            _, cuts = _spans(names[starts], buckets)
+            answers = told.sort_by("bucket")["held"].to_pylist()
+            held = [
+                np.unpackbits(np.frombuffer(bits, np.uint8), count=count)
+                for bits, count in zip(answers, np.diff(cuts).tolist(), strict=True)
+            ]
+            owner = np.minimum.reduceat(doc_id, starts)
+            owner[np.concatenate(held).astype(bool)] = np.iinfo(np.int64).min
+            first = first[doc_id > np.repeat(owner, np.diff(np.append(starts, len(names))))]
+        edges = np.bincount(first, minlength=len(hashes) + 1) - np.bincount(first + size, minlength=len(hashes) + 1)
+        stays = np.cumsum(edges)[:-1] == 0
+        removed = np.diff(np.append(0, np.cumsum(~stays))[bounds])
+        left = []
+        for i, plain in enumerate(texts):
+            words = plain.split()
+            if removed[i]:
+                words = itertools.compress(words, stays[bounds[i] : bounds[i + 1]].tolist())
+            left.append(b" ".join(words))
         return pa.table(
             {
                 "doc_id": docs["doc_id"],
-                "n_words": pa.array(totals, pa.int64()),
+                "n_words": pa.array(np.diff(bounds), pa.int64()),
                 "n_removed": pa.array(removed, pa.int64()),
-                "text": pa.array(texts, pa.binary()).cast(pa.string()),
+                "text": pa.array(left, pa.binary()).cast(pa.string()),
             }
         )
 
     return cut
 
 
+def _edges(docs: DataFrame, chunks: int) -> list[int]:
+    """The ids that part the documents into ``chunks`` ranges with about as much text each."""
+    if chunks == 1:
+        return []
+    weight = F.coalesce(F.octet_length("text") / WEIGHED_BYTES, F.lit(0)).cast("int")
+    shares = [i / chunks for i in range(1, chunks)]
+    weighed = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.explode(F.sequence(F.lit(0), weight)))
+    return weighed.agg(F.percentile_approx("doc_id", shares, max(10_000, 4 * chunks))).first()[0] or []
+
+
+def _place(value: Column, edges: list[int]) -> Column:
+    """How many of the sorted ``edges`` are smaller than ``value``, by binary search."""
+    sorted_edges = F.lit(edges).cast("array<long>")
+    steps = [1 << i for i in reversed(range(len(edges).bit_length()))]
+    if not steps:
+        return F.lit(0)
+    return F.aggregate(
+        F.lit(steps),
+        F.lit(0),
+        lambda at, step: F.when(F.get(sorted_edges, at + step - 1) < value, at + step).otherwise(at),
+    )
+
+
 def remove_repeated_passages(docs: DataFrame, size: int = 13, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
     """Every document without the passages that a document of smaller doc_id holds.
 
@@ -177,17 +193,20 @@ def remove_repeated_passages(docs: DataFrame, size: int = 13, chunk_bytes: int =
     result.  Other columns are ignored.
     """
     chunks = group_count(docs, chunk_bytes)
-    doc_id = F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc_id")
-    docs = docs.select(doc_id, "text", spread(chunks, "doc_id", F.when(F.col("doc_id").isNull(), F.col("text"))).alias("chunk"))
+    edges = _edges(docs, chunks)
+    last = len(edges) + 1  # rows without an id fill the chunks from here on
+    doc_id = F.col("doc_id").cast("long")
+    chunk = F.when(doc_id.isNull(), spread(chunks, "text") + last).otherwise(_place(doc_id, edges))
+    docs = docs.select(F.coalesce(doc_id, F.lit(NO_ID)).alias("doc_id"), "text", chunk.cast("int").alias("chunk"))
     docs = docs.repartition("chunk")
-    sent = docs.mapInArrow(
-        _send(size, chunks), "bucket int, chunk int, strings binary, doc_ids array<long>, common array<boolean>"
+    sent = docs.groupBy("chunk").applyInArrow(
+        _send(size, chunks), "bucket int, chunk int, names binary, checks binary"
     )
-    told = sent.groupBy("bucket").applyInArrow(_answer(size), "chunk int, names array<long>, owners array<long>")
+    told = sent.groupBy("bucket").applyInArrow(_answer(last), "chunk int, bucket int, held binary")
     return (
         docs.groupBy("chunk")
         .cogroup(told.groupBy("chunk"))
-        .applyInArrow(_cut(size), "doc_id long, n_words long, n_removed long, text string")
+        .applyInArrow(_cut(size, chunks), "doc_id long, n_words long, n_removed long, text string")
         .withColumn("doc_id", F.nullif("doc_id", F.lit(NO_ID)))
     )
 

@@ -5,6 +5,7 @@ A word is a run of characters other than the six ASCII white-space characters.
 
 from __future__ import annotations
 
+import functools
 import math
 from collections.abc import Iterator
 
@@ -20,6 +21,8 @@ SPACE = r"[\x20\x09-\x0D]+"
 WORD = r"[^\x20\x09-\x0D]+"
 #: Word hashes kept by one task before it starts anew.
 CACHED_WORDS = 1_000_000
+#: Text whose words are hashed at once, in bytes.
+HASHED_BYTES = 1 << 17
 
 
 def staged(df: DataFrame, name: str) -> DataFrame:
@@ -85,6 +88,47 @@ def mixed(values: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
+#: Whether each byte belongs to a word, and the number that stands for it in a hash.
+IN_WORD = np.array([byte != 32 and not 9 <= byte <= 13 for byte in range(256)])
+BYTE_CODES = mixed(np.arange(1, 257, dtype=np.uint64))
+
+
+@functools.lru_cache(maxsize=1)
+def _powers(count: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first powers of an odd number and of its inverse, modulo 2**64."""
+    base = 0x9E3779B97F4A7C15
+    return tuple(
+        np.cumprod(np.append(np.uint64(1), np.full(count - 1, x, np.uint64)))
+        for x in (base, pow(base, -1, 1 << 64))
+    )
+
+
+def word_hashes(text: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """Where each word of ``text`` begins, and its 64-bit hash.
+
+    A hash is a polynomial of the word's bytes, so running sums over the text
+    give all of them at once, without making an object of each word.
+    """
+    data = np.frombuffer(text, np.uint8)
+    inside = np.zeros(len(data) + 2, bool)
+    inside[1:-1] = IN_WORD[data]
+    edges = np.flatnonzero(inside[1:] != inside[:-1])
+    starts, ends = edges[::2], edges[1::2]
+    hashes = np.empty(len(starts), np.uint64)
+    at = 0
+    while at < len(starts):
+        begin = starts[at]
+        stop = max(at + 1, int(np.searchsorted(ends, begin + HASHED_BYTES, "right")))
+        part = data[begin : ends[stop - 1]]
+        powers, inverses = _powers(max(HASHED_BYTES, len(part)))
+        sums = np.zeros(len(part) + 1, np.uint64)
+        np.cumsum(BYTE_CODES[part] * powers[: len(part)], out=sums[1:])
+        first = starts[at:stop] - begin
+        hashes[at:stop] = (sums[ends[at:stop] - begin] - sums[first]) * inverses[first]
+        at = stop
+    return starts, mixed(hashes)
+
+
 def window_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
     """One hash for each run of ``size`` consecutive word hashes, order included."""
     count = len(hashes) - size + 1

@@ -12,12 +12,14 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from tokenizers.models import WordLevel
 
 from sendreach.llm import credentials, exact_dedup, language, line_rules, link_graph, mixing, near_dups, packing, passages, shards, tokens
+from sendreach.llm.text import HASHED_BYTES, word_hashes
 from sendreach.llm.tokens import word_tokens
 from sendreach.sources.storage import fresh_folder
 
@@ -89,6 +91,33 @@ def test_passages_equal_all_windows(docs, rows):
     assert {r["doc_id"]: (r["n_words"], r["n_removed"], r["text"]) for r in got} == want
 
 
+def test_a_chunk_sends_each_window_once_and_evenly():
+    """A run of words that is in every window must not lead all of them to one bucket."""
+    rnd = random.Random(7)
+    text = " ".join(f"of the same {rnd.randrange(10**9)}" for _ in range(4000))
+    table = pa.table({"chunk": pa.array([3, 3, 3], pa.int32()), "text": [text, None, text]})
+    sent = passages._send(13, 8)(table)
+    counts = [len(passages._unpacked(x)) for x in sent["names"].to_pylist()]
+    assert sent["bucket"].to_pylist() == list(range(8)) and set(sent["chunk"].to_pylist()) == {3}
+    assert sum(counts) == len(text.split()) - 12 and max(counts) < 1.2 * min(counts)
+
+
+def test_documents_find_their_range_of_ids(spark):
+    edges = [-4, 3, 3, 7, 12]
+    got = spark.range(-6, 15).select("id", passages._place(F.col("id"), edges).alias("place")).collect()
+    assert all(r["place"] == sum(edge < r["id"] for edge in edges) for r in got)
+
+
+def test_words_hash_alike_wherever_they_stand():
+    long_word = b"ab" * HASHED_BYTES
+    words = [b"sun", b"nus", "Été".encode(), b"s", long_word, b"sun", long_word + b"c", b"moon"] * 3
+    spaced = b" \n" + b"\t ".join(words)
+    starts, hashes = word_hashes(spaced)
+    assert [spaced[a : a + len(w)] for a, w in zip(starts, words, strict=True)] == words
+    assert len(set(hashes.tolist())) == len(set(words)) == len(set(zip(words, hashes.tolist(), strict=True)))
+    assert word_hashes(b"")[1].size == word_hashes(b" \n")[1].size == 0
+
+
 def test_exact_copies_within_and_between_deliveries(spark, docs, rows):
     index = exact_dedup.open_index(spark, fresh_folder(spark, "index"), buckets=4)
     got = exact_dedup.deduplicate(docs.union(docs.where("doc_id = 3")), index).collect()
