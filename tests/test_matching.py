@@ -141,6 +141,27 @@ def test_links(case):
     )
 
 
+def test_links_of_few_rows_are_made_by_many_tasks(spark):
+    urls = [f"https://img.example/{i}.gif" for i in range(40)]
+    searches = spark.createDataFrame([("10.0.0.1", 100, "cat", "abc")], "ip string, sec long, keyword string, app_name string")
+    fetches = [("10.0.0.1", 105, url) for url in urls] + [("10.0.0.2", 200, url) for url in urls]
+    frame = matching.match_frame(searches, spark.createDataFrame(fetches, "ip string, sec long, url string"))
+    links = matching.link_receipts(frame).select("url", F.spark_partition_id().alias("task")).collect()
+    assert sorted(r.url for r in links) == sorted(urls)
+    assert len({r.task for r in links}) > spark.sparkContext.defaultParallelism
+
+
+def test_links_of_rows_repeated_very_often(spark):
+    often = matching.LINK_COPIES + 5
+    url = "https://img.example/a.gif"
+    searches = spark.range(often).selectExpr("'10.0.0.1' ip", "100L sec", "'cat' keyword", "'abc' app_name")
+    sent = spark.createDataFrame([("10.0.0.1", 105, url)], "ip string, sec long, url string")
+    received = spark.range(3).selectExpr("'10.0.0.2' ip", "200L sec", f"'{url}' url")
+    frame = matching.match_frame(searches, sent.unionByName(received))
+    assert matching.link_receipts(frame, "pair").count() == 3 * often
+    assert matching.link_groups(frame).agg(F.sum("n")).first()[0] == 3 * often * often
+
+
 OPTIONS = [
     {},
     {"weighting": "pair"},
